@@ -1,0 +1,89 @@
+"""Campaign quality scores that need no count-to-length reconciliation.
+
+Every function returns ``(*by, campaignid, <score>)``.  ``by`` is empty when one synthesis is
+scored, or ``["synthesis_id"]`` to score every synthesis in one plan without mixing them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reefscore.functions import percent
+from reefscore.operators.relational import broadcast_if_small, natural_join
+from reefscore.operators.survey import TAXON, campaign_pass_fail, life_history_lookup
+
+
+def metadata_format(metadata: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Score 1: percent of a campaign's metadata rows that meet the metadata standard."""
+    counts = campaign_pass_fail(metadata, by)
+    return counts.select(*by, "campaignid", percent("passed", "total").alias("metadata_format"))
+
+
+def sample_match_rate(
+    fact_keyed: DataFrame, metadata: DataFrame, name: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Scores 2 and 3: percent of a campaign's distinct fact sample keys found in metadata.
+
+    Keys are compared null-safe.  Both sides are reduced to distinct ``(campaignid, sample)``
+    pairs before the join, so the orphans' shared null key is a single row, not a hot spot.
+    """
+    keys = [*by, "campaignid", "sample"]
+    pairs = fact_keyed.select(*keys).distinct()
+    known = metadata.select(*keys).distinct().withColumn("__known", F.lit(True))
+    flagged = natural_join(pairs, known, "left", keys)
+    return flagged.groupBy(*by, "campaignid").agg(
+        percent(F.count_if(F.col("__known").isNotNull()), F.count(F.lit(1))).alias(name)
+    )
+
+
+def count_matches_schema(count_keyed: DataFrame, life_history: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Score 4: percent of a campaign's distinct counted taxa that exist in life history."""
+    taxa = count_keyed.select(*by, "campaignid", *TAXON).distinct()
+    known = broadcast_if_small(life_history.select(*TAXON).distinct().withColumn("__known", F.lit(True)))
+    flagged = natural_join(taxa, known, "left", TAXON)
+    return flagged.groupBy(*by, "campaignid").agg(
+        percent(F.count_if(F.col("__known").isNotNull()), F.count(F.lit(1))).alias("count_matches_schema")
+    )
+
+
+def oversize_multiplicity(length_keyed: DataFrame, life_history: DataFrame) -> DataFrame:
+    """Add ``over``: how many life-history rows of the row's taxon and code it is longer than.
+
+    Life history is grouped per taxon and code into a short list of maximum lengths and
+    broadcast after a size check, so the length table is scanned once with no shuffle, and a
+    taxon listed twice counts twice, as the score requires.
+    """
+    maxima = (
+        life_history_lookup(life_history)
+        .groupBy(*TAXON, "caab_code")
+        .agg(F.collect_list("length_max_cm").alias("__maxima"))
+    )
+    keys = [*TAXON, "caab_code"]
+    joined = natural_join(length_keyed, broadcast_if_small(maxima), "left", keys)
+    over = F.size(F.filter("__maxima", lambda m: F.col("length_mm") > m * F.lit(10.0)))
+    return joined.withColumn(
+        "over", F.when(F.col("__maxima").isNull(), F.lit(0)).otherwise(over)
+    ).drop("__maxima")
+
+
+def length_greater_maximum_size(
+    length_keyed: DataFrame, life_history: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """Score 10: fish longer than their taxon's maximum, as a percent of all fish measured.
+
+    The denominator is every length row of the campaign (3D points, unknown taxa and
+    unsuccessful samples included); nulls in ``number`` make the sums null.
+    """
+    rows = oversize_multiplicity(length_keyed, life_history)
+    is_over = F.col("over") > 0
+    over_fish = F.when(
+        F.count_if(is_over & F.col("number").isNull()) == 0,
+        F.coalesce(F.sum(F.when(is_over, F.col("number") * F.col("over"))), F.lit(0)),
+    )
+    all_fish = F.when(F.count("number") == F.count(F.lit(1)), F.sum("number"))
+    return rows.groupBy(*by, "campaignid").agg(
+        percent(over_fish, all_fish).alias("length_greater_maximum_size")
+    )
