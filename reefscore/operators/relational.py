@@ -29,30 +29,25 @@ def natural_join(a: DataFrame, b: DataFrame, how: str = "left", on: Sequence[str
     ``how`` is ``left``, ``inner``, ``full``, ``left_semi`` or ``left_anti``.  Duplicate keys
     multiply rows as in any equi-join; the key columns appear once, taken from ``a`` (or from
     whichever side has the row, for a full join).  Other columns of ``b`` that ``a`` also has
-    are dropped from ``b``, so a listed key set never produces ambiguous names.
+    are dropped from ``b``, so a listed key set never produces ambiguous names.  Null-safe
+    equality still plans as a hash or sort-merge equi-join.
     """
     keys = list(on) if on is not None else shared_columns(a, b)
     if not keys:
         raise ValueError("natural_join needs at least one shared column")
-    renamed = {k: f"__r_{k}" for k in keys}
-    b_cols = [F.col(k).alias(renamed[k]) for k in keys] + [
-        F.col(c) for c in b.columns if c not in keys and c not in a.columns
-    ]
-    right = b.select(*b_cols)
-    cond: Column | None = None
-    for k in keys:
-        term = a[k].eqNullSafe(right[renamed[k]])
-        cond = term if cond is None else cond & term
-    joined = a.join(right, cond, how)
-    if how in ("left_semi", "left_anti"):
+    cond = " AND ".join(f"__l.`{k}` <=> __r.`{k}`" for k in keys)
+    joined = a.alias("__l").join(b.alias("__r"), F.expr(cond), how)
+    if how in ("left_semi", "left_anti", "semi", "anti"):
         return joined
     if how in ("full", "outer", "full_outer"):
-        for k in keys:
-            joined = joined.withColumn(k, F.coalesce(a[k], right[renamed[k]]))
+        key_sql = {k: f"coalesce(__l.`{k}`, __r.`{k}`) AS `{k}`" for k in keys}
     elif how in ("right", "right_outer"):
-        for k in keys:
-            joined = joined.withColumn(k, right[renamed[k]])
-    return joined.drop(*renamed.values())
+        key_sql = {k: f"__r.`{k}` AS `{k}`" for k in keys}
+    else:
+        key_sql = {k: f"__l.`{k}`" for k in keys}
+    left_cols = [key_sql.get(c, f"__l.`{c}`") for c in a.columns]
+    right_cols = [f"__r.`{c}`" for c in b.columns if c not in keys and c not in a.columns]
+    return joined.selectExpr(*left_cols, *right_cols)
 
 
 def left_join(a: DataFrame, b: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
@@ -115,10 +110,23 @@ def pivot_counts(df: DataFrame, keys: Sequence[str], column: str, values: Sequen
     return df.groupBy(*keys).agg(*aggs)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a lookup table for broadcast once its row count is checked to be small.
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether a table has at most ``max_rows`` rows; counted once per DataFrame object."""
+    checked = getattr(df, "_reefscore_rows", None)
+    if checked is None:
+        checked = df.count()
+        df._reefscore_rows = checked
+    return checked <= max_rows
 
-    Beyond the limit the table is returned unmarked and joins shuffle both sides.  Meant for
-    reference tables such as life history, whose size does not grow with the survey data.
+
+def broadcast_if_small(
+    df: DataFrame, bound_by: DataFrame | None = None, max_rows: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """Mark a lookup table for broadcast once its size is checked to be small.
+
+    ``bound_by`` names the table it was derived from by filters, projections, distinct or
+    grouping, which cannot add rows; checking that source once covers every lookup derived
+    from it.  Beyond the limit the table is returned unmarked and joins shuffle both sides.
+    Meant for reference tables such as life history, whose size does not grow with the survey.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if is_small(bound_by if bound_by is not None else df, max_rows) else df

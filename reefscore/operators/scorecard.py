@@ -1,21 +1,292 @@
-"""The campaign scorecard: ten quality scores side by side, one row per campaign."""
+"""The campaign scorecard: ten quality scores side by side, one row per campaign.
+
+The scores are computed from three reduced inputs:
+
+* ``meta``: the current metadata, one row per sample;
+* ``ck``: count rows keyed to their sample (campaign, sample code, success flags) and flagged
+  when their taxon is a large-bodied carnivore;
+* ``lk``: length rows pre-aggregated per sample and taxon before they meet the metadata,
+  carrying every measure the scores need (fish, measured fish, fish over the taxon's maximum)
+  together with tallies of null ``number`` values, so sums can turn null exactly as a sum over
+  the raw rows would.
+
+Pre-aggregating the length table, the largest, before its join means the join and every later
+shuffle move one row per sample and taxon instead of one per fish.  For the full scorecard the
+three inputs are written once as Parquet to the shared checkpoint folder, so each raw table is
+scanned once and the final plan reads only reduced data; the returned card is still lazy.
+
+``by`` is empty to score one synthesis, or ``["synthesis_id"]`` to score every synthesis in
+one plan: every join and grouping then carries the synthesis, so score 5's value set and all
+denominators stay within a synthesis.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from reefscore.operators.reconcile import reconciled_scores
-from reefscore.operators.relational import natural_join
-from reefscore.operators.scores import (
-    count_matches_schema,
-    length_greater_maximum_size,
-    metadata_format,
-    sample_match_rate,
-)
-from reefscore.operators.survey import attach_sample_keys
+from reefscore.functions.columns import percent_sql
+from reefscore.operators.relational import is_small
+from reefscore.operators.survey import carnivore_sql, metadata_failed_sql
 from reefscore.sources.schemas import SCORE_COLUMNS
+from reefscore.sources.workspace import materialize as materialize_table
+
+CODE_SQL = "CASE WHEN trim(caab_code) RLIKE '^[0-9]+$' THEN try_cast(trim(caab_code) AS INT) END"
+
+TAXON_EQ = "{a}.family <=> {b}.family AND {a}.genus <=> {b}.genus AND {a}.species <=> {b}.species"
+
+
+def _by(by: Sequence[str], alias: str | None = None) -> str:
+    return "".join(f"{alias + '.' if alias else ''}{c}, " for c in by)
+
+
+def _by_eq(by: Sequence[str], a: str, b: str) -> str:
+    return "".join(f"{a}.{c} <=> {b}.{c} AND " for c in by)
+
+
+def _taxon_eq(a: str, b: str) -> str:
+    return TAXON_EQ.format(a=a, b=b)
+
+
+@dataclass
+class ScoreInputs:
+    """The reduced inputs of the scores (see the module docstring)."""
+
+    meta: DataFrame
+    ck: DataFrame
+    lk: DataFrame
+    life_history: DataFrame
+    by: tuple[str, ...]
+
+
+def keyed_counts_sql(by: Sequence[str], broadcast_lookup: bool) -> str:
+    hint = "/*+ BROADCAST(k) */ " if broadcast_lookup else ""
+    return f"""
+WITH carn AS (
+  SELECT DISTINCT family, genus, species, true AS is_carnivore FROM {{lh}} WHERE {carnivore_sql()}
+)
+SELECT {hint}{_by(by, 'c')}c.sample_url, c.family, c.genus, c.species, c.`count`,
+  m.campaignid, m.sample,
+  coalesce(m.successful_length = 'TRUE', false) AS sl,
+  coalesce(m.successful_count = 'TRUE', false) AS sc,
+  coalesce(k.is_carnivore, false) AS carn
+FROM {{cnt}} c
+LEFT JOIN {{meta}} m ON {_by_eq(by, 'c', 'm')}c.sample_url = m.sample_url
+LEFT JOIN carn k ON {_taxon_eq('c', 'k')}
+"""
+
+
+def keyed_lengths_sql(by: Sequence[str], broadcast_lookup: bool) -> str:
+    hint = "/*+ BROADCAST(h) */ " if broadcast_lookup else ""
+    return f"""
+WITH maxima AS (
+  SELECT family, genus, species, {CODE_SQL} AS caab_code, collect_list(length_max_cm) AS maxima
+  FROM {{lh}} GROUP BY family, genus, species, {CODE_SQL}
+),
+rows AS (
+  SELECT {hint}{_by(by, 'l')}l.sample_url, l.family, l.genus, l.species, l.number, l.length_mm,
+    CASE WHEN h.maxima IS NULL THEN 0 ELSE size(filter(h.maxima, x -> l.length_mm > x * 10)) END AS over
+  FROM {{len}} l
+  LEFT JOIN maxima h ON {_taxon_eq('l', 'h')} AND l.caab_code <=> h.caab_code
+),
+per_sample AS (
+  SELECT {_by(by)}sample_url, family, genus, species,
+    count(1) AS n_rows,
+    count(number) AS n_numbered,
+    sum(number) AS fish,
+    count(length_mm) AS n_measured,
+    count_if(length_mm IS NOT NULL AND number IS NULL) AS n_measured_unnumbered,
+    sum(CASE WHEN length_mm IS NOT NULL THEN number END) AS measured_fish,
+    count_if(over > 0 AND number IS NULL) AS n_over_unnumbered,
+    sum(CASE WHEN over > 0 THEN number * over END) AS over_fish
+  FROM rows GROUP BY {_by(by)}sample_url, family, genus, species
+)
+SELECT {_by(by, 'p')}p.sample_url, p.family, p.genus, p.species, p.n_rows, p.n_numbered, p.fish,
+  p.n_measured, p.n_measured_unnumbered, p.measured_fish, p.n_over_unnumbered, p.over_fish,
+  m.campaignid, m.sample
+FROM per_sample p LEFT JOIN {{meta}} m ON {_by_eq(by, 'p', 'm')}p.sample_url = m.sample_url
+"""
+
+
+def score_inputs(
+    metadata: DataFrame,
+    count: DataFrame,
+    length: DataFrame,
+    life_history: DataFrame,
+    by: Sequence[str] = (),
+    materialize: bool = False,
+) -> ScoreInputs:
+    """Build the reduced inputs; with ``materialize`` store them once in the shared folder.
+
+    ``metadata`` holds one current row per sample (see ``latest_uploads``); ``count`` and
+    ``length`` are raw uploads.  The life-history lookups are broadcast only after the table's
+    size has been checked.
+    """
+    spark = metadata.sparkSession
+    small = is_small(life_history)
+    meta = materialize_table(metadata, "meta") if materialize else metadata
+    frames = {"meta": meta, "cnt": count, "len": length, "lh": life_history}
+    ck = spark.sql(keyed_counts_sql(by, small), **frames)
+    lk = spark.sql(keyed_lengths_sql(by, small), **frames)
+    if materialize:
+        ck, lk = materialize_table(ck, "ck"), materialize_table(lk, "lk")
+    return ScoreInputs(meta, ck, lk, life_history, tuple(by))
+
+
+def scores_sql(by: Sequence[str], rowwise: bool, final: str) -> str:
+    """The score CTEs over ``meta``, ``ck``, ``lk`` and ``lh``, then ``final``."""
+    b = _by(by)
+    pct = percent_sql
+    errors = "t.rowwise_errors" if rowwise else "e.errors"
+    carn_rows = "t.carn_rows > 0"
+    return f"""
+WITH
+checked AS (SELECT {b}campaignid, ({metadata_failed_sql()}) AS failed FROM {{meta}}),
+s1 AS (
+  SELECT {b}campaignid, {pct('count_if(NOT failed)', 'count(1)')} AS metadata_format
+  FROM checked GROUP BY {b}campaignid
+),
+known_pairs AS (SELECT DISTINCT {b}campaignid, sample, true AS known FROM {{meta}}),
+s2 AS (
+  SELECT {_by(by, 'p')}p.campaignid, {pct('count(q.known)', 'count(1)')} AS metadata_matches_count
+  FROM (SELECT DISTINCT {b}campaignid, sample FROM {{ck}}) p
+  LEFT JOIN known_pairs q ON {_by_eq(by, 'p', 'q')}p.campaignid <=> q.campaignid AND p.sample <=> q.sample
+  GROUP BY {_by(by, 'p')}p.campaignid
+),
+s3 AS (
+  SELECT {_by(by, 'p')}p.campaignid, {pct('count(q.known)', 'count(1)')} AS metadata_matches_length
+  FROM (SELECT DISTINCT {b}campaignid, sample FROM {{lk}}) p
+  LEFT JOIN known_pairs q ON {_by_eq(by, 'p', 'q')}p.campaignid <=> q.campaignid AND p.sample <=> q.sample
+  GROUP BY {_by(by, 'p')}p.campaignid
+),
+s4 AS (
+  SELECT {_by(by, 'p')}p.campaignid, {pct('count(q.known)', 'count(1)')} AS count_matches_schema
+  FROM (SELECT DISTINCT {b}campaignid, family, genus, species FROM {{ck}}) p
+  LEFT JOIN (SELECT DISTINCT family, genus, species, true AS known FROM {{lh}}) q ON {_taxon_eq('p', 'q')}
+  GROUP BY {_by(by, 'p')}p.campaignid
+),
+s10 AS (
+  SELECT {b}campaignid,
+    {pct('CASE WHEN sum(n_over_unnumbered) = 0 THEN coalesce(sum(over_fish), 0) END',
+         'CASE WHEN sum(n_rows) = sum(n_numbered) THEN sum(fish) END')} AS length_greater_maximum_size
+  FROM {{lk}} GROUP BY {b}campaignid
+),
+mask AS (
+  SELECT {b}campaignid, bool_and(coalesce(successful_length = 'No', false)) AS masked
+  FROM {{meta}} GROUP BY {b}campaignid
+),
+rollup AS (
+  SELECT {b}campaignid, sample, family, genus, species,
+    CASE WHEN sum(n_rows) = sum(n_numbered) THEN sum(fish) END AS stereo_maxn,
+    sum(n_measured) > 0 AS measured,
+    CASE WHEN sum(n_measured_unnumbered) = 0 THEN sum(measured_fish) END AS number_length
+  FROM {{lk}} GROUP BY {b}campaignid, sample, family, genus, species
+),
+j AS (
+  SELECT {_by(by, 'c')}c.campaignid, c.`count`, c.sl, c.sc, c.carn, r.stereo_maxn,
+    coalesce(r.measured, false) AS measured, r.number_length
+  FROM {{ck}} c
+  LEFT JOIN rollup r ON {_by_eq(by, 'c', 'r')}c.campaignid <=> r.campaignid AND c.sample <=> r.sample
+    AND {_taxon_eq('c', 'r')}
+),
+totals AS (
+  SELECT {b}campaignid,
+    count(1) AS n_rows,
+    CASE WHEN count(`count`) = count(1) THEN sum(`count`) END AS total_count,
+    count_if(carn) AS carn_rows,
+    CASE WHEN count_if(carn AND `count` IS NULL) = 0 THEN sum(CASE WHEN carn THEN `count` END) END AS carn_total,
+    sum(CASE WHEN sc AND sl AND measured AND number_length > `count` THEN number_length - `count` END)
+      AS extra_lengths,
+    sum(CASE WHEN sc AND sl AND measured AND number_length < `count` THEN `count` - number_length END)
+      AS extra_count,
+    sum(CASE WHEN carn AND sc AND sl AND measured AND number_length > `count` THEN number_length - `count` END)
+      AS carn_extra_lengths,
+    sum(CASE WHEN carn AND sc AND sl AND measured AND number_length < `count` THEN `count` - number_length END)
+      AS carn_extra_count,
+    count_if(sl AND NOT (`count` <=> stereo_maxn)) AS rowwise_errors
+  FROM j GROUP BY {b}campaignid
+),
+tallies AS (SELECT {b}campaignid, `count`, count(1) AS n FROM j WHERE sl GROUP BY {b}campaignid, `count`),
+uncounted AS (
+  SELECT {_by(by, 'm')}CAST(NULL AS BIGINT) AS v FROM {{meta}} m
+  LEFT ANTI JOIN (SELECT DISTINCT {b}sample_url FROM {{ck}}) x ON {_by_eq(by, 'm', 'x')}m.sample_url = x.sample_url
+  WHERE coalesce(m.successful_length = 'TRUE', false)
+),
+vset AS (
+  SELECT {b}stereo_maxn AS v FROM j WHERE sl
+  UNION
+  SELECT {b}v FROM uncounted
+),
+errs AS (
+  SELECT {_by(by, 't')}t.campaignid, sum(t.n) AS errors
+  FROM tallies t LEFT ANTI JOIN vset v ON {_by_eq(by, 't', 'v')}t.`count` <=> v.v
+  GROUP BY {_by(by, 't')}t.campaignid
+),
+recon AS (
+  SELECT {_by(by, 't')}t.campaignid,
+    CASE WHEN NOT coalesce(k.masked, false) THEN {pct(f't.n_rows - coalesce({errors}, 0)', 't.n_rows')} END
+      AS count_vs_length,
+    CASE WHEN NOT coalesce(k.masked, false) THEN {pct('coalesce(t.extra_lengths, 0)', 't.total_count')} END
+      AS count_less_length,
+    CASE WHEN NOT coalesce(k.masked, false) THEN {pct('coalesce(t.extra_count, 0)', 't.total_count')} END
+      AS count_greater_length,
+    CASE WHEN NOT coalesce(k.masked, false) AND {carn_rows}
+      THEN {pct('coalesce(t.carn_extra_lengths, 0)', 't.carn_total')} END
+      AS count_less_length_large_bodied_carnivores,
+    CASE WHEN NOT coalesce(k.masked, false) AND {carn_rows}
+      THEN {pct('coalesce(t.carn_extra_count, 0)', 't.carn_total')} END
+      AS count_greater_length_large_bodied_carnivores
+  FROM totals t
+  LEFT JOIN errs e ON {_by_eq(by, 't', 'e')}t.campaignid <=> e.campaignid
+  LEFT JOIN mask k ON {_by_eq(by, 't', 'k')}t.campaignid <=> k.campaignid
+),
+card AS (
+  SELECT {_by(by, 's1')}s1.campaignid, s1.metadata_format, s2.metadata_matches_count, s3.metadata_matches_length,
+    s4.count_matches_schema, recon.count_vs_length, recon.count_less_length, recon.count_greater_length,
+    recon.count_less_length_large_bodied_carnivores, recon.count_greater_length_large_bodied_carnivores,
+    s10.length_greater_maximum_size
+  FROM s1
+  LEFT JOIN s2 ON {_by_eq(by, 's1', 's2')}s1.campaignid <=> s2.campaignid
+  LEFT JOIN s3 ON {_by_eq(by, 's1', 's3')}s1.campaignid <=> s3.campaignid
+  LEFT JOIN s4 ON {_by_eq(by, 's1', 's4')}s1.campaignid <=> s4.campaignid
+  LEFT JOIN recon ON {_by_eq(by, 's1', 'recon')}s1.campaignid <=> recon.campaignid
+  LEFT JOIN s10 ON {_by_eq(by, 's1', 's10')}s1.campaignid <=> s10.campaignid
+)
+{final}
+"""
+
+
+# Where each score is computed, so one score can be asked for on its own.
+SCORE_SOURCES = {
+    "metadata_format": "s1",
+    "metadata_matches_count": "s2",
+    "metadata_matches_length": "s3",
+    "count_matches_schema": "s4",
+    "count_vs_length": "recon",
+    "count_less_length": "recon",
+    "count_greater_length": "recon",
+    "count_less_length_large_bodied_carnivores": "recon",
+    "count_greater_length_large_bodied_carnivores": "recon",
+    "length_greater_maximum_size": "s10",
+}
+
+
+def campaign_scores(inputs: ScoreInputs, score: str | None = None, rowwise: bool = False) -> DataFrame:
+    """The scorecard, or with ``score`` that one score for every campaign it covers.
+
+    The scorecard has one row per campaign of the current metadata (null campaign included);
+    a single score also covers campaigns seen only in the facts, such as the orphans' null
+    campaign.
+    """
+    by = inputs.by
+    if score is None:
+        final = f"SELECT {_by(by)}campaignid, {', '.join(SCORE_COLUMNS)} FROM card"
+    else:
+        final = f"SELECT {_by(by)}campaignid, {score} FROM {SCORE_SOURCES[score]}"
+    frames = {"meta": inputs.meta, "ck": inputs.ck, "lk": inputs.lk, "lh": inputs.life_history}
+    return inputs.meta.sparkSession.sql(scores_sql(by, rowwise, final), **frames)
 
 
 def scorecard(
@@ -25,25 +296,12 @@ def scorecard(
     life_history: DataFrame,
     rowwise: bool = False,
     by: Sequence[str] = (),
+    materialize: bool = False,
 ) -> DataFrame:
     """Scores 1 to 10 for every campaign of the current metadata (null campaign included).
 
-    ``metadata`` holds one current row per sample (see ``latest_uploads``); ``count`` and
-    ``length`` are raw fact rows.  Campaigns found only among orphan facts get no row.  Each
-    score is reduced to one row per campaign before the final joins, so those joins move only
-    a few rows per campaign.
+    With ``rowwise`` score 5 tests each count against its own length total instead of the
+    synthesis's value set.  With ``materialize`` the reduced inputs are stored first.
     """
-    keys = [*by, "campaignid"]
-    count_keyed = attach_sample_keys(count, metadata, by=by)
-    length_keyed = attach_sample_keys(length, metadata, drop=["scientific_name"], by=by)
-    parts = [
-        sample_match_rate(count_keyed, metadata, "metadata_matches_count", by),
-        sample_match_rate(length_keyed, metadata, "metadata_matches_length", by),
-        count_matches_schema(count_keyed, life_history, by),
-        reconciled_scores(count_keyed, length_keyed, metadata, life_history, rowwise, by),
-        length_greater_maximum_size(length_keyed, life_history, by),
-    ]
-    card = metadata_format(metadata, by)
-    for part in parts:
-        card = natural_join(card, part, "left", keys)
-    return card.select(*keys, *SCORE_COLUMNS)
+    inputs = score_inputs(metadata, count, length, life_history, by, materialize)
+    return campaign_scores(inputs, None, rowwise)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reefscore.functions import in_set, is_text, null_if, parse_code, parse_decimal, strict_sum
+from reefscore.functions import is_text, null_if, parse_code, parse_decimal, strict_sum
+from reefscore.functions.columns import decimal_sql, null_if_sql
 from reefscore.operators.relational import natural_join, pivot_counts
 
 TAXON = ["family", "genus", "species"]
@@ -83,33 +84,41 @@ def conform_metadata(metadata: DataFrame) -> DataFrame:
     )
 
 
-def metadata_rule_columns(metadata: DataFrame) -> dict[str, Column]:
-    """One never-null boolean per metadata rule, true when the row breaks it."""
-    lon = parse_decimal("longitude_dd")
-    lat = parse_decimal("latitude_dd")
-    depth = null_if(parse_decimal("depth_m"), 0.0)
-    obs_count = null_if("observer_count", "Unknown")
-    obs_length = null_if("observer_length", "Unknown")
+def metadata_rule_sql() -> dict[str, str]:
+    """One never-null SQL condition per metadata rule, true when a row breaks it."""
+    lon, lat = decimal_sql("longitude_dd"), decimal_sql("latitude_dd")
+    depth = f"CASE WHEN NOT coalesce(({decimal_sql('depth_m')}) = 0, false) THEN {decimal_sql('depth_m')} END"
+    statuses = ", ".join(f"'{v}'" for v in VALID_STATUSES)
+    flags = ", ".join(f"'{v}'" for v in VALID_FLAGS)
     return {
-        "bad_longitude": lon.isNull() | (lon > 180) | (lon < -180),
-        "bad_latitude": lat.isNull() | (lat > 90) | (lat < -90),
-        "no_date_time": F.col("date_time").isNull(),
-        "no_depth": depth.isNull(),
-        "bad_status": ~in_set("status", VALID_STATUSES),
-        "bad_flags": ~in_set("successful_count", VALID_FLAGS) | ~in_set("successful_length", VALID_FLAGS),
-        "no_observer_count": is_text("successful_count", "TRUE") & obs_count.isNull(),
-        "no_observer_length": is_text("successful_length", "TRUE") & obs_length.isNull(),
-        "no_sample": F.col("sample").isNull(),
+        "bad_longitude": f"coalesce(({lon}) > 180 OR ({lon}) < -180, true)",
+        "bad_latitude": f"coalesce(({lat}) > 90 OR ({lat}) < -90, true)",
+        "no_date_time": "date_time IS NULL",
+        "no_depth": f"({depth}) IS NULL",
+        "bad_status": f"NOT coalesce(status IN ({statuses}), false)",
+        "bad_flags": f"NOT coalesce(successful_count IN ({flags}), false)"
+        f" OR NOT coalesce(successful_length IN ({flags}), false)",
+        "no_observer_count": "coalesce(successful_count = 'TRUE', false)"
+        f" AND ({null_if_sql('observer_count', 'Unknown')}) IS NULL",
+        "no_observer_length": "coalesce(successful_length = 'TRUE', false)"
+        f" AND ({null_if_sql('observer_length', 'Unknown')}) IS NULL",
+        "no_sample": "sample IS NULL",
     }
 
 
+def metadata_failed_sql() -> str:
+    """SQL condition: the row breaks at least one metadata rule."""
+    return " OR ".join(f"({c})" for c in metadata_rule_sql().values())
+
+
+def metadata_rule_columns(metadata: DataFrame) -> dict[str, Column]:
+    """One never-null boolean per metadata rule, true when the row breaks it."""
+    return {name: F.expr(sql) for name, sql in metadata_rule_sql().items()}
+
+
 def metadata_failed(metadata: DataFrame) -> Column:
     """True when a metadata row breaks any rule of the metadata standard."""
-    rules = list(metadata_rule_columns(metadata).values())
-    failed = rules[0]
-    for r in rules[1:]:
-        failed = failed | r
-    return failed
+    return F.expr(metadata_failed_sql())
 
 
 def validate_metadata(metadata: DataFrame) -> DataFrame:
@@ -121,10 +130,9 @@ def validate_metadata(metadata: DataFrame) -> DataFrame:
 
 def metadata_failure_reasons(metadata: DataFrame) -> DataFrame:
     """Failing metadata rows with one boolean per rule they break."""
-    rules = metadata_rule_columns(metadata)
-    return (
-        metadata.select("sample_url", "campaignid", *[c.alias(n) for n, c in rules.items()])
-        .where(F.greatest(*[F.col(n) for n in rules]))
+    rules = metadata_rule_sql()
+    return metadata.selectExpr("sample_url", "campaignid", *[f"{c} AS {n}" for n, c in rules.items()]).where(
+        metadata_failed_sql()
     )
 
 
@@ -183,16 +191,27 @@ def large_bodied_carnivores(
     Strictly above both thresholds, of the given class, with a known length at maturity, and of
     an order not excluded; a null order is kept.
     """
-    keep = (
-        F.coalesce(F.col("fb_trophic_level") > F.lit(min_trophic_level), F.lit(False))
-        & F.coalesce(F.col("length_max_cm") > F.lit(min_length_max_cm), F.lit(False))
-        & is_text("class", taxon_class)
-        & F.col("fb_length_at_maturity_cm").isNotNull()
-        & ~in_set("order", excluded_orders)
-    )
+    keep = carnivore_sql(min_trophic_level, min_length_max_cm, taxon_class, excluded_orders)
     return life_history.where(keep).drop("caab_code")
 
 
+def carnivore_sql(
+    min_trophic_level: float = 2.8,
+    min_length_max_cm: float = 40.0,
+    taxon_class: str = "Actinopterygii",
+    excluded_orders: Sequence[str] = EXCLUDED_CARNIVORE_ORDERS,
+) -> str:
+    """SQL condition selecting large-bodied carnivores from life-history rows."""
+    orders = ", ".join(f"'{o}'" for o in excluded_orders)
+    return (
+        f"coalesce(fb_trophic_level > {float(min_trophic_level)!r}, false)"
+        f" AND coalesce(length_max_cm > {float(min_length_max_cm)!r}, false)"
+        f" AND coalesce(class = '{taxon_class}', false)"
+        " AND fb_length_at_maturity_cm IS NOT NULL"
+        f" AND NOT coalesce(`order` IN ({orders}), false)"
+    )
+
+
 def life_history_lookup(life_history: DataFrame) -> DataFrame:
     """Life history keyed for joins to length rows: taxon, integer code and maximum length."""
     return life_history.select(*TAXON, parse_code("caab_code").alias("caab_code"), "length_max_cm")

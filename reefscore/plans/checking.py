@@ -121,7 +121,7 @@ def orphan_length_rows(spark: SparkSession, root: str, synth: str = DEFAULT_SYNT
 def unknown_count_taxa(spark: SparkSession, root: str, synth: str = DEFAULT_SYNTHESIS) -> DataFrame:
     """Per campaign, counted taxa missing from the life-history table, with their row counts."""
     s, count, _ = _keyed(spark, root, synth)
-    known = broadcast_if_small(s.life_history.select(*TAXON).distinct())
+    known = broadcast_if_small(s.life_history.select(*TAXON).distinct(), s.life_history)
     per = count.groupBy("campaignid", *TAXON).agg(F.count(F.lit(1)).alias("rows"))
     return natural_join(per, known, "left_anti", TAXON)
 
@@ -155,7 +155,7 @@ def oversized_length_rows(spark: SparkSession, root: str, synth: str = DEFAULT_S
     A row listed against two life-history rows of its taxon and code appears once per row.
     """
     s, _, length = _keyed(spark, root, synth)
-    lookup = broadcast_if_small(survey.life_history_lookup(s.life_history))
+    lookup = broadcast_if_small(survey.life_history_lookup(s.life_history), s.life_history)
     joined = natural_join(length, lookup, "inner", [*TAXON, "caab_code"])
     return joined.where(F.col("length_mm") > F.col("length_max_cm") * 10).select(
         "campaignid",
@@ -171,8 +171,8 @@ def oversized_length_rows(spark: SparkSession, root: str, synth: str = DEFAULT_S
 def length_taxon_code_mismatch(spark: SparkSession, root: str, synth: str = DEFAULT_SYNTHESIS) -> DataFrame:
     """Length rows of a listed taxon whose taxon code matches none of that taxon's rows."""
     life = survey.life_history_lookup(read_table(spark, root, "life_history"))
-    taxa = broadcast_if_small(life.select(*TAXON).distinct())
-    codes = broadcast_if_small(life.select(*TAXON, "caab_code").distinct())
+    taxa = broadcast_if_small(life.select(*TAXON).distinct(), life)
+    codes = broadcast_if_small(life.select(*TAXON, "caab_code").distinct(), life)
     length = read_table(spark, root, "length_records", synth).select(
         "sample_url", *TAXON, "caab_code", "length_mm", "number"
     )

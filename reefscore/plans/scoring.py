@@ -10,90 +10,86 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reefscore.operators import reconcile, scores, survey
+from reefscore.operators import reconcile, survey
 from reefscore.operators.relational import natural_join
-from reefscore.operators.scorecard import scorecard
+from reefscore.operators.scorecard import ScoreInputs, campaign_scores, score_inputs, scorecard
 from reefscore.sources import SCORE_COLUMNS, job_dir, latest_uploads, load_inputs, read_table, write_table
 
 DEFAULT_SYNTHESIS = "21"
 
 
-def _keyed(spark: SparkSession, root: str, synth: str):
+def _inputs(spark: SparkSession, root: str, synth: str, materialize: bool = False) -> ScoreInputs:
     s = load_inputs(spark, root, synth)
-    count = survey.attach_sample_keys(s.count, s.metadata)
-    length = survey.attach_sample_keys(s.length, s.metadata, drop=["scientific_name"])
-    return s, count, length
+    return score_inputs(s.metadata, s.count, s.length, s.life_history, materialize=materialize)
+
+
+def _score(spark: SparkSession, root: str, synth: str, score: str) -> DataFrame:
+    return campaign_scores(_inputs(spark, root, synth), score)
 
 
 def metadata_format(spark: SparkSession, root: str, synth: str = DEFAULT_SYNTHESIS) -> DataFrame:
     """Score 1 per campaign: percent of metadata rows meeting the metadata standard."""
-    s = load_inputs(spark, root, synth, life_history=False)
-    return scores.metadata_format(s.metadata)
+    return _score(spark, root, synth, "metadata_format")
 
 
 def metadata_matches_count(spark: SparkSession, root: str, synth: str = DEFAULT_SYNTHESIS) -> DataFrame:
     """Score 2 per campaign: percent of count sample keys found in the metadata."""
-    s, count, _ = _keyed(spark, root, synth)
-    return scores.sample_match_rate(count, s.metadata, "metadata_matches_count")
+    return _score(spark, root, synth, "metadata_matches_count")
 
 
 def metadata_matches_length(spark: SparkSession, root: str, synth: str = DEFAULT_SYNTHESIS) -> DataFrame:
     """Score 3 per campaign: percent of length sample keys found in the metadata."""
-    s, _, length = _keyed(spark, root, synth)
-    return scores.sample_match_rate(length, s.metadata, "metadata_matches_length")
+    return _score(spark, root, synth, "metadata_matches_length")
 
 
 def count_matches_schema(spark: SparkSession, root: str, synth: str = DEFAULT_SYNTHESIS) -> DataFrame:
     """Score 4 per campaign: percent of distinct counted taxa listed in life history."""
-    s, count, _ = _keyed(spark, root, synth)
-    return scores.count_matches_schema(count, s.life_history)
-
-
-def _reconciled(spark: SparkSession, root: str, synth: str, column: str, rowwise: bool = False) -> DataFrame:
-    s, count, length = _keyed(spark, root, synth)
-    out = reconcile.reconciled_scores(count, length, s.metadata, s.life_history, rowwise)
-    return out.select("campaignid", column)
+    return _score(spark, root, synth, "count_matches_schema")
 
 
 def count_vs_length(spark: SparkSession, root: str, synth: str = DEFAULT_SYNTHESIS) -> DataFrame:
     """Score 5 per campaign: percent of counts equal to some length-plus-3D-point total."""
-    return _reconciled(spark, root, synth, "count_vs_length")
+    return _score(spark, root, synth, "count_vs_length")
 
 
 def count_less_length(spark: SparkSession, root: str, synth: str = DEFAULT_SYNTHESIS) -> DataFrame:
     """Score 6 per campaign: fish measured beyond MaxN, percent of total MaxN."""
-    return _reconciled(spark, root, synth, "count_less_length")
+    return _score(spark, root, synth, "count_less_length")
 
 
 def count_greater_length(spark: SparkSession, root: str, synth: str = DEFAULT_SYNTHESIS) -> DataFrame:
     """Score 7 per campaign: fish counted but not measured, percent of total MaxN."""
-    return _reconciled(spark, root, synth, "count_greater_length")
+    return _score(spark, root, synth, "count_greater_length")
 
 
 def count_less_length_large_bodied_carnivores(
     spark: SparkSession, root: str, synth: str = DEFAULT_SYNTHESIS
 ) -> DataFrame:
     """Score 8 per campaign: score 6 over large-bodied carnivore taxa only."""
-    return _reconciled(spark, root, synth, "count_less_length_large_bodied_carnivores")
+    return _score(spark, root, synth, "count_less_length_large_bodied_carnivores")
 
 
 def count_greater_length_large_bodied_carnivores(
     spark: SparkSession, root: str, synth: str = DEFAULT_SYNTHESIS
 ) -> DataFrame:
     """Score 9 per campaign: score 7 over large-bodied carnivore taxa only."""
-    return _reconciled(spark, root, synth, "count_greater_length_large_bodied_carnivores")
+    return _score(spark, root, synth, "count_greater_length_large_bodied_carnivores")
 
 
 def length_greater_maximum_size(spark: SparkSession, root: str, synth: str = DEFAULT_SYNTHESIS) -> DataFrame:
     """Score 10 per campaign: fish longer than their taxon's maximum, percent of all fish."""
-    s, _, length = _keyed(spark, root, synth)
-    return scores.length_greater_maximum_size(length, s.life_history)
+    return _score(spark, root, synth, "length_greater_maximum_size")
 
 
-def build_scorecard(spark: SparkSession, root: str, synth: str = DEFAULT_SYNTHESIS, rowwise: bool = False) -> DataFrame:
-    """The ten scores of every campaign of one synthesis, without storing them."""
-    s = load_inputs(spark, root, synth)
-    return scorecard(s.metadata, s.count, s.length, s.life_history, rowwise)
+def build_scorecard(
+    spark: SparkSession, root: str, synth: str = DEFAULT_SYNTHESIS, rowwise: bool = False, materialize: bool = True
+) -> DataFrame:
+    """The ten scores of every campaign of one synthesis, without storing them.
+
+    With ``materialize`` (the default) the reduced inputs are stored once in the shared folder,
+    so each raw table is scanned once however many scores read it.
+    """
+    return campaign_scores(_inputs(spark, root, synth, materialize), None, rowwise)
 
 
 def quality_scorecard(
@@ -115,24 +111,28 @@ def quality_scorecard_rowwise(spark: SparkSession, root: str, synth: str = DEFAU
     return build_scorecard(spark, root, synth, rowwise=True)
 
 
-def scorecard_all_syntheses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Score every synthesis separately in one plan and store one partition per synthesis.
-
-    All keys carry ``synthesis_id``, so score 5's value set and every join stay within a
-    synthesis; the result is written partitioned by synthesis and read back.
-    """
+def _all_syntheses(spark: SparkSession, root: str) -> DataFrame:
     by = ["synthesis_id"]
     uploads = read_table(spark, root, "sample_metadata")
-    metadata = latest_uploads(uploads, by)
-    card = scorecard(
-        metadata,
+    return scorecard(
+        latest_uploads(uploads, by),
         read_table(spark, root, "count_records"),
         read_table(spark, root, "length_records"),
         read_table(spark, root, "life_history"),
         by=by,
+        materialize=True,
     )
+
+
+def scorecard_all_syntheses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Score every synthesis separately in one plan and store one partition per synthesis.
+
+    All keys carry ``synthesis_id``, so score 5's value set and every join stay within a
+    synthesis; the result is written partitioned by synthesis and read back.
+    """
+    card = _all_syntheses(spark, root)
     path = out or job_dir(spark, "scorecard_all")
-    write_table(card, path, partition_by=by)
+    write_table(card, path, partition_by=["synthesis_id"])
     stored = spark.read.parquet(path)
     return stored.select(F.col("synthesis_id").cast("string").alias("synthesis_id"), "campaignid", *SCORE_COLUMNS)
 
@@ -141,15 +141,7 @@ def synthesis_score_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per synthesis: campaigns scored and the mean of each score over its finite values."""
     from reefscore.functions import is_finite
 
-    by = ["synthesis_id"]
-    uploads = read_table(spark, root, "sample_metadata")
-    card = scorecard(
-        latest_uploads(uploads, by),
-        read_table(spark, root, "count_records"),
-        read_table(spark, root, "length_records"),
-        read_table(spark, root, "life_history"),
-        by=by,
-    )
+    card = _all_syntheses(spark, root)
     means = [F.avg(F.when(is_finite(c), F.col(c))).alias(f"mean_{c}") for c in SCORE_COLUMNS]
     return card.groupBy("synthesis_id").agg(F.count(F.lit(1)).alias("campaigns"), *means)
 

@@ -8,8 +8,9 @@ there the local disk is the only disk.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -51,3 +52,16 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's output under the shared working folder."""
     return "/".join([shared_dir(spark), "reefscore", *parts])
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result as Parquet in the shared folder and read it back.
+
+    This computes ``df`` once and cuts its lineage: later stages read the stored files, a lost
+    executor costs a re-read instead of a recomputation from the raw tables, and every consumer
+    of the result shares one copy.  Each call writes a fresh folder.
+    """
+    spark = df.sparkSession
+    path = job_dir(spark, "work", f"{name}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
