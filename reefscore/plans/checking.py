@@ -265,3 +265,33 @@ def late_fact_uploads(
         F.count_if(~F.col("is_count")).alias("late_length_rows"),
         F.max("uploaded_at").alias("latest_upload"),
     )
+
+
+# Jobs of this module that can be run by name.
+JOB_NAMES = (
+    "conform_metadata",
+    "metadata_validation",
+    "campaign_metadata_pass_fail",
+    "metadata_failure_reasons",
+    "status_values",
+    "length_upload_status",
+    "attach_sample_keys_count",
+    "attach_sample_keys_length",
+    "stereo_maxn_rollup",
+    "measured_length_rollup",
+    "campaign_totals",
+    "large_bodied_carnivores",
+    "orphan_count_rows",
+    "orphan_length_rows",
+    "unknown_count_taxa",
+    "count_length_mismatch_rows",
+    "sample_taxon_reconciliation",
+    "oversized_length_rows",
+    "length_taxon_code_mismatch",
+    "duplicate_coordinates_within_campaign",
+    "malformed_date_times",
+    "life_history_repeated_taxa",
+    "metadata_repeated_uploads",
+    "repeated_count_rows",
+    "late_fact_uploads",
+)

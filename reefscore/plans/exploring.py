@@ -224,3 +224,24 @@ def approx_distinct_taxa_by_campaign(spark: SparkSession, root: str) -> DataFram
     keyed = count.join(keys, count["sample_url"] == keys["__url"], "left").select("campaignid", *TAXON)
     pairs = keyed.distinct()
     return pairs.groupBy("campaignid").agg(F.count(F.lit(1)).alias("taxa"))
+
+
+# Jobs of this module that can be run by name.
+JOB_NAMES = (
+    "scientific_names",
+    "species_counts",
+    "species_lengths",
+    "species_abundance_markers",
+    "species_length_histogram",
+    "length_frequency_all_species",
+    "zero_filled_counts",
+    "zero_filled_lengths",
+    "species_abundance_summary",
+    "species_length_summary",
+    "mean_abundance_with_zeros",
+    "abundance_by_status",
+    "top_taxa_by_fish",
+    "approx_length_quantiles_by_taxon",
+    "approx_distinct_samples_by_synthesis",
+    "approx_distinct_taxa_by_campaign",
+)

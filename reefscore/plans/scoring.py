@@ -208,3 +208,24 @@ def carnivore_maxn_by_sample(spark: SparkSession, root: str, synth: str = DEFAUL
         F.coalesce(F.col("carnivore_taxa"), F.lit(0)).cast("bigint").alias("carnivore_taxa"),
         F.coalesce(F.col("carnivore_maxn"), F.lit(0)).cast("bigint").alias("carnivore_maxn"),
     )
+
+
+# Jobs of this module that can be run by name.
+JOB_NAMES = (
+    "metadata_format",
+    "metadata_matches_count",
+    "metadata_matches_length",
+    "count_matches_schema",
+    "count_vs_length",
+    "count_less_length",
+    "count_greater_length",
+    "count_less_length_large_bodied_carnivores",
+    "count_greater_length_large_bodied_carnivores",
+    "length_greater_maximum_size",
+    "quality_scorecard",
+    "quality_scorecard_rowwise",
+    "scorecard_all_syntheses",
+    "synthesis_score_summary",
+    "worst_campaigns_by_score",
+    "carnivore_maxn_by_sample",
+)

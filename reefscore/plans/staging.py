@@ -99,4 +99,9 @@ def metadata_upsert_latest(spark: SparkSession, root: str, table: str | None = N
     return spark.read.schema(SAMPLE_METADATA).parquet(path)
 
 
-__all__ = ["load_synthesis", "metadata_upsert_latest", "stage_synthesis", "upsert_latest", "version_path"]
+# Jobs of this module that can be run by name.
+JOB_NAMES = (
+    "stage_synthesis",
+    "load_synthesis",
+    "metadata_upsert_latest",
+)

@@ -93,3 +93,10 @@ def streaming_length_ingest(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("sample_url").alias("samples"),
         F.coalesce(F.sum("number"), F.lit(0)).alias("fish"),
     )
+
+
+# Jobs of this module that can be run by name.
+JOB_NAMES = (
+    "streaming_count_ingest",
+    "streaming_length_ingest",
+)

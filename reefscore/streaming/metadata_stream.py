@@ -51,3 +51,9 @@ def streaming_metadata_validation(
     query.awaitTermination()
     versions = complete_versions(spark, counts)
     return spark.read.parquet(version_path(counts, versions[-1]))
+
+
+# Jobs of this module that can be run by name.
+JOB_NAMES = (
+    "streaming_metadata_validation",
+)

@@ -74,3 +74,9 @@ def streaming_scorecard(
         refresh()
     latest = complete_versions(spark, card_folder)[-1]
     return spark.read.parquet(version_path(card_folder, latest)).select("campaignid", *SCORE_COLUMNS)
+
+
+# Jobs of this module that can be run by name.
+JOB_NAMES = (
+    "streaming_scorecard",
+)

@@ -51,3 +51,9 @@ def streaming_species_totals(
     query.awaitTermination()
     versions = complete_versions(spark, table)
     return spark.read.parquet(version_path(table, versions[-1]))
+
+
+# Jobs of this module that can be run by name.
+JOB_NAMES = (
+    "streaming_species_totals",
+)
