@@ -11,9 +11,12 @@ The scores are computed from three reduced inputs:
   the raw rows would.
 
 Pre-aggregating the length table, the largest, before its join means the join and every later
-shuffle move one row per sample and taxon instead of one per fish.  For the full scorecard the
-three inputs are written once as Parquet to the shared checkpoint folder, so each raw table is
-scanned once and the final plan reads only reduced data; the returned card is still lazy.
+shuffle move one row per sample and taxon instead of one per fish.  Only counts of samples whose
+lengths were uploaded need their length totals, so orphans (which share one null campaign and
+sample, a potential hot key) and unsuccessful samples bypass the count-to-length join.  For the
+full scorecard the three inputs are written once as Parquet to the shared checkpoint folder, so
+each raw table is scanned once and the final plan reads only reduced data; the returned card is
+still lazy.
 
 ``by`` is empty to score one synthesis, or ``["synthesis_id"]`` to score every synthesis in
 one plan: every join and grouping then carries the synthesis, so score 5's value set and all
@@ -190,6 +193,11 @@ j AS (
   FROM {{ck}} c
   LEFT JOIN rollup r ON {_by_eq(by, 'c', 'r')}c.campaignid <=> r.campaignid AND c.sample <=> r.sample
     AND {_taxon_eq('c', 'r')}
+  WHERE c.sl
+  UNION ALL
+  SELECT {_by(by)}campaignid, `count`, sl, sc, carn, CAST(NULL AS BIGINT) AS stereo_maxn,
+    false AS measured, CAST(NULL AS BIGINT) AS number_length
+  FROM {{ck}} WHERE NOT sl
 ),
 totals AS (
   SELECT {b}campaignid,

@@ -43,18 +43,24 @@ def _check_schema(found: T.StructType, declared: T.StructType, path: str) -> Non
         raise SchemaMismatchError(f"{path}: " + "; ".join(problems))
 
 
+# Paths whose stored schema has been checked in this process.
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_table(
     spark: SparkSession, root: str, name: str, synth: str | None = None, check: bool = True
 ) -> DataFrame:
     """Read one archive table with its declared schema, optionally limited to one synthesis.
 
     With ``check`` the stored column types are compared with the declared ones first (a footer
-    read), and a mismatch raises :class:`SchemaMismatchError`.
+    read, once per path and process), and a mismatch raises :class:`SchemaMismatchError`; a
+    column whose stored type changes later still fails when Spark reads it.
     """
     declared = SCHEMAS[name]
     path = table_path(root, name)
-    if check:
+    if check and (path, name) not in _CHECKED:
         _check_schema(spark.read.parquet(path).schema, declared, path)
+        _CHECKED.add((path, name))
     df = spark.read.schema(declared).parquet(path)
     if synth is not None and "synthesis_id" in df.columns:
         df = df.where(F.col("synthesis_id") == F.lit(str(synth)))
