@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefscore.functions import parse_decimal
+from reefscore.functions.columns import null_if_sql
 from reefscore.operators import reconcile, survey
 from reefscore.operators.relational import broadcast_if_small, natural_join
 from reefscore.operators.survey import TAXON
@@ -267,6 +268,75 @@ def late_fact_uploads(
     )
 
 
+
+def campaign_observer_workload(spark: SparkSession, root: str, synth: str = DEFAULT_SYNTHESIS) -> DataFrame:
+    """Per campaign and annotator: samples counted and measured, count rows and fish measured.
+
+    A sample counts towards its ``observer_count`` when ``successful_count`` is exactly 'TRUE',
+    and towards its ``observer_length`` when ``successful_length`` is; 'Unknown' is no name, so
+    it joins the null observer.  Facts are reduced to one row per sample before they meet the
+    metadata, then the two roles are stacked and summed per campaign and observer.
+    """
+    metadata = _metadata(spark, root, synth)
+    counts = read_table(spark, root, "count_records", synth).groupBy("sample_url").agg(
+        F.count(F.lit(1)).alias("count_rows")
+    )
+    fish = (
+        read_table(spark, root, "length_records", synth)
+        .where(F.col("length_mm").isNotNull())
+        .groupBy("sample_url")
+        .agg(F.coalesce(F.sum("number"), F.lit(0)).alias("measured_fish"))
+    )
+    samples = natural_join(natural_join(metadata, counts, "left", ["sample_url"]), fish, "left", ["sample_url"])
+    roles = samples.selectExpr(
+        "campaignid",
+        f"{null_if_sql('observer_count', 'Unknown')} AS observer",
+        "CAST(coalesce(successful_count = 'TRUE', false) AS INT) AS counted",
+        "CASE WHEN successful_count = 'TRUE' THEN coalesce(count_rows, 0) ELSE 0 END AS count_rows",
+        "0 AS measured",
+        "CAST(0 AS BIGINT) AS measured_fish",
+    ).unionByName(
+        samples.selectExpr(
+            "campaignid",
+            f"{null_if_sql('observer_length', 'Unknown')} AS observer",
+            "0 AS counted",
+            "CAST(0 AS BIGINT) AS count_rows",
+            "CAST(coalesce(successful_length = 'TRUE', false) AS INT) AS measured",
+            "CASE WHEN successful_length = 'TRUE' THEN coalesce(measured_fish, 0) ELSE 0 END AS measured_fish",
+        )
+    )
+    per = roles.groupBy("campaignid", "observer").agg(
+        F.sum("counted").cast("bigint").alias("samples_counted"),
+        F.sum("count_rows").cast("bigint").alias("count_rows"),
+        F.sum("measured").cast("bigint").alias("samples_measured"),
+        F.sum("measured_fish").cast("bigint").alias("measured_fish"),
+    )
+    return per.where((F.col("samples_counted") > 0) | (F.col("samples_measured") > 0))
+
+
+def length_outliers_by_taxon(
+    spark: SparkSession, root: str, synth: str = DEFAULT_SYNTHESIS, factor: float = 5.0, accuracy: int = 10000
+) -> DataFrame:
+    """Measured lengths more than ``factor`` times above or below their taxon's median length.
+
+    Catches unit slips (centimetres typed as millimetres and back) that the maximum-size score
+    misses below the maximum.  The median comes from a mergeable quantile sketch per taxon, so
+    the hot schooling taxon is summarised map-side; the small per-taxon medians then meet the
+    length rows in a join that adaptive execution can broadcast.
+    """
+    length = read_table(spark, root, "length_records", synth).where(
+        F.col("length_mm").isNotNull() & ~F.isnan("length_mm")
+    )
+    medians = length.groupBy(*TAXON).agg(
+        F.percentile_approx("length_mm", 0.5, accuracy).alias("taxon_median_mm")
+    )
+    joined = natural_join(length, medians, "inner", TAXON)
+    ratio = F.col("length_mm") / F.col("taxon_median_mm")
+    out = joined.where(
+        (F.col("taxon_median_mm") > 0) & ((ratio > F.lit(factor)) | (ratio < F.lit(1.0 / factor)))
+    )
+    return out.select("sample_url", *TAXON, "length_mm", "number", "taxon_median_mm")
+
 # Jobs of this module that can be run by name.
 JOB_NAMES = (
     "conform_metadata",
@@ -294,4 +364,6 @@ JOB_NAMES = (
     "metadata_repeated_uploads",
     "repeated_count_rows",
     "late_fact_uploads",
+    "campaign_observer_workload",
+    "length_outliers_by_taxon",
 )

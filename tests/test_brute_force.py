@@ -9,7 +9,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from reefscore.operators.survey import TAXON
-from reefscore.plans import exploring, scoring
+from reefscore.plans import checking, exploring, scoring
 from reefscore.sources import read_table
 from reefscore.sources.schemas import SCORE_COLUMNS
 
@@ -95,3 +95,27 @@ def test_distinct_sample_sketch_is_close(spark):
     assert set(got) == set(exact)
     for s, n in exact.items():
         assert abs(got[s] - n) <= 0.05 * n
+
+
+def test_length_outliers_against_their_medians(spark):
+    root = data_dir("odd")
+    out = checking.length_outliers_by_taxon(spark, root).collect()
+    medians = {tuple(r[1:4]): r["taxon_median_mm"] for r in out}
+    rows = read_table(spark, root, "length_records", "21").where(F.col("length_mm").isNotNull()).collect()
+    values = defaultdict(list)
+    for r in rows:
+        if not math.isnan(r["length_mm"]):
+            values[tuple(r[c] for c in TAXON)].append(r["length_mm"])
+    for taxon, m in medians.items():
+        xs = sorted(values[taxon])
+        ranks = [i + 1 for i, x in enumerate(xs) if x == m]
+        assert ranks and min(abs(k - math.ceil(len(xs) / 2)) for k in ranks) <= math.ceil(0.01 * len(xs))
+    flagged = sorted((r["sample_url"], *r[1:4], r["length_mm"]) for r in out)
+    want = sorted(
+        (r["sample_url"], *(r[c] for c in TAXON), r["length_mm"])
+        for r in rows
+        if tuple(r[c] for c in TAXON) in medians
+        and not math.isnan(r["length_mm"])
+        and (r["length_mm"] > 5 * medians[tuple(r[c] for c in TAXON)] or r["length_mm"] < medians[tuple(r[c] for c in TAXON)] / 5)
+    )
+    assert flagged == want
