@@ -5,15 +5,12 @@ from reefscore.functions.columns import (
     in_set,
     is_finite,
     is_text,
-    keys_match,
     null_if,
-    null_safe_eq,
     parse_code,
     parse_decimal,
     percent,
     scientific_name,
     strict_sum,
-    taxon_cols,
 )
 
 __all__ = [
@@ -21,13 +18,10 @@ __all__ = [
     "in_set",
     "is_finite",
     "is_text",
-    "keys_match",
     "null_if",
-    "null_safe_eq",
     "parse_code",
     "parse_decimal",
     "percent",
     "scientific_name",
     "strict_sum",
-    "taxon_cols",
 ]

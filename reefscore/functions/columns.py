@@ -7,7 +7,7 @@ stay inside whole-stage code generation, and they give the same answer with ANSI
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,10 +34,6 @@ def _sql(c: str) -> str:
 # is; given Columns they compose Column objects.
 
 
-def null_safe_eq(left: Column, right: Column) -> Column:
-    """Key equality in which null matches null, as survey keys are compared."""
-    return left.eqNullSafe(right)
-
 
 def _literal(value) -> str:
     if isinstance(value, str):
@@ -132,9 +128,6 @@ def percent(num: Column | str, den: Column | str) -> Column:
     ).otherwise(num / den * F.lit(100.0))
 
 
-def strict_sum_sql(c: str, cond: str = "true") -> str:
-    return f"CASE WHEN count_if(({cond}) AND {_sql(c)} IS NULL) = 0 THEN sum(CASE WHEN {cond} THEN {_sql(c)} END) END"
-
 
 def strict_sum(c: Column | str) -> Column:
     """Sum that is null as soon as one input is null (an empty group sums to null too)."""
@@ -150,19 +143,3 @@ def is_finite(c: Column | str) -> Column:
         return F.expr(f"{d} IS NOT NULL AND NOT isnan({d}) AND abs({d}) != double('Infinity')")
     c = c.cast("double")
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
-
-
-def taxon_cols(prefix: str | None = None) -> list[str]:
-    """The three columns that name a taxon."""
-    cols = ["family", "genus", "species"]
-    return [f"{prefix}{c}" for c in cols] if prefix else cols
-
-
-def keys_match(left, right, keys: Sequence[str], right_keys: Sequence[str] | None = None) -> Column:
-    """Conjunction of null-safe equalities between two DataFrames' key columns."""
-    right_keys = list(right_keys or keys)
-    cond = None
-    for lk, rk in zip(keys, right_keys):
-        term = left[lk].eqNullSafe(right[rk])
-        cond = term if cond is None else cond & term
-    return cond

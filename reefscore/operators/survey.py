@@ -111,10 +111,6 @@ def metadata_failed_sql() -> str:
     return " OR ".join(f"({c})" for c in metadata_rule_sql().values())
 
 
-def metadata_rule_columns(metadata: DataFrame) -> dict[str, Column]:
-    """One never-null boolean per metadata rule, true when the row breaks it."""
-    return {name: F.expr(sql) for name, sql in metadata_rule_sql().items()}
-
 
 def metadata_failed(metadata: DataFrame) -> Column:
     """True when a metadata row breaks any rule of the metadata standard."""
@@ -215,7 +211,3 @@ def carnivore_sql(
 def life_history_lookup(life_history: DataFrame) -> DataFrame:
     """Life history keyed for joins to length rows: taxon, integer code and maximum length."""
     return life_history.select(*TAXON, parse_code("caab_code").alias("caab_code"), "length_max_cm")
-
-
-def distinct_taxa(df: DataFrame) -> DataFrame:
-    return df.select(*TAXON).distinct()

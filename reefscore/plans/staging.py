@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reefscore.sources import SURVEY_TABLES, job_dir, latest_uploads, read_table, stage_synthesis as stage
 from reefscore.sources.schemas import SAMPLE_METADATA
-from reefscore.sources.snapshots import read_version, version_path, write_version
+from reefscore.sources.snapshots import read_version, write_version
 
 DEFAULT_SYNTHESIS = "21"
 
