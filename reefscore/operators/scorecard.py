@@ -147,30 +147,30 @@ def scores_sql(by: Sequence[str], rowwise: bool, final: str) -> str:
     return f"""
 WITH
 checked AS (SELECT {b}campaignid, ({metadata_failed_sql()}) AS failed FROM {{meta}}),
-s1 AS (
+format_score AS (
   SELECT {b}campaignid, {pct('count_if(NOT failed)', 'count(1)')} AS metadata_format
   FROM checked GROUP BY {b}campaignid
 ),
 known_pairs AS (SELECT DISTINCT {b}campaignid, sample, true AS known FROM {{meta}}),
-s2 AS (
+count_key_score AS (
   SELECT {_by(by, 'p')}p.campaignid, {pct('count(q.known)', 'count(1)')} AS metadata_matches_count
   FROM (SELECT DISTINCT {b}campaignid, sample FROM {{ck}}) p
   LEFT JOIN known_pairs q ON {_by_eq(by, 'p', 'q')}p.campaignid <=> q.campaignid AND p.sample <=> q.sample
   GROUP BY {_by(by, 'p')}p.campaignid
 ),
-s3 AS (
+length_key_score AS (
   SELECT {_by(by, 'p')}p.campaignid, {pct('count(q.known)', 'count(1)')} AS metadata_matches_length
   FROM (SELECT DISTINCT {b}campaignid, sample FROM {{lk}}) p
   LEFT JOIN known_pairs q ON {_by_eq(by, 'p', 'q')}p.campaignid <=> q.campaignid AND p.sample <=> q.sample
   GROUP BY {_by(by, 'p')}p.campaignid
 ),
-s4 AS (
+schema_score AS (
   SELECT {_by(by, 'p')}p.campaignid, {pct('count(q.known)', 'count(1)')} AS count_matches_schema
   FROM (SELECT DISTINCT {b}campaignid, family, genus, species FROM {{ck}}) p
   LEFT JOIN (SELECT DISTINCT family, genus, species, true AS known FROM {{lh}}) q ON {_taxon_eq('p', 'q')}
   GROUP BY {_by(by, 'p')}p.campaignid
 ),
-s10 AS (
+size_score AS (
   SELECT {b}campaignid,
     {pct('CASE WHEN sum(n_over_unnumbered) = 0 THEN coalesce(sum(over_fish), 0) END',
          'CASE WHEN sum(n_rows) = sum(n_numbered) THEN sum(fish) END')} AS length_greater_maximum_size
@@ -251,16 +251,16 @@ recon AS (
   LEFT JOIN mask k ON {_by_eq(by, 't', 'k')}t.campaignid <=> k.campaignid
 ),
 card AS (
-  SELECT {_by(by, 's1')}s1.campaignid, s1.metadata_format, s2.metadata_matches_count, s3.metadata_matches_length,
-    s4.count_matches_schema, recon.count_vs_length, recon.count_less_length, recon.count_greater_length,
+  SELECT {_by(by, 'format_score')}format_score.campaignid, format_score.metadata_format, count_key_score.metadata_matches_count, length_key_score.metadata_matches_length,
+    schema_score.count_matches_schema, recon.count_vs_length, recon.count_less_length, recon.count_greater_length,
     recon.count_less_length_large_bodied_carnivores, recon.count_greater_length_large_bodied_carnivores,
-    s10.length_greater_maximum_size
-  FROM s1
-  LEFT JOIN s2 ON {_by_eq(by, 's1', 's2')}s1.campaignid <=> s2.campaignid
-  LEFT JOIN s3 ON {_by_eq(by, 's1', 's3')}s1.campaignid <=> s3.campaignid
-  LEFT JOIN s4 ON {_by_eq(by, 's1', 's4')}s1.campaignid <=> s4.campaignid
-  LEFT JOIN recon ON {_by_eq(by, 's1', 'recon')}s1.campaignid <=> recon.campaignid
-  LEFT JOIN s10 ON {_by_eq(by, 's1', 's10')}s1.campaignid <=> s10.campaignid
+    size_score.length_greater_maximum_size
+  FROM format_score
+  LEFT JOIN count_key_score ON {_by_eq(by, 'format_score', 'count_key_score')}format_score.campaignid <=> count_key_score.campaignid
+  LEFT JOIN length_key_score ON {_by_eq(by, 'format_score', 'length_key_score')}format_score.campaignid <=> length_key_score.campaignid
+  LEFT JOIN schema_score ON {_by_eq(by, 'format_score', 'schema_score')}format_score.campaignid <=> schema_score.campaignid
+  LEFT JOIN recon ON {_by_eq(by, 'format_score', 'recon')}format_score.campaignid <=> recon.campaignid
+  LEFT JOIN size_score ON {_by_eq(by, 'format_score', 'size_score')}format_score.campaignid <=> size_score.campaignid
 )
 {final}
 """
@@ -268,16 +268,16 @@ card AS (
 
 # Where each score is computed, so one score can be asked for on its own.
 SCORE_SOURCES = {
-    "metadata_format": "s1",
-    "metadata_matches_count": "s2",
-    "metadata_matches_length": "s3",
-    "count_matches_schema": "s4",
+    "metadata_format": "format_score",
+    "metadata_matches_count": "count_key_score",
+    "metadata_matches_length": "length_key_score",
+    "count_matches_schema": "schema_score",
     "count_vs_length": "recon",
     "count_less_length": "recon",
     "count_greater_length": "recon",
     "count_less_length_large_bodied_carnivores": "recon",
     "count_greater_length_large_bodied_carnivores": "recon",
-    "length_greater_maximum_size": "s10",
+    "length_greater_maximum_size": "size_score",
 }
 
 

@@ -30,27 +30,27 @@ checked AS (
     FROM meta
   ) x
 ),
-s1 AS (
+format_score AS (
   SELECT campaignid, CASE WHEN (count(*)) IS NULL OR (count(*) FILTER (WHERE NOT failed)) IS NULL THEN NULL WHEN (count(*)) = 0 THEN (CASE WHEN (count(*) FILTER (WHERE NOT failed)) = 0 THEN 'NaN'::DOUBLE ELSE 'Infinity'::DOUBLE END) ELSE CAST((count(*) FILTER (WHERE NOT failed)) AS DOUBLE) / CAST((count(*)) AS DOUBLE) * 100 END AS metadata_format
   FROM checked GROUP BY campaignid
 ),
-s2_pairs AS (SELECT DISTINCT campaignid, sample FROM cnt),
-s2 AS (
+count_key_pairs AS (SELECT DISTINCT campaignid, sample FROM cnt),
+count_key_score AS (
   SELECT p.campaignid,
     CASE WHEN (count(*)) IS NULL OR (count(*) FILTER (WHERE EXISTS (SELECT 1 FROM meta m WHERE m.campaignid IS NOT DISTINCT FROM p.campaignid AND m.sample IS NOT DISTINCT FROM p.sample))) IS NULL THEN NULL WHEN (count(*)) = 0 THEN (CASE WHEN (count(*) FILTER (WHERE EXISTS (SELECT 1 FROM meta m WHERE m.campaignid IS NOT DISTINCT FROM p.campaignid AND m.sample IS NOT DISTINCT FROM p.sample))) = 0 THEN 'NaN'::DOUBLE ELSE 'Infinity'::DOUBLE END) ELSE CAST((count(*) FILTER (WHERE EXISTS (SELECT 1 FROM meta m WHERE m.campaignid IS NOT DISTINCT FROM p.campaignid AND m.sample IS NOT DISTINCT FROM p.sample))) AS DOUBLE) / CAST((count(*)) AS DOUBLE) * 100 END AS metadata_matches_count
-  FROM s2_pairs p GROUP BY p.campaignid
+  FROM count_key_pairs p GROUP BY p.campaignid
 ),
-s3_pairs AS (SELECT DISTINCT campaignid, sample FROM len),
-s3 AS (
+length_key_pairs AS (SELECT DISTINCT campaignid, sample FROM len),
+length_key_score AS (
   SELECT p.campaignid,
     CASE WHEN (count(*)) IS NULL OR (count(*) FILTER (WHERE EXISTS (SELECT 1 FROM meta m WHERE m.campaignid IS NOT DISTINCT FROM p.campaignid AND m.sample IS NOT DISTINCT FROM p.sample))) IS NULL THEN NULL WHEN (count(*)) = 0 THEN (CASE WHEN (count(*) FILTER (WHERE EXISTS (SELECT 1 FROM meta m WHERE m.campaignid IS NOT DISTINCT FROM p.campaignid AND m.sample IS NOT DISTINCT FROM p.sample))) = 0 THEN 'NaN'::DOUBLE ELSE 'Infinity'::DOUBLE END) ELSE CAST((count(*) FILTER (WHERE EXISTS (SELECT 1 FROM meta m WHERE m.campaignid IS NOT DISTINCT FROM p.campaignid AND m.sample IS NOT DISTINCT FROM p.sample))) AS DOUBLE) / CAST((count(*)) AS DOUBLE) * 100 END AS metadata_matches_length
-  FROM s3_pairs p GROUP BY p.campaignid
+  FROM length_key_pairs p GROUP BY p.campaignid
 ),
-s4_taxa AS (SELECT DISTINCT campaignid, family, genus, species FROM cnt),
-s4 AS (
+counted_taxa AS (SELECT DISTINCT campaignid, family, genus, species FROM cnt),
+schema_score AS (
   SELECT t.campaignid,
     CASE WHEN (count(*)) IS NULL OR (count(*) FILTER (WHERE EXISTS (SELECT 1 FROM life_history h WHERE h.family IS NOT DISTINCT FROM t.family AND h.genus IS NOT DISTINCT FROM t.genus AND h.species IS NOT DISTINCT FROM t.species))) IS NULL THEN NULL WHEN (count(*)) = 0 THEN (CASE WHEN (count(*) FILTER (WHERE EXISTS (SELECT 1 FROM life_history h WHERE h.family IS NOT DISTINCT FROM t.family AND h.genus IS NOT DISTINCT FROM t.genus AND h.species IS NOT DISTINCT FROM t.species))) = 0 THEN 'NaN'::DOUBLE ELSE 'Infinity'::DOUBLE END) ELSE CAST((count(*) FILTER (WHERE EXISTS (SELECT 1 FROM life_history h WHERE h.family IS NOT DISTINCT FROM t.family AND h.genus IS NOT DISTINCT FROM t.genus AND h.species IS NOT DISTINCT FROM t.species))) AS DOUBLE) / CAST((count(*)) AS DOUBLE) * 100 END AS count_matches_schema
-  FROM s4_taxa t GROUP BY t.campaignid
+  FROM counted_taxa t GROUP BY t.campaignid
 ),
 mask AS (
   SELECT campaignid, bool_and(coalesce(successful_length = 'No', false)) AS length_not_uploaded
@@ -61,24 +61,24 @@ stereo AS (
     CASE WHEN count(number) = count(*) THEN sum(number) END AS stereo_maxn
   FROM len GROUP BY ALL
 ),
-j1 AS (
+counted_lengths AS (
   SELECT coalesce(st.campaignid, c.campaignid) AS campaignid, coalesce(st.sample, c.sample) AS sample, coalesce(st.family, c.family) AS family, coalesce(st.genus, c.genus) AS genus, coalesce(st.species, c.species) AS species, c.sample_url, c."count", st.stereo_maxn
   FROM stereo st FULL JOIN cnt c ON st.campaignid IS NOT DISTINCT FROM c.campaignid AND st.sample IS NOT DISTINCT FROM c.sample AND st.family IS NOT DISTINCT FROM c.family AND st.genus IS NOT DISTINCT FROM c.genus AND st.species IS NOT DISTINCT FROM c.species
 ),
-j2 AS (
-  SELECT coalesce(j1.sample_url, m.sample_url) AS sample_url, coalesce(j1.campaignid, m.campaignid) AS campaignid, coalesce(j1.sample, m.sample) AS sample, j1.family, j1.genus, j1.species, j1."count", j1.stereo_maxn, m.successful_length
-  FROM j1 FULL JOIN meta m ON j1.sample_url IS NOT DISTINCT FROM m.sample_url AND j1.campaignid IS NOT DISTINCT FROM m.campaignid AND j1.sample IS NOT DISTINCT FROM m.sample
+with_metadata AS (
+  SELECT coalesce(counted_lengths.sample_url, m.sample_url) AS sample_url, coalesce(counted_lengths.campaignid, m.campaignid) AS campaignid, coalesce(counted_lengths.sample, m.sample) AS sample, counted_lengths.family, counted_lengths.genus, counted_lengths.species, counted_lengths."count", counted_lengths.stereo_maxn, m.successful_length
+  FROM counted_lengths FULL JOIN meta m ON counted_lengths.sample_url IS NOT DISTINCT FROM m.sample_url AND counted_lengths.campaignid IS NOT DISTINCT FROM m.campaignid AND counted_lengths.sample IS NOT DISTINCT FROM m.sample
 ),
-kept5 AS (SELECT * FROM j2 WHERE successful_length = 'TRUE'),
-vset AS (SELECT DISTINCT stereo_maxn FROM kept5),
-errs5 AS (SELECT campaignid, count(*) AS errors FROM kept5 k WHERE NOT EXISTS (SELECT 1 FROM vset v WHERE v.stereo_maxn IS NOT DISTINCT FROM k."count") GROUP BY campaignid),
-rows5 AS (SELECT campaignid, count(*) AS n FROM cnt GROUP BY campaignid),
-s5 AS (
+kept_counts AS (SELECT * FROM with_metadata WHERE successful_length = 'TRUE'),
+vset AS (SELECT DISTINCT stereo_maxn FROM kept_counts),
+count_errors AS (SELECT campaignid, count(*) AS errors FROM kept_counts k WHERE NOT EXISTS (SELECT 1 FROM vset v WHERE v.stereo_maxn IS NOT DISTINCT FROM k."count") GROUP BY campaignid),
+campaign_count_rows AS (SELECT campaignid, count(*) AS n FROM cnt GROUP BY campaignid),
+count_length_score AS (
   SELECT r.campaignid,
     CASE WHEN coalesce(mk.length_not_uploaded, false) THEN NULL
          ELSE CASE WHEN (r.n) IS NULL OR (r.n - coalesce(e.errors, 0)) IS NULL THEN NULL WHEN (r.n) = 0 THEN (CASE WHEN (r.n - coalesce(e.errors, 0)) = 0 THEN 'NaN'::DOUBLE ELSE 'Infinity'::DOUBLE END) ELSE CAST((r.n - coalesce(e.errors, 0)) AS DOUBLE) / CAST((r.n) AS DOUBLE) * 100 END END AS count_vs_length
-  FROM rows5 r
-  LEFT JOIN errs5 e ON r.campaignid IS NOT DISTINCT FROM e.campaignid
+  FROM campaign_count_rows r
+  LEFT JOIN count_errors e ON r.campaignid IS NOT DISTINCT FROM e.campaignid
   LEFT JOIN mask mk ON r.campaignid IS NOT DISTINCT FROM mk.campaignid
 ),
 measured AS (
