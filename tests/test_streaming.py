@@ -62,3 +62,17 @@ def test_streamed_scorecard_equals_batch(spark, tmp_path):
     got = scorecard_stream.streaming_scorecard(spark, src, out=str(tmp_path / "out"), max_files_per_trigger=1)
     want = scoring.build_scorecard(spark, root)
     assert sorted(map(key, got.collect()), key=repr) == sorted(map(key, want.collect()), key=repr)
+
+
+def test_metadata_validation_resumes_from_checkpoint(spark, tmp_path):
+    root = data_dir("odd")
+    uploads = read_table(spark, root, "sample_metadata").withColumn("__piece", F.abs(F.xxhash64("sample_url")) % 2)
+    src = tmp_path / "src" / "sample_metadata.parquet"
+    out = str(tmp_path / "out")
+    newer_first = uploads.orderBy(F.desc("uploaded_at"))
+    for piece in (0, 1):
+        newer_first.where(F.col("__piece") == piece).drop("__piece").coalesce(1).write.mode("append").parquet(str(src))
+        got = metadata_stream.streaming_metadata_validation(spark, str(tmp_path / "src"), out=out)
+    again = metadata_stream.streaming_metadata_validation(spark, str(tmp_path / "src"), out=out)
+    want = checking.campaign_metadata_pass_fail(spark, root)
+    assert same_rows(got, want) and same_rows(again, want)
