@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reefscore.functions import is_text, percent
+from reefscore.functions import is_text, null_if, parse_decimal, percent
 from reefscore.operators import explore
 from reefscore.operators.relational import natural_join
 from reefscore.operators.survey import TAXON
@@ -226,6 +226,43 @@ def approx_distinct_taxa_by_campaign(spark: SparkSession, root: str) -> DataFram
     return pairs.groupBy("campaignid").agg(F.count(F.lit(1)).alias("taxa"))
 
 
+
+def attach_covariates(
+    spark: SparkSession, root: str, synth: str = DEFAULT_SYNTHESIS, covariates: str | None = None
+) -> DataFrame:
+    """One row per sample with the covariates an abundance model needs, typed.
+
+    From the current metadata: coordinates and depth as numbers (placeholders as null),
+    protection status as typed, and the deployment's local date, year, month and hour read from
+    a well-formed ``date_time`` (null otherwise).  ``covariates`` may name a Parquet table keyed
+    by ``sample_url`` (habitat, relief, visibility and the like); its other columns are joined
+    on, samples without a row keeping nulls.
+    """
+    from reefscore.plans.checking import DATE_TIME_PATTERN
+
+    metadata = _metadata(spark, root, synth)
+    text = F.col("date_time")
+    well_formed = F.coalesce(text.rlike(DATE_TIME_PATTERN), F.lit(False))
+    day = F.when(well_formed, F.try_to_timestamp(F.substring(text, 1, 10), F.lit("yyyy-MM-dd")))
+    base = metadata.select(
+        "sample_url",
+        "campaignid",
+        "sample",
+        parse_decimal("latitude_dd").alias("latitude_dd"),
+        parse_decimal("longitude_dd").alias("longitude_dd"),
+        null_if(parse_decimal("depth_m"), 0.0).alias("depth_m"),
+        "status",
+        F.to_date(day).alias("deployment_date"),
+        F.year(day).alias("year"),
+        F.month(day).alias("month"),
+        F.when(day.isNotNull(), F.substring(text, 12, 2).cast("int")).alias("local_hour"),
+    )
+    if covariates is None:
+        return base
+    extra = spark.read.parquet(covariates)
+    return natural_join(base, extra.drop(*[c for c in extra.columns if c in base.columns and c != "sample_url"]),
+                        "left", ["sample_url"])
+
 # Jobs of this module that can be run by name.
 JOB_NAMES = (
     "scientific_names",
@@ -244,4 +281,5 @@ JOB_NAMES = (
     "approx_length_quantiles_by_taxon",
     "approx_distinct_samples_by_synthesis",
     "approx_distinct_taxa_by_campaign",
+    "attach_covariates",
 )
