@@ -251,16 +251,16 @@ recon AS (
   LEFT JOIN mask k ON {_by_eq(by, 't', 'k')}t.campaignid <=> k.campaignid
 ),
 card AS (
-  SELECT {_by(by, 'format_score')}format_score.campaignid, format_score.metadata_format, count_key_score.metadata_matches_count, length_key_score.metadata_matches_length,
-    schema_score.count_matches_schema, recon.count_vs_length, recon.count_less_length, recon.count_greater_length,
-    recon.count_less_length_large_bodied_carnivores, recon.count_greater_length_large_bodied_carnivores,
-    size_score.length_greater_maximum_size
-  FROM format_score
-  LEFT JOIN count_key_score ON {_by_eq(by, 'format_score', 'count_key_score')}format_score.campaignid <=> count_key_score.campaignid
-  LEFT JOIN length_key_score ON {_by_eq(by, 'format_score', 'length_key_score')}format_score.campaignid <=> length_key_score.campaignid
-  LEFT JOIN schema_score ON {_by_eq(by, 'format_score', 'schema_score')}format_score.campaignid <=> schema_score.campaignid
-  LEFT JOIN recon ON {_by_eq(by, 'format_score', 'recon')}format_score.campaignid <=> recon.campaignid
-  LEFT JOIN size_score ON {_by_eq(by, 'format_score', 'size_score')}format_score.campaignid <=> size_score.campaignid
+  SELECT {_by(by, 'f')}f.campaignid, f.metadata_format, kc.metadata_matches_count, kl.metadata_matches_length,
+    sc.count_matches_schema, r.count_vs_length, r.count_less_length, r.count_greater_length,
+    r.count_less_length_large_bodied_carnivores, r.count_greater_length_large_bodied_carnivores,
+    sz.length_greater_maximum_size
+  FROM format_score f
+  LEFT JOIN count_key_score kc ON {_by_eq(by, 'f', 'kc')}f.campaignid <=> kc.campaignid
+  LEFT JOIN length_key_score kl ON {_by_eq(by, 'f', 'kl')}f.campaignid <=> kl.campaignid
+  LEFT JOIN schema_score sc ON {_by_eq(by, 'f', 'sc')}f.campaignid <=> sc.campaignid
+  LEFT JOIN recon r ON {_by_eq(by, 'f', 'r')}f.campaignid <=> r.campaignid
+  LEFT JOIN size_score sz ON {_by_eq(by, 'f', 'sz')}f.campaignid <=> sz.campaignid
 )
 {final}
 """
