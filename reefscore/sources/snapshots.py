@@ -24,6 +24,30 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the files under ``paths``: their names, sizes and modification times.
+
+    Unchanged inputs give the same digest, so work keyed by it is reused; inputs rewritten in
+    place give a new one, so no state built from the old files is mixed into the new result.
+    """
+    import hashlib
+
+    digest = hashlib.sha1()
+    for folder in sorted(paths):
+        fs, root, _ = _fs(spark, folder)
+        digest.update(folder.encode())
+        if not fs.exists(root):
+            continue
+        entries = []
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode())
+    return digest.hexdigest()[:16]
+
+
 def complete_versions(spark: SparkSession, folder: str) -> list[int]:
     """Version numbers under ``folder`` whose write finished, in ascending order."""
     fs, root, jvm = _fs(spark, folder)

@@ -62,7 +62,7 @@ def land_stream(
 def _landing(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
     from reefscore.plans.staging import source_key
 
-    base = job_dir(spark, "landed", source_key(root))
+    base = job_dir(spark, "landed", source_key(spark, root, (name,)))
     return f"{base}/{name}", f"{base}/_checkpoints/{name}"
 
 

@@ -49,29 +49,36 @@ COUNTS_SCHEMA = T.StructType(
 )
 
 
-def _text(value):
-    return None if value is None or (isinstance(value, float) and pd.isna(value)) else value
-
-
-def latest_upload_deltas(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Per sample: the count changes caused by this batch's uploads of it."""
-    newest = None
-    for pdf in batches:
-        row = pdf.loc[pdf["uploaded_at"].idxmax()]
-        if newest is None or row["uploaded_at"] > newest["uploaded_at"]:
-            newest = row
-    out = []
-    if state.exists:
-        held_at, held_campaign, held_label = state.get
-        if newest["uploaded_at"] <= held_at:
-            return
-        out.append((held_campaign, held_label, -1))
-    campaign, label = _text(newest["campaignid"]), newest["metadata_score"]
-    out.append((campaign, label, 1))
-    state.update((int(newest["uploaded_at"]), campaign, label))
-    yield pd.DataFrame(out, columns=["campaignid", "metadata_score", "delta"])
+def latest_upload_deltas():
+    """The per-sample state function: count changes caused by a batch's uploads of a sample.
+
+    Built as a closure that uses only pandas, so Spark ships it to the Python workers by value
+    and they need nothing from this library installed.
+    """
+
+    def deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        import pandas
+
+        newest = None
+        for pdf in batches:
+            row = pdf.loc[pdf["uploaded_at"].idxmax()]
+            if newest is None or row["uploaded_at"] > newest["uploaded_at"]:
+                newest = row
+        out = []
+        if state.exists:
+            held_at, held_campaign, held_label = state.get
+            if newest["uploaded_at"] <= held_at:
+                return
+            out.append((held_campaign, held_label, -1))
+        campaign = newest["campaignid"]
+        if campaign is not None and not isinstance(campaign, str) and pandas.isna(campaign):
+            campaign = None
+        label = newest["metadata_score"]
+        out.append((campaign, label, 1))
+        state.update((int(newest["uploaded_at"]), campaign, label))
+        yield pandas.DataFrame(out, columns=["campaignid", "metadata_score", "delta"])
+
+    return deltas
 
 
 def apply_deltas(previous: DataFrame | None, deltas: DataFrame) -> DataFrame:
@@ -99,7 +106,8 @@ def streaming_metadata_validation(
     from reefscore.plans.staging import source_key
     from reefscore.streaming.ingest import stream_reader
 
-    base = out or job_dir(spark, "metadata_validation", source_key(root), f"synthesis_id={synth}")
+    key = source_key(spark, root, ("sample_metadata",))
+    base = out or job_dir(spark, "metadata_validation", key, f"synthesis_id={synth}")
     counts, checkpoint = f"{base}/counts", f"{base}/_checkpoint"
     reader, path = stream_reader(spark, table_path(root, "sample_metadata"), SAMPLE_METADATA, max_files_per_trigger)
     uploads = reader.parquet(path).where(F.col("synthesis_id") == F.lit(synth))
@@ -107,7 +115,7 @@ def streaming_metadata_validation(
         "sample_url", F.unix_micros("uploaded_at").alias("uploaded_at"), "campaignid", "metadata_score"
     )
     deltas = labelled.groupBy("sample_url").applyInPandasWithState(
-        latest_upload_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        latest_upload_deltas(), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:

@@ -38,7 +38,7 @@ def streaming_scorecard(
     from reefscore.plans.staging import source_key
     from reefscore.streaming.ingest import stream_reader
 
-    base = out or job_dir(spark, "streaming_scorecard", source_key(root), f"synthesis_id={synth}")
+    base = out or job_dir(spark, "streaming_scorecard", source_key(spark, root), f"synthesis_id={synth}")
     life_history = read_table(spark, root, "life_history")
     card_folder = f"{base}/scorecard"
     state = {"version": max(complete_versions(spark, card_folder), default=0)}

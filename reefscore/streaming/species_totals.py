@@ -30,7 +30,7 @@ def streaming_species_totals(
     """Maintain the totals from the count upload files under ``root`` and return the latest."""
     from reefscore.plans.staging import source_key
 
-    base = out or job_dir(spark, "species_totals", source_key(root))
+    base = out or job_dir(spark, "species_totals", source_key(spark, root, ("count_records",)))
     table, checkpoint = f"{base}/totals", f"{base}/_checkpoint"
     from reefscore.streaming.ingest import stream_reader
 
