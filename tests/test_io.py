@@ -59,3 +59,17 @@ def test_upsert_is_order_free_and_idempotent(spark, tmp_path):
     path = staging.upsert_latest(spark, uploads.where(F.col("uploaded_at") < cut), two)
     second = spark.read.schema(SAMPLE_METADATA).parquet(path)
     assert second.exceptAll(want).count() == 0 and want.exceptAll(second).count() == 0
+
+
+def test_rewritten_tables_start_from_fresh_state(spark, tmp_path):
+    root = tmp_path / "tables"
+    uploads = read_table(spark, data_dir("odd"), "sample_metadata")
+    uploads.write.parquet(str(root / "sample_metadata.parquet"))
+    first = staging.metadata_upsert_latest(spark, str(root))
+    assert first.count() == latest_uploads(uploads).count()
+    # The same folder rewritten with only one synthesis: earlier samples must not linger.
+    only = uploads.where(F.col("synthesis_id") == "42")
+    only.write.mode("overwrite").parquet(str(root / "sample_metadata.parquet"))
+    second = staging.metadata_upsert_latest(spark, str(root))
+    want = latest_uploads(only)
+    assert second.exceptAll(want).count() == 0 and want.exceptAll(second).count() == 0
