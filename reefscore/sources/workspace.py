@@ -59,9 +59,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     This computes ``df`` once and cuts its lineage: later stages read the stored files, a lost
     executor costs a re-read instead of a recomputation from the raw tables, and every consumer
-    of the result shares one copy.  Each call writes a fresh folder.
+    of the result shares one copy.  Each call writes a fresh folder, which Hadoop deletes when
+    the session's JVM ends: results are read lazily, so it cannot go earlier.
     """
     spark = df.sparkSession
     path = job_dir(spark, "work", f"{name}-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)
