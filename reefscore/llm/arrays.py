@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 2 << 20
+CHUNK_ROWS = 60_000
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -39,7 +40,7 @@ def chunks(
         first = 0
         while first < len(texts):
             last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1)
-            last = min(last, len(texts))
+            last = min(last, len(texts), first + CHUNK_ROWS)
             part = bounds[first : last + 1]
             yield batch.slice(first, last - first), data[part[0] : part[-1]], part - part[0]
             first = last
@@ -103,3 +104,35 @@ def runs(keys: np.ndarray) -> np.ndarray:
     if not len(keys):
         return np.empty(0, dtype=np.int64)
     return np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Regroup sorted batches so that no run of equal ``key`` values is cut."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy(zero_copy_only=False)
+        first = int(np.searchsorted(keys, keys[-1]))
+        if held and held[-1].column(key)[-1].as_py() != keys[0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        if first:
+            yield pa.Table.from_batches([*held, batch.slice(0, first)])
+            held = []
+        held.append(batch.slice(first))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def join_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Union-find over arrays: the roots after each a[i] has been joined to b[i], smallest index first."""
+    while True:
+        x, y = roots[a], roots[b]
+        apart = x != y
+        if not apart.any():
+            return roots
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(roots, np.maximum(x, y), np.minimum(x, y))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
