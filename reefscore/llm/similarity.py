@@ -36,6 +36,9 @@ BLOCK = 1024
 SKETCH = 64
 #: Estimated similarity from which a pair is verified: four standard deviations below SIMILARITY.
 LIKELY = 0.6
+#: In a large bucket, sets this similar to its pivot need no further comparison there, because any
+#: set similar to one of them is at least NEAR the pivot as well (distances add up) and is joined to it.
+CLOSE, NEAR = 0.75, 0.2
 
 RUNS = ceil(log(1 - RECALL) / log(1 - (1 - exp(-SIMILARITY * PICKS)) ** LEVELS))
 _ODD = np.random.default_rng(7).integers(1, 1 << 62, SKETCH + RUNS * LEVELS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -98,26 +101,50 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _buckets(sets: DataFrame) -> DataFrame:
-    """(bucket, id) for every bucket with two sets or more, none above BUCKET unless all levels are used."""
+def _to_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Estimated similarity of each row's set to its bucket's pivot."""
+    for rows in batches:
+        a, b = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint8).reshape(-1, SKETCH) for c in ("sketch", "pivot_sketch"))
+        yield pa.RecordBatch.from_arrays(
+            [*map(rows.column, ("id", "run", "bucket", "pivot")), pa.array((a == b).mean(axis=1))], names=["id", "run", "bucket", "pivot", "near"]
+        )
+
+
+def _buckets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(bucket, id, members) for every bucket with two sets or more, and the pairs (a, b) joined to a pivot.
+
+    A large bucket that is mostly one group of near copies loses the sets close to its pivot, which
+    settles them at once; what is left of large buckets is split by the next level's picks.
+    """
     picks = [f"p{k}" for k in range(RUNS * LEVELS)]
     level = sets.select("id", F.explode(F.array(*[F.struct(F.lit(r).alias("run"), F.col(picks[r * LEVELS]).alias("picked")) for r in range(RUNS)])).alias("x"))
     level = level.select("id", "x.run", F.explode("x.picked").alias("gram")).select("id", "run", F.xxhash64("run", "gram").alias("bucket"))
-    done = []
+    sketches = sets.select("id", "sketch")
+    found = edges = None
     for depth in range(1, LEVELS + 1):
-        sizes = level.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+        sizes = level.groupBy("bucket").agg(F.count("*").alias("members"), F.min("id").alias("pivot")).where("members > 1")
         level = materialize(level.join(sizes, "bucket"), "buckets")
-        done.append(level if depth == LEVELS else level.where(f"members <= {BUCKET}"))
-        if depth == LEVELS or level.where(f"members > {BUCKET}").isEmpty():
+        large = level.where(f"members > {BUCKET}")
+        done = (level if depth == LEVELS else level.where(f"members <= {BUCKET}")).select("bucket", "id", "members")
+        found = found.union(done) if found else done
+        if depth == LEVELS or large.isEmpty():
             break
+        pivots = large.select("bucket", "pivot").distinct().join(sketches.toDF("pivot", "pivot_sketch"), "pivot").select("bucket", "pivot_sketch")
+        compared = materialize(
+            large.join(pivots, "bucket").join(sketches, "id").select("id", "run", "bucket", "pivot", "sketch", "pivot_sketch")
+            .mapInArrow(_to_pivot, "id long, run int, bucket long, pivot long, near double"),
+            "near-pivots",
+        )
+        copied = compared.groupBy("bucket").agg((2 * F.count_if(F.col("near") >= CLOSE) > F.count("*")).alias("copied"))
+        compared = compared.join(copied, "bucket")
+        joined = compared.where(f"copied AND near >= {NEAR} AND id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+        edges = edges.union(joined) if edges else joined
         next_picks = F.array(*[picks[r * LEVELS + depth] for r in range(RUNS)]).alias("picked")
-        level = level.where(f"members > {BUCKET}").drop("members").join(sets.select("id", next_picks), "id").select(
+        left = compared.where(f"NOT copied OR near < {CLOSE}").select("id", "run", "bucket")
+        level = left.join(sets.select("id", next_picks), "id").repartition("id").select(
             "id", "run", "bucket", F.explode(F.get("picked", F.col("run"))).alias("gram")
         ).select("id", "run", F.xxhash64("bucket", "gram").alias("bucket"))
-    found = done[0]
-    for more in done[1:]:
-        found = found.union(more)
-    return found.select("bucket", "id", "members")
+    return found, edges if edges else found.where("false").select(F.col("id").alias("a"), F.col("id").alias("b"))
 
 
 def in_blocks(groups: DataFrame, key: str, members: str, size: int) -> DataFrame:
@@ -219,9 +246,10 @@ def join_similar(docs: DataFrame) -> DataFrame:
     named = rows.where("id IS NOT NULL AND size > 0")
     copies = materialize(named.groupBy("size", "key1", "key2").agg(F.min("id").alias("id")), "copies")
     sets = named.join(copies, ["size", "key1", "key2", "id"], "left_semi").dropDuplicates(["id", "key1", "key2"])
-    buckets = in_blocks(_buckets(sets), "bucket", "members", BUCKET).select("task", "id")
+    buckets, near = _buckets(sets)
+    buckets = in_blocks(buckets, "bucket", "members", BUCKET).select("task", "id")
     candidates = buckets.join(sets.select("id", "sketch"), "id").repartition("task").sortWithinPartitions("task")
-    groups = components(candidates.mapInArrow(_likely, "a long, b long"))
+    groups = components(near.union(candidates.mapInArrow(_likely, "a long, b long")))
     groups = materialize(groups.join(groups.groupBy("root").agg(F.count("*").alias("members")), "root"), "groups")
     tasks = in_blocks(groups.withColumnRenamed("node", "id"), "root", "members", BLOCK).select("task", "id", "block", "across")
     texts = docs.join(tasks.select("id").distinct(), F.col("doc_id") == F.col("id")).select("id", "text")
