@@ -230,6 +230,15 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(n.astype(np.int64))], names=["a", "b", "links"])
 
 
+def verified_links(grams: DataFrame) -> DataFrame:
+    """Exact links of the sets in ``grams`` (task, id, block, across, grams): (a, b, links).
+
+    ``a`` is similar to ``links`` others in that task and connected to ``b``.
+    """
+    dealt = grams.repartition("task").sortWithinPartitions("task", "id")
+    return materialize(dealt.mapInArrow(_verified, "a long, b long, links long"), "links")
+
+
 def join_similar(docs: DataFrame) -> DataFrame:
     """Class and links of every row of ``docs`` (doc_id: integer, text).
 
@@ -254,9 +263,7 @@ def join_similar(docs: DataFrame) -> DataFrame:
     tasks = in_blocks(groups.withColumnRenamed("node", "id"), "root", "members", BLOCK).select("task", "id", "block", "across")
     texts = docs.join(tasks.select("id").distinct(), F.col("doc_id") == F.col("id")).select("id", "text")
     whole = texts.join(tasks, "id").mapInArrow(_gram_rows, "task long, id long, block int, across boolean, grams array<long>")
-    links = materialize(
-        whole.repartition("task").sortWithinPartitions("task", "id").mapInArrow(_verified, "a long, b long, links long"), "links"
-    )
+    links = verified_links(whole)
     classes = components(links)
     counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("n_links"))
     known = copies.join(counts, "id", "left").join(classes.withColumnRenamed("node", "id"), "id", "left").select(
