@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from reefscore.llm.arrays import chunks
 
@@ -93,10 +94,10 @@ def fit(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     return languages, weights
 
 
-def identify(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
-    """Add ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` to the doc_id of every row of ``docs``.
+def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of every row of ``docs`` with ``lang_pred``, ``score`` (0 to 1) and ``ambiguous``.
 
-    Only the text is read.  A null text, one without a letter, or any text when the model knows no
+    Predictions are made from the text alone.  A null text, one without a letter, or any text when the model knows no
     language is ``und`` with score 0.  Repeated rows each get their answer.
     """
     languages, weights = model
@@ -127,13 +128,13 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
                     top = np.sort(chance, axis=1)
                     close = letters & (top[:, -1] < 1.5 * top[:, -2])
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score), pa.array(close)],
-                names=["doc_id", "lang_pred", "score", "ambiguous"],
+                [*map(rows.column, keep), pa.array(names[best], pa.string()), pa.array(score), pa.array(close)],
+                names=[*keep, "lang_pred", "score", "ambiguous"],
             )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, lang_pred string, score double, ambiguous boolean"
-    return docs.select("doc_id", "text").mapInArrow(predicted, schema)
+    added = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("ambiguous", BooleanType())]
+    schema = StructType([*[docs.schema[name] for name in keep], *added])
+    return docs.select(*{*keep, "text"}).mapInArrow(predicted, schema)
 
 
 def held_out(folds: int, fold: int) -> F.Column:
