@@ -44,16 +44,18 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def term_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse frequency of each hashed term over all words of ``docs``, between 0 and 1."""
+    """Inverse frequency of each hashed term over all words of ``docs``, squared to favour telling words; 0 to 1."""
     counts = np.zeros(TERMS)
     found = docs.select("text").mapInArrow(_term_counts, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
     counts[found["term"]] = found["n"]
     total = max(counts.sum(), 2.0)
-    return (np.log(total / (counts + 1)) / np.log(total)).clip(0.01).astype(np.float32)
+    return ((np.log(total / (counts + 1)) / np.log(total)).clip(0.01) ** 2).astype(np.float32)
 
 
-def factor(items: DataFrame, weights: np.ndarray, rank: int) -> np.ndarray:
-    """Right singular vectors (TERMS x rank) of the items' TF-IDF matrix A, by a randomised SVD.
+def factor(items: DataFrame, weights: np.ndarray, place: np.ndarray, rank: int) -> np.ndarray:
+    """Right singular vectors of the items' TF-IDF matrix A, by a randomised SVD.
+
+    ``place`` numbers the terms that occur in the items from 1; the result has a row for each.
 
     Each round multiplies a thin matrix by A'A: tasks do so for their own items and send back the
     rows of the terms that occur in them.
@@ -64,12 +66,13 @@ def factor(items: DataFrame, weights: np.ndarray, rank: int) -> np.ndarray:
             for _, data, bounds in chunks(batches):
                 hashed, rows = _terms(data, bounds)
                 term = (hashed % np.uint64(TERMS)).astype(np.int64)
+                weight = weights[term, None]
                 owner = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
                 product = np.zeros((len(rows) - 1, basis.shape[1]), dtype=np.float32)
-                np.add.at(product, owner, basis[term] * weights[term, None])
-                seen, place = np.unique(term, return_inverse=True)
+                np.add.at(product, owner, basis[place[term] - 1] * weight)
+                seen, column = np.unique(place[term] - 1, return_inverse=True)
                 back = np.zeros((len(seen), basis.shape[1]), dtype=np.float32)
-                np.add.at(back, place, product[owner] * weights[term, None])
+                np.add.at(back, column, product[owner] * weight)
                 yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array([row.tobytes() for row in back])], names=["term", "row"])
 
         total = np.zeros_like(basis)
@@ -77,7 +80,7 @@ def factor(items: DataFrame, weights: np.ndarray, rank: int) -> np.ndarray:
             total[term] += np.frombuffer(row, dtype=np.float32)
         return total
 
-    basis = np.random.default_rng(5).standard_normal((TERMS, rank)).astype(np.float32)
+    basis = np.random.default_rng(5).standard_normal((place.max(), rank), dtype=np.float32)
     for _ in range(2):
         basis = np.linalg.qr(multiply(basis))[0]
     _, turn = np.linalg.eigh(basis.T @ multiply(basis))
@@ -116,18 +119,21 @@ def _search(docs: DataFrame, items: DataFrame, weights: np.ndarray) -> DataFrame
             answers[i] = _terms(raw, np.array([0, len(raw)]))[0].tolist()
     answers = [a or q[-ANSWER_WORDS:] for a, q in zip(answers, questions)]
     keep = [i for i, q in enumerate(questions) if q]
-    factors = factor(items, weights, min(RANK, max(1, len(keep))))
-    known = np.zeros(TERMS, dtype=bool)
-    vectors = np.zeros((len(found), factors.shape[1]), dtype=np.float32)
-    for i in keep:
-        term = np.array(questions[i], dtype=np.uint64) % np.uint64(TERMS)
-        known[term] = True
-        vectors[i] = (factors[term] * weights[term, None]).sum(axis=0) / np.sqrt((weights[term] ** 2).sum())
-    widths = np.array([max(SHORTEST, 1 << round(np.log2(max(1, len(q))))) for q in questions])
-    own = np.flatnonzero(known)
+    if not keep:
+        return docs.where("false").selectExpr("doc_id", "0L AS item_id", "0D AS cosine", "0D AS common_share")
+    terms = [np.array(q, dtype=np.uint64) % np.uint64(TERMS) for q in questions]
+    own = np.unique(np.concatenate([terms[i] for i in keep]))
     place = np.zeros(TERMS, dtype=np.int64)
     place[own] = np.arange(1, len(own) + 1)
-    table = np.concatenate((np.zeros((1, factors.shape[1]), np.float32), factors[own] * weights[own, None]))
+    factors = factor(items.where("text IS NOT NULL"), weights, place, min(RANK, len(keep), len(own)))
+    widths = np.array([max(SHORTEST, 1 << round(np.log2(max(1, len(q))))) for q in questions])
+    groups = []
+    for width in np.unique(widths[keep]).tolist():
+        mine = np.array([i for i in keep if widths[i] == width])
+        vectors = [(factors[place[terms[i]] - 1] * weights[terms[i], None]).sum(axis=0) / np.sqrt((weights[terms[i]] ** 2).sum()) for i in mine]
+        # What each term adds to the product of its window with every item, in the space of the factors.
+        table = (factors * weights[own, None]) @ np.array(vectors, dtype=np.float32).T
+        groups.append((width, mine, np.concatenate((np.zeros((1, len(mine)), np.float32), table))))
     ids = [r.item_id for r in found]
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,9 +142,9 @@ def _search(docs: DataFrame, items: DataFrame, weights: np.ndarray) -> DataFrame
             term = (hashed % np.uint64(TERMS)).astype(np.int64)
             square = weights[term].astype(np.float64) ** 2
             norm = np.concatenate(([0.0], np.cumsum(square)))
-            norm_known = np.concatenate(([0.0], np.cumsum(square * known[term])))
+            norm_known = np.concatenate(([0.0], np.cumsum(square * (place[term] > 0))))
             best: dict[tuple[int, int], tuple] = {}
-            for width in np.unique(widths[keep]).tolist():
+            for width, mine, table in groups:
                 step = width // 4
                 count = np.maximum(-(-(np.diff(first) - width) // step), 0) + 1
                 count[np.diff(first) == 0] = 0
@@ -148,17 +154,16 @@ def _search(docs: DataFrame, items: DataFrame, weights: np.ndarray) -> DataFrame
                 length = norm[end] - norm[start]
                 # A cosine cannot exceed the share of the window's length that lies in benchmark words.
                 hopeful = np.flatnonzero(norm_known[end] - norm_known[start] >= COSINE**2 * length)
-                mine = np.array([i for i in keep if widths[i] == width])
-                for part in np.array_split(hopeful, len(hopeful) // 4096 + 1):
+                for part in np.array_split(hopeful, len(hopeful) // 1024 + 1):
                     if not len(part):
                         continue
                     at = np.minimum(start[part][:, None] + np.arange(width), len(term) - 1)
                     inside = start[part][:, None] + np.arange(width) < end[part][:, None]
-                    window = np.zeros((len(part), table.shape[1]), dtype=np.float32)
+                    product = np.zeros((len(part), len(mine)), dtype=np.float32)
                     places = np.where(inside, place[term[at]], 0)
                     for k in range(width):
-                        window += table[places[:, k]]
-                    cosine = (window @ vectors[mine].T) / np.sqrt(length[part])[:, None]
+                        product += table[places[:, k]]
+                    cosine = product / np.sqrt(length[part])[:, None]
                     for w, i in zip(*np.nonzero(cosine >= COSINE)):
                         r, item = int(row[part[w]]), int(mine[i])
                         size = len(questions[item])
