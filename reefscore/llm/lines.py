@@ -90,26 +90,35 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(line[1:][same]), pa.array(line[:-1][same])], names=["a", "b"])
 
 
-def _line_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Whole shingle sets of the wanted lines."""
+def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines asked for, each with its place among the tasks; one that has changed since is left out."""
+    names = [("task", pa.int64()), ("id", pa.int64()), ("block", pa.int32()), ("across", pa.bool_())]
     for rows, data, bounds in chunks(batches):
         starts, ends, row, number = line_spans(data, bounds)
-        place = {(r, n): i for i, (r, n) in enumerate(zip(row.tolist(), number.tolist()))}
-        wanted = [(place[r, w["number"]], w) for r, own in enumerate(rows.column("wanted").to_pylist()) for w in own if (r, w["number"]) in place]
-        if not wanted:
-            continue
-        at = np.array([i for i, _ in wanted])
-        sums = running_hash(data)
-        right = span_hash(sums, starts[at], ends[at]).view(np.int64) == np.array([w["id"] for _, w in wanted])
-        at, wanted = at[right], [w for (_, w), keep in zip(wanted, right) if keep]
-        grams, offsets = shingles(data, sums, starts[at], ends[at])
-        sets = [np.unique(grams[i:j]).view(np.int64) for i, j in zip(offsets, offsets[1:])]
+        hashed = span_hash(running_hash(data), starts, ends).view(np.int64).tolist()
+        place = {(r, n, h): i for i, (r, n, h) in enumerate(zip(row.tolist(), number.tolist(), hashed))}
+        wanted = [(place.get((r, w["number"], w["id"])), w) for r, own in enumerate(rows.column("wanted").to_pylist()) for w in own]
+        wanted = [(i, w) for i, w in wanted if i is not None]
+        lines = [data[starts[i] : ends[i]].tobytes() for i, _ in wanted]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([w["task"] for w in wanted], pa.int64()), pa.array([w["id"] for w in wanted], pa.int64()),
-             pa.array([w["block"] for w in wanted], pa.int32()), pa.array([w["across"] for w in wanted], pa.bool_()),
-             pa.array(sets, pa.list_(pa.int64()))],
-            names=["task", "id", "block", "across", "grams"],
+            [*[pa.array([w[name] for _, w in wanted], kind) for name, kind in names], pa.array(lines, pa.binary())],
+            names=[*[name for name, _ in names], "line"],
+        )
+
+
+def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each line by the set of its shingles."""
+    for rows, data, bounds in chunks(batches, column="line"):
+        grams, offsets = shingles(data, running_hash(data), bounds[:-1], bounds[1:])
+        owner = np.repeat(np.arange(len(bounds) - 1), np.diff(offsets))
+        order = np.lexsort((grams, owner))
+        grams, owner = grams[order], owner[order]
+        new = np.concatenate(([True], (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])))
+        sets = pa.ListArray.from_arrays(
+            pa.array(np.searchsorted(owner[new], np.arange(len(bounds))), pa.int32()), pa.array(grams[new].view(np.int64))
         )
+        names = ["task", "id", "block", "across"]
+        yield pa.RecordBatch.from_arrays([*map(rows.column, names), sets], names=[*names, "grams"])
 
 
 def _without(text: str, removed: list[int]) -> str:
@@ -135,10 +144,10 @@ def similar_lines(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
     where = occurrences.join(groups, F.col("line") == F.col("node")).groupBy("node", "root", "members").agg(F.min(F.struct("doc_id", "number")).alias("at"))
     tasks = in_blocks(materialize(where, "line-groups").withColumnRenamed("node", "id"), "root", "members", BLOCK)
     wanted = tasks.select("at.*", F.struct("at.number", "task", "id", "block", "across").alias("w")).groupBy("doc_id").agg(F.collect_list("w").alias("wanted"))
-    grams = docs.select("doc_id", "text").join(wanted, "doc_id").select("text", "wanted").mapInArrow(
-        _line_grams, "task long, id long, block int, across boolean, grams array<long>"
+    lines = docs.select("doc_id", "text").join(wanted, "doc_id").select("text", "wanted").mapInArrow(
+        _wanted_lines, "task long, id long, block int, across boolean, line binary"
     )
-    return components(verified_links(grams))
+    return components(verified_links(lines, _line_sets))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
