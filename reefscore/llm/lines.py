@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from reefscore.llm.arrays import SPACES, chunks, mix, running_hash, span_hash
+from reefscore.llm.arrays import SPACES, chunks, mix, running_hash, runs, span_hash, whole_runs
 from reefscore.llm.components import components
-from reefscore.llm.similarity import BLOCK, in_blocks, verified_links
+from reefscore.llm.similarity import BLOCK, SIMILARITY, in_blocks
 from reefscore.sources.workspace import materialize
 
 CHARS = 7
@@ -121,6 +121,49 @@ def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*map(rows.column, names), sets], names=[*names, "grams"])
 
 
+def connected_sets(grams: np.ndarray, owner: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """For each set the first one it is connected to by a chain of similar sets.
+
+    A set that has been reached is not compared with others that have, so a group of near copies
+    costs about one comparison per set.
+    """
+    _, column = np.unique(grams, return_inverse=True)
+    first = np.searchsorted(owner, np.arange(len(sizes) + 1))
+    root = np.full(len(sizes), -1)
+    mark = np.zeros(column.max(initial=-1) + 1, dtype=bool)
+    for seed in range(len(sizes)):
+        if root[seed] >= 0:
+            continue
+        root[seed] = seed
+        reached = [seed]
+        open_owner, open_column = owner[first[seed + 1] :], column[first[seed + 1] :]
+        while reached and len(open_owner):
+            left = root[open_owner] < 0
+            open_owner, open_column = open_owner[left], open_column[left]
+            own = column[first[reached[-1]] : first[reached[-1] + 1]]
+            size = sizes[reached.pop()]
+            mark[own] = True
+            common = np.bincount(open_owner[mark[open_column]], minlength=len(sizes))
+            mark[own] = False
+            near = np.flatnonzero((root < 0) & (common > 0) & (common >= similarity * (size + sizes - common) - 1e-6))
+            root[near] = seed
+            reached += near.tolist()
+    return root
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in whole_runs(_line_sets(batches), "task"):
+        cuts = [*runs(rows["task"].to_numpy()), len(rows)]
+        ids, lists = rows["id"].to_numpy(), rows["grams"].combine_chunks()
+        grams, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+        first = np.concatenate(([0], np.cumsum(sizes)))
+        roots = [
+            i + connected_sets(grams[first[i] : first[j]], np.repeat(np.arange(j - i), sizes[i:j]), sizes[i:j], SIMILARITY)
+            for i, j in zip(cuts, cuts[1:])
+        ]
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[np.concatenate(roots)])], names=["a", "b"])
+
+
 def _without(text: str, removed: list[int]) -> str:
     gone = set(removed)
     return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
@@ -147,7 +190,7 @@ def similar_lines(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", "text").join(wanted, "doc_id").select("text", "wanted").mapInArrow(
         _wanted_lines, "task long, id long, block int, across boolean, line binary"
     )
-    return components(verified_links(lines, _line_sets))
+    return components(lines.repartition("task").sortWithinPartitions("task", "id").mapInArrow(_joined, "a long, b long"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

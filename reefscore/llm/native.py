@@ -53,3 +53,8 @@ def span_text(spans: Column, kinds: tuple[str, ...]) -> Column:
     names = F.array(*map(F.lit, kinds))
     parts = F.transform(F.sort_array(spans), lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"]))
     return F.array_join(parts, ",")
+
+
+def count_kind(spans: Column, kind: int) -> Column:
+    """How many of the spans are of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reefscore.llm.native import found_spans, let, span_text, words
+from reefscore.llm.native import count_kind, found_spans, let, span_text, words
 from reefscore.sources.workspace import materialize
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -128,10 +128,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         "personal-data",
     )
     terms = disclosing_terms(docs, found)
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(5)]
+    counts = [count_kind(F.col("spans"), k).alias(f"n_{KINDS[k]}") for k in range(4)]
     every = found.join(terms, "row", "left").withColumn("terms", F.coalesce("terms", F.array().cast(found.schema["spans"].dataType)))
     return every.select(
-        "doc_id", *counts[:4], F.sha2(span_text(F.col("spans"), KINDS), 256).alias("base_sha256"),
+        "doc_id", *counts, F.sha2(span_text(F.col("spans"), KINDS), 256).alias("base_sha256"),
         span_text(F.concat("spans", "terms"), KINDS).alias("spans"), F.size("terms").cast("long").alias("n_term"),
     )
 

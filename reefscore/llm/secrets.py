@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefscore.llm.arrays import chunks
+from reefscore.llm.native import count_kind
 from reefscore.sources.workspace import materialize
 
 KINDS = ("assign", "access", "hex", "opaque")
@@ -108,7 +109,7 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     )
     names = F.array(*map(F.lit, KINDS))
     text = F.array_join(F.transform("kept", lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+    counts = [count_kind(F.col("spans"), k).alias(f"n_{KINDS[k]}") for k in range(3)]
     return scanned.join(judged, "row", "left").select(
         "doc_id", *counts, "base_sha256", F.coalesce(text, F.lit("")).alias("spans"),
         *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_live", "n_examples", "most_repositories")],

@@ -12,7 +12,7 @@ compared block by block, each pair of blocks in a task of its own.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from math import ceil, exp, log
 
 import numpy as np
@@ -230,14 +230,13 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(n.astype(np.int64))], names=["a", "b", "links"])
 
 
-def verified_links(members: DataFrame, sets: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter) -> DataFrame:
+def verified_links(members: DataFrame) -> DataFrame:
     """Exact links of the sets in ``members`` (task, id, block, across, grams): (a, b, links).
 
-    ``a`` is similar to ``links`` others in that task and connected to ``b``.  ``sets`` makes the
-    column ``grams`` where the members come in a shorter form.
+    ``a`` is similar to ``links`` others in that task and connected to ``b``.
     """
     dealt = members.repartition("task").sortWithinPartitions("task", "id")
-    return materialize(dealt.mapInArrow(lambda batches: _verified(sets(batches)), "a long, b long, links long"), "links")
+    return materialize(dealt.mapInArrow(_verified, "a long, b long, links long"), "links")
 
 
 def join_similar(docs: DataFrame) -> DataFrame:
