@@ -13,11 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number as typed in the field: optional sign, digits with an optional fraction, or a
-# bare fraction.  Exponents, 'NA', 'NaN', 'Inf' and words are not numbers.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# bare fraction, up to the very end (``$`` would allow a final newline).  Exponents, 'NA', 'NaN', 'Inf' and words are not numbers.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)(?s:(?!.))"
 
 # A whole number code such as a taxon code: digits only.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+(?s:(?!.))"
 
 
 def _col(c: Column | str) -> Column:

@@ -21,7 +21,7 @@ DEFAULT_SYNTHESIS = "21"
 # A deployment time as the metadata standard writes it: date, 'T', time, then 'Z' or an offset.
 DATE_TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-    r"(Z|[+-](0[0-9]|1[0-4]):[0-5][0-9])$"
+    r"(Z|[+-](0[0-9]|1[0-4]):[0-5][0-9])(?s:(?!.))"
 )
 
 
@@ -260,7 +260,7 @@ def late_fact_uploads(
     first = facts.groupBy("sample_url").agg(F.min("uploaded_at").alias("__first"))
     first = natural_join(first, metadata.select("sample_url", "campaignid"), "left", ["sample_url"])
     flagged = natural_join(facts, first, "inner", ["sample_url"])
-    late = flagged.where(F.col("uploaded_at") > F.col("__first") + F.make_interval(days=F.lit(days)))
+    late = flagged.where(F.unix_micros("uploaded_at") - F.unix_micros("__first") > days * 86_400_000_000)
     return late.groupBy("campaignid").agg(
         F.count_if(F.col("is_count")).alias("late_count_rows"),
         F.count_if(~F.col("is_count")).alias("late_length_rows"),

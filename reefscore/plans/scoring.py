@@ -132,9 +132,11 @@ def scorecard_all_syntheses(spark: SparkSession, root: str, out: str | None = No
     """
     card = _all_syntheses(spark, root)
     path = out or job_dir(spark, "scorecard_all")
-    write_table(card, path, partition_by=["synthesis_id"])
-    stored = spark.read.parquet(path)
-    return stored.select(F.col("synthesis_id").cast("string").alias("synthesis_id"), "campaignid", *SCORE_COLUMNS)
+    # The card covers every synthesis, so the whole table is replaced: one that is gone must not stay.
+    card.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("synthesis_id").parquet(path)
+    scores = ", ".join(f"`{c}` double" for c in SCORE_COLUMNS)
+    stored = spark.read.schema(f"synthesis_id string, campaignid string, {scores}").parquet(path)
+    return stored.select("synthesis_id", "campaignid", *SCORE_COLUMNS)
 
 
 def synthesis_score_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -113,17 +113,12 @@ def load_inputs(
 def stage_synthesis(spark: SparkSession, source_root: str, stage_root: str, synth: str) -> None:
     """Land one synthesis's three survey tables under ``stage_root``, partitioned by synthesis.
 
-    Dynamic partition overwrite replaces only the ``synthesis_id=<synth>`` folder, so other
-    syntheses stay as they were, and a rerun after a stop part-way leaves the same content.
+    Only the folder ``synthesis_id=<synth>`` is replaced, also when the source has no rows left for
+    it.  Other syntheses stay as they were, and a rerun after a stop part-way leaves the same content.
     """
     for name in SURVEY_TABLES:
-        df = read_table(spark, source_root, name, synth)
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("synthesis_id")
-            .parquet(table_path(stage_root, name))
-        )
+        df = read_table(spark, source_root, name, synth).drop("synthesis_id")
+        df.write.mode("overwrite").parquet(f"{table_path(stage_root, name)}/synthesis_id={synth}")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

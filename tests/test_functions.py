@@ -70,3 +70,8 @@ def test_scientific_name(spark):
 def test_is_finite(spark):
     rows = [(1.0,), (float("nan"),), (float("inf"),), (None,)]
     assert one(spark, is_finite("v"), "v double", rows) == [True, False, False, False]
+
+
+def test_a_final_newline_is_not_part_of_a_number(spark):
+    row = spark.createDataFrame([("12\n", "12")], "a string, b string").select(parse_code("a"), parse_code("b")).first()
+    assert row[0] is None and row[1] == 12

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import data_dir
+from conftest import data_dir, golden_rows, write_tables
 from pyspark.sql import functions as F
 
 from reefscore.plans import staging
+from reefscore.plans.scoring import scorecard_all_syntheses
 from reefscore.sources import SchemaMismatchError, latest_uploads, read_table, stage_synthesis
 from reefscore.sources.schemas import SAMPLE_METADATA
 
@@ -73,3 +74,18 @@ def test_rewritten_tables_start_from_fresh_state(spark, tmp_path):
     second = staging.metadata_upsert_latest(spark, str(root))
     want = latest_uploads(only)
     assert second.exceptAll(want).count() == 0 and want.exceptAll(second).count() == 0
+
+
+def test_restaging_an_emptied_synthesis_removes_its_rows(spark, golden, tmp_path):
+    stage = str(tmp_path / "stage")
+    stage_synthesis(spark, golden, stage, "21")
+    empty = write_tables(spark, tmp_path / "source", {name: [] for name in golden_rows()})
+    stage_synthesis(spark, empty, stage, "21")
+    assert read_table(spark, stage, "count_records", "21").count() == 0
+
+
+def test_scorecard_of_all_syntheses_holds_only_current_ones(spark, golden, tmp_path):
+    out = str(tmp_path / "cards")
+    assert scorecard_all_syntheses(spark, golden, out).count() > 0
+    empty = write_tables(spark, tmp_path / "source", {name: [] for name in golden_rows()})
+    assert scorecard_all_syntheses(spark, empty, out).count() == 0
