@@ -1,8 +1,8 @@
 """Remove lines that repeat across the corpus, word for word or nearly so.
 
 Lines are compared by the Jaccard similarity of their character shingles.  Min-hash signatures cut
-into bands find candidates, whole shingle sets confirm them, and a distributed union-find joins
-them into groups.  Of each group only the first line stays: the one with the smallest document and
+into bands find candidates, whole signatures rule out lines that met in a band by chance, whole
+shingle sets confirm the rest, and a distributed union-find joins them into groups.  Of each group only the first line stays: the one with the smallest document and
 line number.
 """
 
@@ -18,13 +18,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from reefscore.llm.arrays import SPACES, chunks, mix, running_hash, runs, span_hash, whole_runs
 from reefscore.llm.components import components
-from reefscore.llm.similarity import BLOCK, SIMILARITY, in_blocks
+from reefscore.llm.similarity import BLOCK, BUCKET, SIMILARITY, in_blocks, likely_links
 from reefscore.sources.workspace import materialize
 
 CHARS = 7
 #: Bands and rows: lines of similarity 0.8 meet in a band with 98.5 %, of 0.85 with 99.7 %, of 0.9 nearly always.
 BANDS, ROWS = 8, 4
 _ODD = np.random.default_rng(11).integers(0, 1 << 31, (2, BANDS * ROWS), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_PLACES = np.random.default_rng(13).integers(1, 1 << 62, CHARS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def line_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -40,14 +41,28 @@ def line_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts[worded], ends[worded], row[worded], number[worded]
 
 
-def shingles(data: np.ndarray, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of CHARS characters in each span, and where each span's begin; a shorter span is one shingle."""
-    chars = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-    first, last = np.searchsorted(chars, starts), np.searchsorted(chars, ends)
-    count = np.maximum(last - first - CHARS + 1, 1)
-    offsets = np.concatenate(([0], np.cumsum(count)))
-    at = np.arange(offsets[-1]) + np.repeat(first - offsets[:-1], count)
-    return span_hash(sums, chars[at], chars[np.minimum(at + CHARS, np.repeat(last, count))]), offsets
+def shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of the CHARS characters from each character on, and from where to where each span's shingles lie.
+
+    A span with fewer characters has one shingle of them all.  Spans are not empty and do not overlap.
+    """
+    codes = data.astype(np.uint64)
+    chars = np.flatnonzero((data & 0xC0) != 0x80)
+    if len(chars) < len(data):
+        width = np.diff(np.append(chars, len(data)))
+        for k in range(1, 4):
+            longer = chars[width > k]
+            codes[longer] |= codes[longer + k] << np.uint64(8 * k)
+        codes = codes[chars]
+        starts, ends = np.searchsorted(chars, starts), np.searchsorted(chars, ends)
+    grams = np.zeros(len(codes) + 1, dtype=np.uint64)
+    for k in range(CHARS):
+        part = codes[k:] * _PLACES[k]
+        grams[: len(part)] += part
+    for k in range(1, CHARS):
+        short = starts[(ends - starts <= k) & (starts + k < len(codes))]
+        grams[short] -= codes[short + k] * _PLACES[k]
+    return mix(grams), starts, np.maximum(ends - CHARS + 1, starts + 1)
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,35 +74,30 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(band, line) for every band of every distinct line."""
-    for _, data, bounds in chunks(batches, size=1 << 19):
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The min-hash sketch and the band keys of every distinct line of a chunk."""
+    for _, data, bounds in chunks(batches, size=1 << 17):
         starts, ends, _, _ = line_spans(data, bounds)
         if not len(starts):
             continue
-        sums = running_hash(data)
-        hashed, first = np.unique(span_hash(sums, starts, ends), return_index=True)
-        grams, offsets = shingles(data, sums, starts[first], ends[first])
-        low = grams.astype(np.uint32)
-        for band in range(BANDS):
-            key = np.full(len(hashed), band, dtype=np.uint64)
-            for k in range(band * ROWS, band * ROWS + ROWS):
-                key = mix(key + np.minimum.reduceat((low ^ _ODD[0, k]) * _ODD[1, k], offsets[:-1]))
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(hashed.view(np.int64))], names=["task", "line"])
-
-
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the lines of a band to the one before them; the band's first line may be joined across batches."""
-    last = None
-    for rows in batches:
-        band, line = rows.column("task").to_numpy(), rows.column("line").to_numpy()
-        if not len(band):
-            continue
-        if last is not None:
-            band, line = np.append(last[0], band), np.append(last[1], line)
-        same = (band[1:] == band[:-1]) & (line[1:] != line[:-1])
-        last = band[-1], line[-1]
-        yield pa.RecordBatch.from_arrays([pa.array(line[1:][same]), pa.array(line[:-1][same])], names=["a", "b"])
+        hashed = span_hash(running_hash(data), starts, ends)
+        own = np.sort(np.unique(hashed, return_index=True)[1])
+        grams, first, last = shingles(data, starts[own], ends[own])
+        low, cuts = grams.astype(np.uint32), np.stack((first, last), axis=1).reshape(-1)
+        least, hashes = np.empty((len(own), BANDS * ROWS), dtype=np.uint64), np.empty_like(low)
+        for k, (x, y) in enumerate(_ODD.T):
+            np.multiply(np.bitwise_xor(low, x, out=hashes), y, out=hashes)
+            least[:, k] = np.minimum.reduceat(hashes, cuts)[::2]
+        keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(own), 1))
+        for k in range(ROWS):
+            keys = mix(keys + least[:, k::ROWS])
+        sketch = pa.array((mix(least) & np.uint64(255)).astype(np.uint8).reshape(-1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(hashed[own].view(np.int64)),
+             pa.FixedSizeBinaryArray.from_buffers(pa.binary(BANDS * ROWS), len(own), [None, sketch.buffers()[1]]).cast(pa.binary()),
+             pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1) * BANDS, pa.int32()), pa.array(keys.reshape(-1).view(np.int64)))],
+            names=["line", "sketch", "bands"],
+        )
 
 
 def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,8 +119,10 @@ def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each line by the set of its shingles."""
     for rows, data, bounds in chunks(batches, column="line"):
-        grams, offsets = shingles(data, running_hash(data), bounds[:-1], bounds[1:])
-        owner = np.repeat(np.arange(len(bounds) - 1), np.diff(offsets))
+        grams, first, last = shingles(data, bounds[:-1], bounds[1:])
+        count = last - first
+        owner = np.repeat(np.arange(len(count)), count)
+        grams = grams[np.arange(len(owner)) + np.repeat(first - np.cumsum(count) + count, count)]
         order = np.lexsort((grams, owner))
         grams, owner = grams[order], owner[order]
         new = np.concatenate(([True], (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])))
@@ -179,10 +191,22 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([kept[n] if n in kept else rows.column(n) for n in [*names, "n_lines", "n_removed"]], names=[*names, "n_lines", "n_removed"])
 
 
+def likely_groups(docs: DataFrame) -> DataFrame:
+    """(node, root) for lines, by their hash, that share a band and whose sketches agree."""
+    lines = materialize(docs.select("text").mapInArrow(_signatures, "line long, sketch binary, bands array<long>"), "line-signatures")
+    bands = lines.select(F.col("line").alias("id"), F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("band")
+    shared = materialize(bands.join(shared, "band").distinct(), "shared-bands")
+    sizes = shared.groupBy("band").agg(F.count("*").alias("members"))
+    tasks = in_blocks(shared.join(sizes, "band"), "band", "members", BUCKET).select("task", "id")
+    sketches = lines.select(F.col("line").alias("id"), "sketch").join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    dealt = tasks.join(sketches, "id").repartition("task").sortWithinPartitions("task")
+    return components(dealt.mapInArrow(likely_links, "a long, b long"))
+
+
 def similar_lines(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
     """(node, root) for every line, by its hash, that is nearly equal to another one."""
-    bands = docs.select("text").mapInArrow(_bands, "task long, line long").repartition("task").sortWithinPartitions("task", "line")
-    groups = components(bands.mapInArrow(_stars, "a long, b long"))
+    groups = materialize(likely_groups(docs), "likely-lines")
     groups = groups.join(groups.groupBy("root").agg(F.count("*").alias("members")), "root")
     where = occurrences.join(groups, F.col("line") == F.col("node")).groupBy("node", "root", "members").agg(F.min(F.struct("doc_id", "number")).alias("at"))
     tasks = in_blocks(materialize(where, "line-groups").withColumnRenamed("node", "id"), "root", "members", BLOCK)

@@ -162,11 +162,11 @@ def in_blocks(groups: DataFrame, key: str, members: str, size: int) -> DataFrame
     ).drop("other")
 
 
-def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def likely_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the members of a bucket whose sketches agree: (a, b) with b the smallest index joined."""
     for rows in whole_runs(batches, "task"):
         task, ids = rows["task"].to_numpy(), rows["id"].to_numpy()
-        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, SKETCH)
+        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
         roots = np.arange(len(ids))
         left = np.arange(len(ids) - 1)
         step = 1
@@ -258,7 +258,7 @@ def join_similar(docs: DataFrame) -> DataFrame:
     buckets, near = _buckets(sets)
     buckets = in_blocks(buckets, "bucket", "members", BUCKET).select("task", "id")
     candidates = buckets.join(sets.select("id", "sketch"), "id").repartition("task").sortWithinPartitions("task")
-    groups = components(near.union(candidates.mapInArrow(_likely, "a long, b long")))
+    groups = components(near.union(candidates.mapInArrow(likely_links, "a long, b long")))
     groups = materialize(groups.join(groups.groupBy("root").agg(F.count("*").alias("members")), "root"), "groups")
     tasks = in_blocks(groups.withColumnRenamed("node", "id"), "root", "members", BLOCK).select("task", "id", "block", "across")
     texts = docs.join(tasks.select("id").distinct(), F.col("doc_id") == F.col("id")).select("id", "text")
