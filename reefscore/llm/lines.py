@@ -25,7 +25,7 @@ CHARS = 7
 #: Bands and rows: lines of similarity 0.8 meet in a band with 98.5 %, of 0.85 with 99.7 %, of 0.9 nearly always.
 BANDS, ROWS = 8, 4
 _ODD = np.random.default_rng(11).integers(0, 1 << 31, (2, BANDS * ROWS), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_PLACES = np.random.default_rng(13).integers(1, 1 << 62, CHARS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_PLACES = np.random.default_rng(13).integers(0, 1 << 31, CHARS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def line_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -42,27 +42,30 @@ def line_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of the CHARS characters from each character on, and from where to where each span's shingles lie.
+    """32-bit hash of the CHARS characters from each character on, and from where to where each span's shingles lie.
 
     A span with fewer characters has one shingle of them all.  Spans are not empty and do not overlap.
     """
-    codes = data.astype(np.uint64)
+    codes = data.astype(np.uint32)
     chars = np.flatnonzero((data & 0xC0) != 0x80)
     if len(chars) < len(data):
         width = np.diff(np.append(chars, len(data)))
         for k in range(1, 4):
             longer = chars[width > k]
-            codes[longer] |= codes[longer + k] << np.uint64(8 * k)
+            codes[longer] |= codes[longer + k] << np.uint32(8 * k)
         codes = codes[chars]
         starts, ends = np.searchsorted(chars, starts), np.searchsorted(chars, ends)
-    grams = np.zeros(len(codes) + 1, dtype=np.uint64)
+    grams = np.zeros(len(codes) + 1, dtype=np.uint32)
     for k in range(CHARS):
         part = codes[k:] * _PLACES[k]
         grams[: len(part)] += part
     for k in range(1, CHARS):
         short = starts[(ends - starts <= k) & (starts + k < len(codes))]
         grams[short] -= codes[short + k] * _PLACES[k]
-    return mix(grams), starts, np.maximum(ends - CHARS + 1, starts + 1)
+    grams ^= grams >> np.uint32(16)
+    grams *= np.uint32(0x85EBCA6B)
+    grams ^= grams >> np.uint32(13)
+    return grams, starts, np.maximum(ends - CHARS + 1, starts + 1)
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,10 +86,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed = span_hash(running_hash(data), starts, ends)
         own = np.sort(np.unique(hashed, return_index=True)[1])
         grams, first, last = shingles(data, starts[own], ends[own])
-        low, cuts = grams.astype(np.uint32), np.stack((first, last), axis=1).reshape(-1)
-        least, hashes = np.empty((len(own), BANDS * ROWS), dtype=np.uint64), np.empty_like(low)
+        cuts = np.stack((first, last), axis=1).reshape(-1)
+        least, hashes = np.empty((len(own), BANDS * ROWS), dtype=np.uint64), np.empty_like(grams)
         for k, (x, y) in enumerate(_ODD.T):
-            np.multiply(np.bitwise_xor(low, x, out=hashes), y, out=hashes)
+            np.multiply(np.bitwise_xor(grams, x, out=hashes), y, out=hashes)
             least[:, k] = np.minimum.reduceat(hashes, cuts)[::2]
         keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(own), 1))
         for k in range(ROWS):
@@ -123,12 +126,10 @@ def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = last - first
         owner = np.repeat(np.arange(len(count)), count)
         grams = grams[np.arange(len(owner)) + np.repeat(first - np.cumsum(count) + count, count)]
-        order = np.lexsort((grams, owner))
-        grams, owner = grams[order], owner[order]
-        new = np.concatenate(([True], (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])))
-        sets = pa.ListArray.from_arrays(
-            pa.array(np.searchsorted(owner[new], np.arange(len(bounds))), pa.int32()), pa.array(grams[new].view(np.int64))
-        )
+        keys = np.sort((owner.astype(np.uint64) << np.uint64(32)) | grams)
+        keys = keys[runs(keys)]
+        cuts = np.searchsorted(keys >> np.uint64(32), np.arange(len(count) + 1))
+        sets = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array((keys & np.uint64(0xFFFFFFFF)).view(np.int64)))
         names = ["task", "id", "block", "across"]
         yield pa.RecordBatch.from_arrays([*map(rows.column, names), sets], names=[*names, "grams"])
 
@@ -163,17 +164,38 @@ def connected_sets(grams: np.ndarray, owner: np.ndarray, sizes: np.ndarray, simi
     return root
 
 
+def like_the_next(grams: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether each set but the last is similar to the one after it."""
+    owner = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+    common = np.zeros(len(sizes) + 1, dtype=np.int64)
+    for odd in (0, 1):
+        pair = (owner + np.uint64(odd)) >> np.uint64(1)
+        keys = np.sort((pair << np.uint64(32)) | grams.view(np.uint64))
+        both = np.bincount((keys[1:][keys[1:] == keys[:-1]] >> np.uint64(32)).astype(np.int64), minlength=len(sizes) // 2 + 1)
+        own = np.arange(odd, len(sizes), 2)
+        common[own] = both[(own + odd) // 2]
+    common = common[: len(sizes) - 1]
+    return common >= similarity * (sizes[:-1] + sizes[1:] - common) - 1e-6
+
+
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each line to the first of its task that a chain of similar ones leads to.
+
+    Neighbours are compared all at once, which settles pairs and most groups of near copies.
+    """
     for rows in whole_runs(_line_sets(batches), "task"):
-        cuts = [*runs(rows["task"].to_numpy()), len(rows)]
+        cuts = np.append(runs(rows["task"].to_numpy()), len(rows))
         ids, lists = rows["id"].to_numpy(), rows["grams"].combine_chunks()
         grams, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
         first = np.concatenate(([0], np.cumsum(sizes)))
-        roots = [
-            i + connected_sets(grams[first[i] : first[j]], np.repeat(np.arange(j - i), sizes[i:j]), sizes[i:j], SIMILARITY)
-            for i, j in zip(cuts, cuts[1:])
-        ]
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[np.concatenate(roots)])], names=["a", "b"])
+        length = np.diff(cuts)
+        start = np.repeat(cuts[:-1], length)
+        apart = np.append(True, ~like_the_next(grams, sizes, SIMILARITY)) & (start != np.arange(len(ids)))
+        roots = np.where(apart, np.arange(len(ids)), start)
+        open_tasks = np.flatnonzero((np.add.reduceat(apart, cuts[:-1], dtype=np.int64) > 0) & (length > 2))
+        for i, j in zip(cuts[open_tasks], cuts[open_tasks + 1]):
+            roots[i:j] = i + connected_sets(grams[first[i] : first[j]], np.repeat(np.arange(j - i), sizes[i:j]), sizes[i:j], SIMILARITY)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[roots])], names=["a", "b"])
 
 
 def _without(text: str, removed: list[int]) -> str:

@@ -13,7 +13,7 @@ from reefscore.llm.benchmarks import common_subsequence, find_leaks
 from reefscore.llm.components import components
 from reefscore.llm.language import fit, identify
 from reefscore.llm.language_model import score_texts
-from reefscore.llm.lines import drop_repeated_lines
+from reefscore.llm.lines import connected_sets, drop_repeated_lines, like_the_next, shingles
 from reefscore.llm.packing import fill_windows, pack
 from reefscore.llm.privacy import find_personal_data
 from reefscore.llm.quality import judge
@@ -99,6 +99,29 @@ def test_repeated_lines(docs, none):
     assert drop_repeated_lines(none).count() == 0
 
 
+def test_shingles_and_neighbours_against_brute_force():
+    rng = random.Random(5)
+    lines = ["é😀ab", "a", "abcdefg"]
+    for _ in range(60):
+        line = [*"".join(rng.choices("abcdé ", k=rng.randint(1, 90)))]
+        for _ in range(rng.randint(1, 4)):
+            line[rng.randrange(len(line))] = "x"
+            lines.append("".join(line))
+    own = [{line[i : i + 7] for i in range(max(1, len(line) - 6))} for line in lines]
+    data = np.frombuffer("".join(lines).encode(), np.uint8)
+    ends = np.cumsum([0, *(len(line.encode()) for line in lines)])
+    grams, first, last = shingles(data, ends[:-1], ends[1:])
+    found = [np.unique(grams[i:j]).astype(np.int64) for i, j in zip(first, last)]
+    sizes = np.array([len(s) for s in found])
+    assert sizes.tolist() == [len(s) for s in own]
+    alike = [len(a & b) >= 0.8 * len(a | b) for a, b in zip(own, own[1:])]
+    assert like_the_next(np.concatenate(found), sizes, 0.8).tolist() == alike and any(alike) and not all(alike)
+    roots = connected_sets(np.concatenate(found), np.repeat(np.arange(len(sizes)), sizes), sizes, 0.8)
+    for i, a in enumerate(own):
+        for j, b in enumerate(own[:i]):
+            assert len(a & b) < 0.8 * len(a | b) or roots[i] == roots[j]
+
+
 def test_packing_round_trip(docs, none):
     from tokenizers import Tokenizer
     import os
