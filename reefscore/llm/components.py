@@ -27,21 +27,22 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     return moved.where("a != b").distinct()
 
 
+def _unsettled(edges: DataFrame) -> int:
+    """How many nodes still have two smaller neighbours, or a smaller and a larger one; none if all is stars."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 AND up > 0").count()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of ``edges`` (a, b: long), root being the component's smallest node.
 
     Null ends and loops are ignored; repeated edges change nothing; no edges give no rows.
     """
-    state = F.struct(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")))
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges = materialize(edges, "edges")
-    before = edges.select(state).first()[0]
-    while before[0]:
+    while _unsettled(edges):
         edges = materialize(_star(_star(edges, True), False), "edges")
-        after = edges.select(state).first()[0]
-        if after == before:
-            break
-        before = after
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     )
