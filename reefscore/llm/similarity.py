@@ -106,10 +106,24 @@ def _to_pivot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
         a, b = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint8).reshape(-1, SKETCH) for c in ("sketch", "pivot_sketch"))
         yield pa.RecordBatch.from_arrays(
-            [*map(rows.column, ("id", "run", "bucket", "pivot")), pa.array((a == b).mean(axis=1))], names=["id", "run", "bucket", "pivot", "near"]
+            [*map(rows.column, ("id", "run", "bucket", "pivot", "picked")), pa.array((a == b).mean(axis=1))],
+            names=["id", "run", "bucket", "pivot", "picked", "near"],
         )
 
 
+def _different(level: DataFrame) -> DataFrame:
+    """(bucket, members, pivot) for the buckets with two sets or more, once for each set of members.
+
+    Sets around one common passage often pick several of its n-grams, which gives the same bucket
+    again and again.  One is enough to compare; of those to be split, each run keeps its own.
+    """
+    sizes = level.groupBy("bucket").agg(
+        F.count("*").alias("members"), F.min("id").alias("pivot"), F.bit_xor(F.xxhash64("id")).alias("who"), F.first("run").alias("run")
+    )
+    split_run = F.when(F.col("members") > BUCKET, F.col("run")).alias("split_run")
+    return sizes.where("members > 1").groupBy("members", "pivot", "who", split_run).agg(F.min("bucket").alias("bucket")).select("bucket", "members", "pivot")
+
+
 def _buckets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(bucket, id, members) for every bucket with two sets or more, and the pairs (a, b) joined to a pivot.
 
@@ -119,31 +133,28 @@ def _buckets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     picks = [f"p{k}" for k in range(RUNS * LEVELS)]
     level = sets.select("id", F.explode(F.array(*[F.struct(F.lit(r).alias("run"), F.col(picks[r * LEVELS]).alias("picked")) for r in range(RUNS)])).alias("x"))
     level = level.select("id", "x.run", F.explode("x.picked").alias("gram")).select("id", "run", F.xxhash64("run", "gram").alias("bucket"))
-    sketches = sets.select("id", "sketch")
     found = edges = None
     for depth in range(1, LEVELS + 1):
-        sizes = level.groupBy("bucket").agg(F.count("*").alias("members"), F.min("id").alias("pivot")).where("members > 1")
-        level = materialize(level.join(sizes, "bucket"), "buckets")
+        level = materialize(level.join(_different(level), "bucket"), "buckets")
         large = level.where(f"members > {BUCKET}")
         done = (level if depth == LEVELS else level.where(f"members <= {BUCKET}")).select("bucket", "id", "members")
         found = found.union(done) if found else done
         if depth == LEVELS or large.isEmpty():
             break
-        pivots = large.select("bucket", "pivot").distinct().join(sketches.toDF("pivot", "pivot_sketch"), "pivot").select("bucket", "pivot_sketch")
+        pivots = large.select("bucket", "pivot").distinct().join(sets.select(F.col("id").alias("pivot"), F.col("sketch").alias("pivot_sketch")), "pivot").select("bucket", "pivot_sketch")
+        next_picks = F.array(*[picks[r * LEVELS + depth] for r in range(RUNS)]).alias("next_picks")
         compared = materialize(
-            large.join(pivots, "bucket").join(sketches, "id").select("id", "run", "bucket", "pivot", "sketch", "pivot_sketch")
-            .mapInArrow(_to_pivot, "id long, run int, bucket long, pivot long, near double"),
+            large.join(pivots, "bucket").join(sets.select("id", "sketch", next_picks), "id")
+            .select("id", "run", "bucket", "pivot", F.get("next_picks", F.col("run")).alias("picked"), "sketch", "pivot_sketch")
+            .mapInArrow(_to_pivot, "id long, run int, bucket long, pivot long, picked array<long>, near double"),
             "near-pivots",
         )
         copied = compared.groupBy("bucket").agg((2 * F.count_if(F.col("near") >= CLOSE) > F.count("*")).alias("copied"))
         compared = compared.join(copied, "bucket")
         joined = compared.where(f"copied AND near >= {NEAR} AND id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
         edges = edges.union(joined) if edges else joined
-        next_picks = F.array(*[picks[r * LEVELS + depth] for r in range(RUNS)]).alias("picked")
-        left = compared.where(f"NOT copied OR near < {CLOSE}").select("id", "run", "bucket")
-        level = left.join(sets.select("id", next_picks), "id").repartition("id").select(
-            "id", "run", "bucket", F.explode(F.get("picked", F.col("run"))).alias("gram")
-        ).select("id", "run", F.xxhash64("bucket", "gram").alias("bucket"))
+        left = compared.where(f"NOT copied OR near < {CLOSE}").select("id", "run", "bucket", "picked").repartition("id")
+        level = left.select("id", "run", "bucket", F.explode("picked").alias("gram")).select("id", "run", F.xxhash64("bucket", "gram").alias("bucket"))
     return found, edges if edges else found.where("false").select(F.col("id").alias("a"), F.col("id").alias("b"))
 
 
