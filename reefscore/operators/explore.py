@@ -81,13 +81,14 @@ def length_histogram(lengths: DataFrame, group: Sequence[str] = (), bins: int =
     and centred so that the smallest value falls in bin 1; empty bins are emitted with n = 0.
     A group whose values are all equal (or ``bins = 1``) has one bin spanning min to max.
 
-    The per-group minimum and maximum come from one partial aggregation; each value then
-    meets its group's row in a join whose small side adaptive execution broadcasts.
+    Rows are first counted per group and length, so range and bins come from those tallies and a
+    group with many rows costs one row per distinct length.
     """
     keys = list(group) or ["__all"]
     values = lengths.where(is_finite("length_mm")).select(*group, "length_mm")
     if not group:
         values = values.withColumn("__all", F.lit(0))
+    values = values.groupBy(*keys, "length_mm").agg(F.count(F.lit(1)).alias("__rows"))
     stats = values.groupBy(*keys).agg(F.min("length_mm").alias("__min"), F.max("length_mm").alias("__max"))
     single = (F.col("__min") == F.col("__max")) | F.lit(bins <= 1)
     width = (F.col("__max") - F.col("__min")) / F.lit(float(max(bins - 1, 1)))
@@ -112,7 +113,7 @@ def length_histogram(lengths: DataFrame, group: Sequence[str] = (), bins: int =
         .otherwise(F.least(F.lit(bins), F.greatest(F.lit(1), raw_bin)))
         .cast("int"),
     )
-    counts = placed.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n"))
+    counts = placed.groupBy(*keys, "bin").agg(F.sum("__rows").alias("n"))
     grid = stats.select(
         *keys,
         "__min",
@@ -139,7 +140,6 @@ def fill_zeros(
     samples: DataFrame,
     measure: str,
     zero_columns: dict | None = None,
-    buckets: int = 64,
 ) -> DataFrame:
     """Add a zero row for every (sample, taxon) pair that has no fact row.
 
@@ -147,21 +147,16 @@ def fill_zeros(
     distinct taxa of ``fact``.  Existing rows pass through untouched (orphans and repeats
     included), so sums are unchanged and a second fill adds nothing.
 
-    The grid of samples by taxa is the output itself and is large by nature, so it is built as
-    an equi-join spread over ``buckets`` hash buckets of the taxa (each sample is replicated
-    once per bucket) instead of a single cartesian product, and the present pairs are removed
-    with a null-safe anti join against distinct (sample, taxon) pairs.
+    Each sample's taxa are gathered and taken out of the list of all taxa, whose length is that of
+    the species list however large the archive is, so the grid is never shuffled.
     """
     zero_columns = zero_columns or {}
-    taxa = fact.select(*TAXON).distinct().withColumn(
-        "__bucket", F.pmod(F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000")) for c in TAXON]), F.lit(buckets))
-    )
-    spread = samples.select("sample_url").distinct().withColumn(
-        "__bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
-    )
-    grid = spread.join(taxa, "__bucket").drop("__bucket")
-    present = fact.select("sample_url", *TAXON).distinct()
-    missing = natural_join(grid, present, "left_anti", ["sample_url", *TAXON])
+    taxon = F.struct(*TAXON)
+    every = fact.agg(F.collect_set(taxon)).scalar()
+    present = fact.groupBy("sample_url").agg(F.collect_set(taxon).alias("__present"))
+    seen = natural_join(samples.select("sample_url").distinct(), present, "left", ["sample_url"])
+    absent = F.filter(F.col("__every"), lambda t: ~F.coalesce(F.array_contains("__present", t), F.lit(False)))
+    missing = seen.withColumn("__every", every).select("sample_url", F.inline(absent))
     types = dict(fact.dtypes)
     fills = []
     for c in fact.columns:

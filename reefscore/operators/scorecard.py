@@ -31,7 +31,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from reefscore.functions.columns import percent_sql
-from reefscore.operators.relational import is_small
 from reefscore.operators.survey import carnivore_sql, metadata_failed_sql
 from reefscore.sources.schemas import SCORE_COLUMNS
 from reefscore.sources.workspace import materialize as materialize_table
@@ -64,13 +63,12 @@ class ScoreInputs:
     by: tuple[str, ...]
 
 
-def keyed_counts_sql(by: Sequence[str], broadcast_lookup: bool) -> str:
-    hint = "/*+ BROADCAST(k) */ " if broadcast_lookup else ""
+def keyed_counts_sql(by: Sequence[str]) -> str:
     return f"""
 WITH carn AS (
   SELECT DISTINCT family, genus, species, true AS is_carnivore FROM {{lh}} WHERE {carnivore_sql()}
 )
-SELECT {hint}{_by(by, 'c')}c.sample_url, c.family, c.genus, c.species, c.`count`,
+SELECT {_by(by, 'c')}c.sample_url, c.family, c.genus, c.species, c.`count`,
   m.campaignid, m.sample,
   coalesce(m.successful_length = 'TRUE', false) AS sl,
   coalesce(m.successful_count = 'TRUE', false) AS sc,
@@ -81,15 +79,14 @@ LEFT JOIN carn k ON {_taxon_eq('c', 'k')}
 """
 
 
-def keyed_lengths_sql(by: Sequence[str], broadcast_lookup: bool) -> str:
-    hint = "/*+ BROADCAST(h) */ " if broadcast_lookup else ""
+def keyed_lengths_sql(by: Sequence[str]) -> str:
     return f"""
 WITH maxima AS (
   SELECT family, genus, species, {CODE_SQL} AS caab_code, collect_list(length_max_cm) AS maxima
   FROM {{lh}} GROUP BY family, genus, species, {CODE_SQL}
 ),
 rows AS (
-  SELECT {hint}{_by(by, 'l')}l.sample_url, l.family, l.genus, l.species, l.number, l.length_mm,
+  SELECT {_by(by, 'l')}l.sample_url, l.family, l.genus, l.species, l.number, l.length_mm,
     CASE WHEN h.maxima IS NULL THEN 0 ELSE size(filter(h.maxima, x -> l.length_mm > x * 10)) END AS over
   FROM {{len}} l
   LEFT JOIN maxima h ON {_taxon_eq('l', 'h')} AND l.caab_code <=> h.caab_code
@@ -124,15 +121,13 @@ def score_inputs(
     """Build the reduced inputs; with ``materialize`` store them once in the shared folder.
 
     ``metadata`` holds one current row per sample (see ``latest_uploads``); ``count`` and
-    ``length`` are raw uploads.  The life-history lookups are broadcast only after the table's
-    size has been checked.
+    ``length`` are raw uploads.
     """
     spark = metadata.sparkSession
-    small = is_small(life_history)
     meta = materialize_table(metadata, "meta") if materialize else metadata
     frames = {"meta": meta, "cnt": count, "len": length, "lh": life_history}
-    ck = spark.sql(keyed_counts_sql(by, small), **frames)
-    lk = spark.sql(keyed_lengths_sql(by, small), **frames)
+    ck = spark.sql(keyed_counts_sql(by), **frames)
+    lk = spark.sql(keyed_lengths_sql(by), **frames)
     if materialize:
         ck, lk = materialize_table(ck, "ck"), materialize_table(lk, "lk")
     return ScoreInputs(meta, ck, lk, life_history, tuple(by))
@@ -233,7 +228,7 @@ errs AS (
   GROUP BY {_by(by, 't')}t.campaignid
 ),
 recon AS (
-  SELECT {_by(by, 't')}t.campaignid,
+  SELECT {_by(by, 't')}t.campaignid, t.carn_rows,
     CASE WHEN NOT coalesce(k.masked, false) THEN {pct(f't.n_rows - coalesce({errors}, 0)', 't.n_rows')} END
       AS count_vs_length,
     CASE WHEN NOT coalesce(k.masked, false) THEN {pct('coalesce(t.extra_lengths, 0)', 't.total_count')} END
@@ -286,13 +281,15 @@ def campaign_scores(inputs: ScoreInputs, score: str | None = None, rowwise: bool
 
     The scorecard has one row per campaign of the current metadata (null campaign included);
     a single score also covers campaigns seen only in the facts, such as the orphans' null
-    campaign.
+    campaign, and a carnivore score leaves out campaigns that counted no carnivore.
     """
     by = inputs.by
     if score is None:
         final = f"SELECT {_by(by)}campaignid, {', '.join(SCORE_COLUMNS)} FROM card"
     else:
         final = f"SELECT {_by(by)}campaignid, {score} FROM {SCORE_SOURCES[score]}"
+        if score.endswith("_large_bodied_carnivores"):
+            final += " WHERE carn_rows > 0"
     frames = {"meta": inputs.meta, "ck": inputs.ck, "lk": inputs.lk, "lh": inputs.life_history}
     return inputs.meta.sparkSession.sql(scores_sql(by, rowwise, final), **frames)
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reefscore.functions import parse_decimal
+from reefscore.functions import is_text, null_if, parse_decimal
 from reefscore.functions.columns import null_if_sql
 from reefscore.operators import reconcile, survey
-from reefscore.operators.relational import broadcast_if_small, natural_join
+from reefscore.operators.relational import natural_join
 from reefscore.operators.survey import TAXON
 from reefscore.sources import latest_uploads, load_inputs, read_table
 
@@ -122,7 +122,7 @@ def orphan_length_rows(spark: SparkSession, root: str, synth: str = DEFAULT_SYNT
 def unknown_count_taxa(spark: SparkSession, root: str, synth: str = DEFAULT_SYNTHESIS) -> DataFrame:
     """Per campaign, counted taxa missing from the life-history table, with their row counts."""
     s, count, _ = _keyed(spark, root, synth)
-    known = broadcast_if_small(s.life_history.select(*TAXON).distinct(), s.life_history)
+    known = s.life_history.select(*TAXON).distinct()
     per = count.groupBy("campaignid", *TAXON).agg(F.count(F.lit(1)).alias("rows"))
     return natural_join(per, known, "left_anti", TAXON)
 
@@ -130,8 +130,9 @@ def unknown_count_taxa(spark: SparkSession, root: str, synth: str = DEFAULT_SYNT
 def count_length_mismatch_rows(spark: SparkSession, root: str, synth: str = DEFAULT_SYNTHESIS) -> DataFrame:
     """The rows score 5 counts as errors: counts found nowhere among the length totals."""
     s, count, length = _keyed(spark, root, synth)
-    kept = reconcile.count_vs_length_rows(count, length, s.metadata)
-    return reconcile.count_vs_length_mismatches(kept).select(
+    kept = reconcile.counts_with_totals(count, length, s.metadata)
+    rejected = reconcile.rejected_counts(kept, count, s.metadata)
+    return natural_join(kept, rejected, "left_semi", ["count"]).select(
         "campaignid", "sample", "sample_url", *TAXON, "count", "stereo_maxn"
     )
 
@@ -156,7 +157,7 @@ def oversized_length_rows(spark: SparkSession, root: str, synth: str = DEFAULT_S
     A row listed against two life-history rows of its taxon and code appears once per row.
     """
     s, _, length = _keyed(spark, root, synth)
-    lookup = broadcast_if_small(survey.life_history_lookup(s.life_history), s.life_history)
+    lookup = survey.life_history_lookup(s.life_history)
     joined = natural_join(length, lookup, "inner", [*TAXON, "caab_code"])
     return joined.where(F.col("length_mm") > F.col("length_max_cm") * 10).select(
         "campaignid",
@@ -172,8 +173,8 @@ def oversized_length_rows(spark: SparkSession, root: str, synth: str = DEFAULT_S
 def length_taxon_code_mismatch(spark: SparkSession, root: str, synth: str = DEFAULT_SYNTHESIS) -> DataFrame:
     """Length rows of a listed taxon whose taxon code matches none of that taxon's rows."""
     life = survey.life_history_lookup(read_table(spark, root, "life_history"))
-    taxa = broadcast_if_small(life.select(*TAXON).distinct(), life)
-    codes = broadcast_if_small(life.select(*TAXON, "caab_code").distinct(), life)
+    taxa = life.select(*TAXON).distinct()
+    codes = life.select(*TAXON, "caab_code").distinct()
     length = read_table(spark, root, "length_records", synth).select(
         "sample_url", *TAXON, "caab_code", "length_mm", "number"
     )
@@ -321,8 +322,8 @@ def length_outliers_by_taxon(
 
     Catches unit slips (centimetres typed as millimetres and back) that the maximum-size score
     misses below the maximum.  The median comes from a mergeable quantile sketch per taxon, so
-    the hot schooling taxon is summarised map-side; the small per-taxon medians then meet the
-    length rows in a join that adaptive execution can broadcast.
+    the hot schooling taxon is summarised map-side; medians then meet each taxon's distinct lengths,
+    and only the outlying lengths are looked up among the rows.
     """
     length = read_table(spark, root, "length_records", synth).where(
         F.col("length_mm").isNotNull() & ~F.isnan("length_mm")
@@ -330,13 +331,50 @@ def length_outliers_by_taxon(
     medians = length.groupBy(*TAXON).agg(
         F.percentile_approx("length_mm", 0.5, accuracy).alias("taxon_median_mm")
     )
-    joined = natural_join(length, medians, "inner", TAXON)
+    lengths = natural_join(length.select(*TAXON, "length_mm").distinct(), medians, "inner", TAXON)
     ratio = F.col("length_mm") / F.col("taxon_median_mm")
-    out = joined.where(
+    outliers = lengths.where(
         (F.col("taxon_median_mm") > 0) & ((ratio > F.lit(factor)) | (ratio < F.lit(1.0 / factor)))
     )
+    out = natural_join(length, outliers, "inner", [*TAXON, "length_mm"])
     return out.select("sample_url", *TAXON, "length_mm", "number", "taxon_median_mm")
 
+
+def campaign_observer_disagreement(spark: SparkSession, root: str, synth: str = DEFAULT_SYNTHESIS) -> DataFrame:
+    """Per campaign and annotator, the share of their count rows that score 5 rejects.
+
+    Shows whose counts need review.  The annotator is the sample's ``observer_count``, null when
+    'Unknown'; orphans have neither campaign nor annotator.  The share is null for a campaign
+    whose lengths were never uploaded, as its score 5 is.
+    """
+    s, count, length = _keyed(spark, root, synth)
+    rejected = reconcile.rejected_counts(reconcile.counts_with_totals(count, length, s.metadata), count, s.metadata)
+    who = s.metadata.select(
+        F.col("sample_url").alias("__url"),
+        null_if("observer_count", "Unknown").alias("annotator"),
+        is_text("successful_length", "TRUE").alias("measured"),
+    )
+    tallies = (
+        count.join(who, count["sample_url"] == who["__url"], "left")
+        .groupBy("campaignid", "annotator", "measured", "count")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    tallies = natural_join(tallies, rejected.withColumn("rejected", F.lit(True)), "left", ["count"])
+    per = tallies.groupBy("campaignid", "annotator").agg(
+        F.sum("n").alias("count_rows"),
+        F.coalesce(F.sum(F.when(F.col("measured") & F.col("rejected"), F.col("n"))), F.lit(0)).alias("rejected_rows"),
+    )
+    masked = natural_join(per, survey.length_upload_status(s.metadata), "left", ["campaignid"])
+    share = F.lit(100.0) * F.col("rejected_rows") / F.col("count_rows")
+    return masked.select(
+        "campaignid",
+        "annotator",
+        "count_rows",
+        "rejected_rows",
+        F.when(~F.coalesce("length_not_uploaded", F.lit(False)), share).alias("rejected_percent"),
+    )
+
+
 # Jobs of this module that can be run by name.
 JOB_NAMES = (
     "conform_metadata",
@@ -366,4 +404,5 @@ JOB_NAMES = (
     "late_fact_uploads",
     "campaign_observer_workload",
     "length_outliers_by_taxon",
+    "campaign_observer_disagreement",
 )

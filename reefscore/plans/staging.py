@@ -7,35 +7,21 @@ from pyspark.sql import functions as F
 
 from reefscore.sources import SURVEY_TABLES, job_dir, latest_uploads, read_table, stage_synthesis as stage
 from reefscore.sources.schemas import SAMPLE_METADATA
-from reefscore.sources.snapshots import fingerprint, read_version, write_version
+from reefscore.sources.snapshots import read_version, source_name, state_dir, write_version
 from reefscore.sources.tables import table_path
 
 DEFAULT_SYNTHESIS = "21"
 
-# The archive tables whose contents key default output folders.
-ARCHIVE_TABLES = ("sample_metadata", "count_records", "length_records", "life_history")
-
-
-def source_key(spark: SparkSession, root: str, tables: tuple[str, ...] = ARCHIVE_TABLES) -> str:
-    """A short name for the current contents of a source folder's tables.
-
-    Default output and state folders are keyed by it, so outputs of different sources never
-    mix, rerunning on unchanged inputs reuses (and so cannot duplicate) earlier work, and tables
-    rewritten in place start from fresh state.  Give explicit folders to keep state across
-    changing inputs, as a landing folder that keeps receiving files does.
-    """
-    return fingerprint(spark, [table_path(root, name) for name in tables])
-
-
 def stage_synthesis(
     spark: SparkSession, root: str, synth: str = DEFAULT_SYNTHESIS, stage_root: str | None = None
 ) -> DataFrame:
     """Land one synthesis's uploads as tables partitioned by synthesis, then report them.
 
-    Only the synthesis's own partition is replaced.  The returned rows are read back from the
+    Only the synthesis's own partition is replaced, in ``stage_root`` or else in a folder named
+    after ``root``.  The returned rows are read back from the
     staged tables, with partition pruning, after the write.
     """
-    target = stage_root or job_dir(spark, "staged", source_key(spark, root))
+    target = stage_root or job_dir(spark, "staged", source_name([root]))
     stage(spark, root, target, synth)
     parts = []
     for name in SURVEY_TABLES:
@@ -102,7 +88,7 @@ def upsert_latest(spark: SparkSession, uploads: DataFrame, table: str, version:
 
 def metadata_upsert_latest(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Merge every metadata upload into the current table and return the stored table."""
-    target = table or job_dir(spark, "current_metadata", source_key(spark, root, ("sample_metadata",)))
+    target = table or state_dir(spark, "current_metadata", [table_path(root, "sample_metadata")])
     path = upsert_latest(spark, read_table(spark, root, "sample_metadata"), target)
     return spark.read.schema(SAMPLE_METADATA).parquet(path)
 

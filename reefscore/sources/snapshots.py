@@ -8,9 +8,24 @@ store the cluster can reach.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reefscore.sources.workspace import job_dir
+
+# The source files that a state was built from, and the version of this list since when it is kept.
+SOURCE_FILES = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("since", T.IntegerType()),
+    ]
+)
+
 
 def _fs(spark: SparkSession, folder: str):
     jvm = spark.sparkContext._jvm
@@ -24,30 +39,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short digest of the files under ``paths``: their names, sizes and modification times.
-
-    Unchanged inputs give the same digest, so work keyed by it is reused; inputs rewritten in
-    place give a new one, so no state built from the old files is mixed into the new result.
-    """
-    import hashlib
-
-    digest = hashlib.sha1()
-    for folder in sorted(paths):
-        fs, root, _ = _fs(spark, folder)
-        digest.update(folder.encode())
-        if not fs.exists(root):
-            continue
-        entries = []
-        files = fs.listFiles(root, True)
-        while files.hasNext():
-            status = files.next()
-            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
-        for entry in sorted(entries):
-            digest.update(entry.encode())
-    return digest.hexdigest()[:16]
-
-
 def complete_versions(spark: SparkSession, folder: str) -> list[int]:
     """Version numbers under ``folder`` whose write finished, in ascending order."""
     fs, root, jvm = _fs(spark, folder)
@@ -87,3 +78,26 @@ def write_version(df: DataFrame, folder: str, version: int) -> str:
     path = version_path(folder, version)
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def source_name(paths: list[str]) -> str:
+    """A short name for a set of source paths, the same whatever they hold."""
+    return hashlib.sha1("\n".join(sorted(paths)).encode()).hexdigest()[:16]
+
+
+def state_dir(spark: SparkSession, job: str, paths: list[str]) -> str:
+    """Where ``job`` keeps its state between runs over the files at ``paths``.
+
+    New files continue from the earlier state.  Once a file seen by an earlier run has changed or
+    gone, that state no longer fits the source, and the job starts afresh in another folder.
+    """
+    base = job_dir(spark, job, source_name(paths))
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    files = found.select("path", "length", "modificationTime")
+    version, seen = read_version(spark, f"{base}/files", SOURCE_FILES)
+    version = (version or 0) + 1
+    since = seen.agg(F.max("since")).first()[0] if seen is not None else None
+    if since is None or not seen.join(files, files.columns, "left_anti").isEmpty():
+        since = version
+    write_version(files.withColumn("since", F.lit(since)), f"{base}/files", version)
+    return f"{base}/since={since}"

@@ -72,17 +72,13 @@ def latest_uploads(metadata: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Uploads equal in ``sample_url`` and ``uploaded_at`` are copies, so any of them will do.
     This is one aggregation with a map-side partial step, so a sample uploaded many times
-    never gathers all its copies in one task.
+    never gathers all its copies in one task.  Each column is aggregated by itself, so those a
+    job does not use are never read.
     """
     keys = [*by, "sample_url"]
     others = [c for c in metadata.columns if c not in keys]
-    latest = F.max_by(F.struct(*[F.col(c) for c in others]), F.col("uploaded_at"))
-    row = (
-        metadata.groupBy(*keys)
-        .agg(latest.alias("_row"))
-        .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
-    )
-    return row.select(*metadata.columns)
+    latest = [F.max_by(c, "uploaded_at").alias(c) for c in others]
+    return metadata.groupBy(*keys).agg(*latest).select(*metadata.columns)
 
 
 @dataclass

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reefscore.sources import SCHEMAS, job_dir, table_path
-from reefscore.sources.schemas import COUNT_RECORDS, LENGTH_RECORDS
+from reefscore.sources import SCHEMAS, table_path
+from reefscore.sources.snapshots import is_file, state_dir
 
 
 def stream_reader(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None):
@@ -21,8 +21,6 @@ def stream_reader(spark: SparkSession, source: str, schema: T.StructType, max_fi
     ``source`` is normally a landing folder that upload files arrive in.  When it names a single
     file, the stream watches the file's folder and takes only files of that name.
     """
-    from reefscore.sources.snapshots import is_file
-
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -59,11 +57,12 @@ def land_stream(
     return target
 
 
-def _landing(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
-    from reefscore.plans.staging import source_key
-
-    base = job_dir(spark, "landed", source_key(spark, root, (name,)))
-    return f"{base}/{name}", f"{base}/_checkpoints/{name}"
+def _land(spark: SparkSession, root: str, name: str, out: str | None) -> DataFrame:
+    """Land what is new in one table's uploads and return all rows landed so far."""
+    source = table_path(root, name)
+    base = out or state_dir(spark, f"landed/{name}", [source])
+    target = land_stream(spark, source, SCHEMAS[name], f"{base}/{name}", f"{base}/_checkpoints/{name}")
+    return read_landed(spark, target, name)
 
 
 def read_landed(spark: SparkSession, target: str, name: str) -> DataFrame:
@@ -71,11 +70,9 @@ def read_landed(spark: SparkSession, target: str, name: str) -> DataFrame:
     return landed.select(*SCHEMAS[name].fieldNames())
 
 
-def streaming_count_ingest(spark: SparkSession, root: str) -> DataFrame:
+def streaming_count_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land count uploads as they arrive; report rows, samples and MaxN per synthesis."""
-    target, checkpoint = _landing(spark, root, "count_records")
-    land_stream(spark, table_path(root, "count_records"), COUNT_RECORDS, target, checkpoint)
-    landed = read_landed(spark, target, "count_records")
+    landed = _land(spark, root, "count_records", out)
     return landed.groupBy("synthesis_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("sample_url").alias("samples"),
@@ -83,11 +80,9 @@ def streaming_count_ingest(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def streaming_length_ingest(spark: SparkSession, root: str) -> DataFrame:
+def streaming_length_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Land length uploads as they arrive; report rows, samples and fish per synthesis."""
-    target, checkpoint = _landing(spark, root, "length_records")
-    land_stream(spark, table_path(root, "length_records"), LENGTH_RECORDS, target, checkpoint)
-    landed = read_landed(spark, target, "length_records")
+    landed = _land(spark, root, "length_records", out)
     return landed.groupBy("synthesis_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("sample_url").alias("samples"),

@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reefscore.operators.survey import validate_metadata
-from reefscore.sources import job_dir, table_path
+from reefscore.sources import table_path
 from reefscore.sources.schemas import SAMPLE_METADATA
-from reefscore.sources.snapshots import complete_versions, read_version, version_path, write_version
+from reefscore.sources.snapshots import complete_versions, read_version, state_dir, version_path, write_version
 
 DELTA_SCHEMA = T.StructType(
     [
@@ -103,11 +103,9 @@ def streaming_metadata_validation(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep per-campaign pass and fail counts of one synthesis's current metadata."""
-    from reefscore.plans.staging import source_key
     from reefscore.streaming.ingest import stream_reader
 
-    key = source_key(spark, root, ("sample_metadata",))
-    base = out or job_dir(spark, "metadata_validation", key, f"synthesis_id={synth}")
+    base = out or state_dir(spark, f"metadata_validation/synthesis_id={synth}", [table_path(root, "sample_metadata")])
     counts, checkpoint = f"{base}/counts", f"{base}/_checkpoint"
     reader, path = stream_reader(spark, table_path(root, "sample_metadata"), SAMPLE_METADATA, max_files_per_trigger)
     uploads = reader.parquet(path).where(F.col("synthesis_id") == F.lit(synth))

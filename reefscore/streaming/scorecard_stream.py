@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefscore.operators.scorecard import scorecard
-from reefscore.sources import SCHEMAS, SCORE_COLUMNS, job_dir, latest_uploads, read_table, table_path
-from reefscore.sources.snapshots import complete_versions, version_path, write_version
+from reefscore.sources import SCHEMAS, SCORE_COLUMNS, SURVEY_TABLES, latest_uploads, read_table, table_path
+from reefscore.sources.snapshots import complete_versions, state_dir, version_path, write_version
 
 
 def _landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,10 +35,11 @@ def streaming_scorecard(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the three survey uploads of ``synth`` and return the maintained scorecard."""
-    from reefscore.plans.staging import source_key
     from reefscore.streaming.ingest import stream_reader
 
-    base = out or job_dir(spark, "streaming_scorecard", source_key(spark, root), f"synthesis_id={synth}")
+    base = out or state_dir(
+        spark, f"streaming_scorecard/synthesis_id={synth}", [table_path(root, name) for name in (*SURVEY_TABLES, "life_history")]
+    )
     life_history = read_table(spark, root, "life_history")
     card_folder = f"{base}/scorecard"
     state = {"version": max(complete_versions(spark, card_folder), default=0)}

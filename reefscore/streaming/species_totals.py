@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefscore.operators.survey import TAXON
-from reefscore.sources import job_dir, table_path
+from reefscore.sources import table_path
 from reefscore.sources.schemas import COUNT_RECORDS
-from reefscore.sources.snapshots import complete_versions, version_path, write_version
+from reefscore.sources.snapshots import complete_versions, state_dir, version_path, write_version
 
 
 def running_species_totals(uploads: DataFrame) -> DataFrame:
@@ -28,9 +28,7 @@ def streaming_species_totals(
     spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Maintain the totals from the count upload files under ``root`` and return the latest."""
-    from reefscore.plans.staging import source_key
-
-    base = out or job_dir(spark, "species_totals", source_key(spark, root, ("count_records",)))
+    base = out or state_dir(spark, "species_totals", [table_path(root, "count_records")])
     table, checkpoint = f"{base}/totals", f"{base}/_checkpoint"
     from reefscore.streaming.ingest import stream_reader
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
@@ -100,25 +101,22 @@ def test_distinct_sample_sketch_is_close(spark):
 def test_length_outliers_against_their_medians(spark):
     root = data_dir("odd")
     out = checking.length_outliers_by_taxon(spark, root).collect()
-    medians = {tuple(r[1:4]): r["taxon_median_mm"] for r in out}
     rows = read_table(spark, root, "length_records", "21").where(F.col("length_mm").isNotNull()).collect()
     values = defaultdict(list)
     for r in rows:
         if not math.isnan(r["length_mm"]):
             values[tuple(r[c] for c in TAXON)].append(r["length_mm"])
-    for taxon, m in medians.items():
-        xs = sorted(values[taxon])
-        ranks = [i + 1 for i, x in enumerate(xs) if x == m]
-        assert ranks and min(abs(k - math.ceil(len(xs) / 2)) for k in ranks) <= math.ceil(0.01 * len(xs))
+    # Few enough rows per taxon for the sketch to hold them all: its median is the middle value.
+    medians = {taxon: sorted(xs)[math.ceil(len(xs) / 2) - 1] for taxon, xs in values.items()}
     flagged = sorted((r["sample_url"], *r[1:4], r["length_mm"]) for r in out)
     want = sorted(
         (r["sample_url"], *(r[c] for c in TAXON), r["length_mm"])
         for r in rows
-        if tuple(r[c] for c in TAXON) in medians
-        and not math.isnan(r["length_mm"])
+        if not math.isnan(r["length_mm"])
+        and medians[tuple(r[c] for c in TAXON)] > 0
         and (r["length_mm"] > 5 * medians[tuple(r[c] for c in TAXON)] or r["length_mm"] < medians[tuple(r[c] for c in TAXON)] / 5)
     )
-    assert flagged == want
+    assert flagged == want and want
 
 
 def test_covariates_per_sample(spark, tmp_path):
@@ -142,3 +140,19 @@ def test_covariates_per_sample(spark, tmp_path):
         except ValueError:
             want = None
         assert r["depth_m"] == (None if want == 0 else want)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_rejected_counts_by_annotator_add_up_to_score_5(spark, scale):
+    root = data_dir(scale)
+    rows = checking.campaign_observer_disagreement(spark, root).collect()
+    assert len({(r["campaignid"], r["annotator"]) for r in rows}) == len(rows)
+    score = {r[0]: r[1] for r in scoring.count_vs_length(spark, root).collect()}
+    assert {r["campaignid"] for r in rows} == set(score)
+    for campaign, value in score.items():
+        own = [r for r in rows if r["campaignid"] == campaign]
+        total, rejected = sum(r["count_rows"] for r in own), sum(r["rejected_rows"] for r in own)
+        if value is None:
+            assert all(r["rejected_percent"] is None for r in own)
+        else:
+            assert value == pytest.approx(100 - 100 * rejected / total)

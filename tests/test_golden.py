@@ -54,6 +54,12 @@ def test_single_scores_include_orphan_campaign(spark, golden):
     assert rows["A"] == 100.0
 
 
+def test_single_carnivore_scores_leave_out_campaigns_without_carnivores(spark, golden):
+    for score, column in ((scoring.count_less_length_large_bodied_carnivores, 7), (scoring.count_greater_length_large_bodied_carnivores, 8)):
+        rows = {r[0]: r[1] for r in score(spark, golden).collect()}
+        assert "C" not in rows and same(rows["A"], EXPECTED["A"][column])
+
+
 def test_species_views(spark, golden):
     names = ["Pseudocaranx spp"]
     assert exploring.species_counts(spark, golden, names=names).count() == 7

@@ -25,7 +25,13 @@ def test_synthesis_filter_reaches_the_scan(spark):
 
 def test_scans_read_only_needed_columns(spark):
     plan = plan_of(checking.campaign_totals(spark, data_dir("sf0.001")))
-    assert "comment" not in plan and "scientific_name" not in plan
+    for unused in ("comment", "scientific_name", "location", "observer_count"):
+        assert unused not in plan
+
+
+def test_mismatch_rows_plan_has_no_nested_loop(spark):
+    plan = plan_of(checking.count_length_mismatch_rows(spark, data_dir("sf0.001")))
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
 def test_no_python_in_exploring_jobs(spark):

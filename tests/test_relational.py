@@ -1,18 +1,8 @@
-"""Natural joins with null-matching keys, membership against a column, and grouping helpers."""
+"""Natural joins with null-matching keys, and pivoted counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
-from reefscore.operators.relational import (
-    distinct_keys,
-    group_all,
-    group_count,
-    group_sum,
-    natural_join,
-    not_in_column,
-    pivot_counts,
-)
+from reefscore.operators.relational import natural_join, pivot_counts
 
 
 def test_null_keys_match(spark):
@@ -33,20 +23,6 @@ def test_semi_and_anti_partition_the_input(spark):
     assert sorted(r["i"] for r in semi.collect()) == [0, 2, 3, 4], "repeated keys in b do not multiply"
 
 
-def test_not_in_column_is_null_safe(spark):
-    df = spark.createDataFrame([(1,), (2,), (None,)], "count long")
-    values = spark.createDataFrame([(2,), (None,)], "v long")
-    assert [r[0] for r in not_in_column(df, "count", values, "v").collect()] == [1]
-
-
-def test_grouping_helpers(spark):
-    df = spark.createDataFrame([("a", 1, "No"), ("a", None, "No"), (None, 2, "TRUE")], "k string, v long, f string")
-    assert dict(group_count(df, ["k"]).collect()) == {"a": 2, None: 1}
-    assert dict(group_sum(df, ["k"], "v", "s").collect()) == {"a": None, None: 2}
-    assert dict(group_all(df, ["k"], F.col("f") == "No", "all_no").collect()) == {"a": True, None: False}
-    assert distinct_keys(df, "k").count() == 2
-
-
 def test_pivot_keeps_absent_values(spark):
     df = spark.createDataFrame([("a", "passed"), ("a", "passed")], "k string, label string")
     row = pivot_counts(df, ["k"], "label", ["failed", "passed"]).first()

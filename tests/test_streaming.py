@@ -40,6 +40,21 @@ def test_landing_is_exactly_once_across_restarts(spark, tmp_path):
         assert same_rows(landed, read_table(spark, root, "count_records"))
 
 
+def test_default_state_continues_when_a_file_arrives(spark, tmp_path):
+    uploads = read_table(spark, data_dir("odd"), "count_records").withColumn("__piece", F.abs(F.xxhash64("sample_url")) % 2)
+    folder = str(tmp_path / "count_records.parquet")
+    states = []
+    for piece in (0, 1):
+        uploads.where(F.col("__piece") == piece).drop("__piece").coalesce(1).write.mode("append").parquet(folder)
+        totals = ingest.streaming_count_ingest(spark, str(tmp_path))
+        states.append({f.split("/synthesis_id=")[0] for f in totals.inputFiles()})
+    assert states[0] == states[1], "the second run adds to what the first has landed"
+    want = {r[0]: r[1] for r in read_table(spark, data_dir("odd"), "count_records").groupBy("synthesis_id").count().collect()}
+    assert {r["synthesis_id"]: r["rows"] for r in totals.collect()} == want
+    uploads.where("__piece = 0").drop("__piece").write.mode("overwrite").parquet(folder)
+    assert sum(r["rows"] for r in ingest.streaming_count_ingest(spark, str(tmp_path)).collect()) == uploads.where("__piece = 0").count()
+
+
 def test_species_totals_match_batch(spark, tmp_path):
     root = data_dir("odd")
     src = split_source(spark, root, tmp_path, ["count_records"])
