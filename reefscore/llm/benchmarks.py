@@ -20,9 +20,9 @@ from reefscore.llm.arrays import chunks, running_hash, span_hash, words
 
 #: Words are hashed to this many terms.
 TERMS = 1 << 16
-RANK = 256
-#: Benchmark items handled in one pass over the documents; more items take more passes.
-ITEMS = 2000
+#: Benchmark items handled in one pass over the documents, about; more items take more passes.  A pass has
+#: as many factors as items, so that no part of an item is lost.
+ITEMS = 256
 COSINE = 0.5
 #: Share of an item's words that a document must hold in order: alone, or together with its answer.
 COPIED, PARAPHRASED = 0.8, 0.5
@@ -125,7 +125,7 @@ def _search(docs: DataFrame, items: DataFrame, weights: np.ndarray) -> DataFrame
     own = np.unique(np.concatenate([terms[i] for i in keep]))
     place = np.zeros(TERMS, dtype=np.int64)
     place[own] = np.arange(1, len(own) + 1)
-    factors = factor(items.where("text IS NOT NULL"), weights, place, min(RANK, len(keep), len(own)))
+    factors = factor(items.where("text IS NOT NULL"), weights, place, min(len(keep), len(own)))
     widths = np.array([max(SHORTEST, 1 << round(np.log2(max(1, len(q))))) for q in questions])
     groups = []
     for width in np.unique(widths[keep]).tolist():

@@ -174,6 +174,15 @@ def test_leaks(spark, docs, none):
     assert common_subsequence([1, 2, 3, 4], [1, 9, 3, 3, 4]) == 3
 
 
+def test_exact_copies_of_many_items_are_found(spark):
+    vocabulary = invented(21, 4000).split()
+    rng = random.Random(22)
+    items = [(i, " ".join(rng.choices(vocabulary, k=rng.randint(8, 60)))) for i in range(600)]
+    texts = [(i, " ".join([*rng.choices(vocabulary, k=70), text, *rng.choices(vocabulary, k=70)]), None, None, 0) for i, text in items]
+    found = find_leaks(spark.createDataFrame(texts, SCHEMA), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.item_id for r in found.collect() if r.doc_id == r.item_id} == set(range(600))
+
+
 def test_quality_learns_from_labels(spark, none):
     good = [(i, invented(i, 60), None, None, 0) for i in range(200)]
     bad = [(i, " # ".join(invented(i, 60).split()), None, None, 0) for i in range(200, 400)]
