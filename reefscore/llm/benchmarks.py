@@ -2,8 +2,9 @@
 
 Latent semantic retrieval: the benchmark's TF-IDF matrix is factored by a randomised SVD whose
 products run as Spark tasks.  Windows of every document are projected onto the factors and compared
-with the benchmark by cosine.  Candidates are confirmed on their words: by a long common
-subsequence, or by a shorter one together with the item's answer.
+with the benchmark by cosine.  Windows around an item's answer are candidates at any cosine, as a
+paraphrase may have lost the words that weigh most.  Candidates are confirmed on their words: by a
+long common subsequence, or by a shorter one together with the item's answer.
 """
 
 from __future__ import annotations
@@ -16,14 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reefscore.llm.arrays import chunks, running_hash, span_hash, words
+from reefscore.llm.arrays import chunks, mix, running_hash, span_hash, words
 
 #: Words are hashed to this many terms.
 TERMS = 1 << 16
 #: Benchmark items handled in one pass over the documents, about; more items take more passes.  A pass has
 #: as many factors as items, so that no part of an item is lost.
 ITEMS = 256
-COSINE = 0.5
+#: Copies with a fifth of their words replaced, the answer's among them, stay above this.
+COSINE = 0.35
 #: Share of an item's words that a document must hold in order: alone, or together with its answer.
 COPIED, PARAPHRASED = 0.8, 0.5
 ANSWER_WORDS = 4
@@ -100,6 +102,14 @@ def common_subsequence(item: list[int], text: list[int]) -> int:
     return len(item) - row.bit_count()
 
 
+def _phrases(hashed: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` words from each word on."""
+    found = hashed[: max(0, len(hashed) - length + 1)]
+    for k in range(1, length):
+        found = mix(found) + hashed[k : k + len(found)]
+    return found
+
+
 def _contains(part: list[int], text: list[int]) -> bool:
     return any(text[i : i + len(part)] == part for i in range(len(text) - len(part) + 1))
 
@@ -135,6 +145,11 @@ def _search(docs: DataFrame, items: DataFrame, weights: np.ndarray) -> DataFrame
         table = (factors * weights[own, None]) @ np.array(vectors, dtype=np.float32).T
         groups.append((width, mine, np.concatenate((np.zeros((1, len(mine)), np.float32), table))))
     ids = [r.item_id for r in found]
+    column = {int(i): (g, k) for g, (_, mine, _) in enumerate(groups) for k, i in enumerate(mine)}
+    phrases: dict[int, dict[int, list[int]]] = {}
+    for i in keep:
+        phrase = int(_phrases(np.array(answers[i], dtype=np.uint64), len(answers[i]))[0])
+        phrases.setdefault(len(answers[i]), {}).setdefault(phrase, []).append(i)
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, bounds in chunks(batches, size=1 << 20):
@@ -144,6 +159,14 @@ def _search(docs: DataFrame, items: DataFrame, weights: np.ndarray) -> DataFrame
             norm = np.concatenate(([0.0], np.cumsum(square)))
             norm_known = np.concatenate(([0.0], np.cumsum(square * (place[term] > 0))))
             best: dict[tuple[int, int], tuple] = {}
+
+            def confirm(r: int, item: int, start: int, end: int, cosine: float, answered: bool = False) -> None:
+                size = len(questions[item])
+                text = hashed[max(first[r], start - size) : min(first[r + 1], end + size)].tolist()
+                share = common_subsequence(questions[item], text) / size
+                if share >= COPIED or (share >= PARAPHRASED and (answered or _contains(answers[item], text))):
+                    best[r, item] = max(best.get((r, item), (0.0, 0.0)), (share, min(1.0, cosine)))
+
             for width, mine, table in groups:
                 step = width // 4
                 count = np.maximum(-(-(np.diff(first) - width) // step), 0) + 1
@@ -165,13 +188,26 @@ def _search(docs: DataFrame, items: DataFrame, weights: np.ndarray) -> DataFrame
                         product += table[places[:, k]]
                     cosine = product / np.sqrt(length[part])[:, None]
                     for w, i in zip(*np.nonzero(cosine >= COSINE)):
-                        r, item = int(row[part[w]]), int(mine[i])
+                        confirm(int(row[part[w]]), int(mine[i]), start[part[w]], end[part[w]], float(cosine[w, i]))
+            for length, known in phrases.items():
+                said = _phrases(hashed, length)
+                at = np.flatnonzero(np.isin(said, np.array(list(known), dtype=np.uint64)))
+                row = np.searchsorted(first, at, side="right") - 1
+                at, row = at[at + length <= first[row + 1]], row[at + length <= first[row + 1]]
+                for phrase in np.unique(said[at]).tolist():
+                    here = said[at] == phrase
+                    for item in known[phrase]:
+                        group, k = column[item]
+                        width, _, table = groups[group]
                         size = len(questions[item])
-                        low, high = max(first[r], start[part[w]] - size), min(first[r + 1], end[part[w]] + size)
-                        text = hashed[low:high].tolist()
-                        share = common_subsequence(questions[item], text) / size
-                        if share >= COPIED or (share >= PARAPHRASED and _contains(answers[item], text)):
-                            best[r, item] = max(best.get((r, item), (0.0, 0.0)), (share, min(1.0, float(cosine[w, i]))))
+                        start = np.maximum(first[row[here]], at[here] + min(0, (length - width) // 2))
+                        end = np.minimum(start + width, first[row[here] + 1])
+                        # Without half of the item's words around it, an answer stands there by chance.
+                        own = np.concatenate(([0], np.cumsum(np.isin(term, terms[item].astype(np.int64)))))
+                        near = own[np.minimum(end + size, first[row[here] + 1])] - own[np.maximum(start - size, first[row[here]])]
+                        for w in np.flatnonzero(near >= PARAPHRASED * size):
+                            product = table[place[term[start[w] : end[w]]], k].sum()
+                            confirm(int(row[here][w]), item, start[w], end[w], float(product / np.sqrt(norm[end[w]] - norm[start[w]])), answered=True)
             keys = sorted(best)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id").take(pa.array([r for r, _ in keys], pa.int64())), pa.array([ids[i] for _, i in keys], pa.int64()),

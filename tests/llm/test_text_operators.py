@@ -183,6 +183,21 @@ def test_exact_copies_of_many_items_are_found(spark):
     assert {r.item_id for r in found.collect() if r.doc_id == r.item_id} == set(range(600))
 
 
+def test_paraphrases_that_keep_half_the_words_are_found(spark):
+    vocabulary = invented(23, 4000).split()
+    rng = random.Random(24)
+    items, texts = [], []
+    for i in range(200):
+        own = rng.choices(vocabulary, k=8 + i % 53)
+        items.append((i, " ".join(own)))
+        for j in rng.sample(range(len(own) - 4), len(own) // 2):
+            own[j] = rng.choice(vocabulary)
+        texts.append((i, " ".join([*rng.choices(vocabulary, k=50 + i), *own, *rng.choices(vocabulary, k=70)]), None, None, 0))
+    found = find_leaks(spark.createDataFrame(texts, SCHEMA), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.item_id for r in found if r.doc_id == r.item_id} == set(range(200))
+    assert all(r.doc_id == r.item_id and r.common_share >= 0.5 for r in found)
+
+
 def test_quality_learns_from_labels(spark, none):
     good = [(i, invented(i, 60), None, None, 0) for i in range(200)]
     bad = [(i, " # ".join(invented(i, 60).split()), None, None, 0) for i in range(200, 400)]
