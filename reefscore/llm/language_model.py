@@ -27,8 +27,6 @@ from reefscore.sources.workspace import materialize
 
 CHUNK = 4 << 20
 SLICE_BYTES = 8 << 20
-#: Chunks that the mixture weights are learned from, about; more change nothing.
-LEARNING_CHUNKS = 24
 BUCKETS = 24
 ROUNDS = 50
 END = np.uint64(0x5851F42D4C957F2D)
@@ -188,9 +186,7 @@ def score_texts(docs: DataFrame, train: F.Column) -> DataFrame:
     def dealt(rows: DataFrame) -> DataFrame:
         return rows.repartition("chunk").sortWithinPartitions("chunk", "slice")
 
-    n_chunks = max(1, size // CHUNK)
-    some = every.where(F.pmod(F.xxhash64("chunk"), F.lit(n_chunks)) < LEARNING_CHUNKS)
-    cells = dealt(some).mapInArrow(_cells(total), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    cells = dealt(every).mapInArrow(_cells(total), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     uniform = 1 / (distinct + 1)
     weights = mixture(cells["cell"].to_numpy(np.int64), cells["n"].to_numpy(np.float64), uniform)
 

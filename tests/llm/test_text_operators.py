@@ -9,10 +9,11 @@ import re
 import numpy as np
 import pytest
 
+from reefscore.llm import language_model
 from reefscore.llm.benchmarks import common_subsequence, find_leaks
 from reefscore.llm.components import components
 from reefscore.llm.language import fit, identify
-from reefscore.llm.language_model import score_texts
+from reefscore.llm.language_model import mixture, score_texts
 from reefscore.llm.lines import connected_sets, drop_repeated_lines, like_the_next, shingles
 from reefscore.llm.packing import fill_windows, pack
 from reefscore.llm.privacy import find_personal_data
@@ -167,6 +168,18 @@ def test_word_model_beats_unigrams_on_held_out_texts(spark, docs, none):
     assert score_texts(none, none.doc_id < 5).count() == 0
 
 
+def test_word_model_learns_from_every_chunk(spark, monkeypatch):
+    rng = random.Random(6)
+    vocabulary = invented(10, 60).split()
+    rows = [(i, " ".join(rng.choices(vocabulary, k=50)), None, None, 0) for i in range(120)]
+    table = spark.createDataFrame(rows, SCHEMA).repartition(40)
+    learned = []
+    monkeypatch.setattr(language_model, "CHUNK", 100)
+    monkeypatch.setattr(language_model, "mixture", lambda cells, n, uniform: learned.append(n.sum()) or mixture(cells, n, uniform))
+    assert score_texts(table, table.doc_id >= 0).count() == 120
+    assert learned == [120 * 51]
+
+
 def test_leaks(spark, docs, none):
     items = spark.createDataFrame([(1, invented(4, 30)), (2, invented(77, 30)), (3, None), (4, "")], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(3, 1), (4, 1)}
