@@ -3,7 +3,8 @@
 A string of SPAN bytes is filed under the smallest hash among its shorter substrings, so equal
 strings meet wherever they stand.  Hashes that only one document has are dropped first.  The text
 around each remaining one goes to one task, which sorts its suffixes: equal strings are then
-neighbours, and the smallest doc_id among them keeps its copy.
+neighbours, and the smallest doc_id among them keeps its copy.  A hash with more text than a task
+should sort, as of a passage that many documents quote, has its strings dealt out one by one.
 
 The suffixes are sorted by linear grouping.  Groups start as first bytes and are taken from the
 largest down; each appends its word to the suffixes that its previous-smaller pointers name, which
@@ -26,6 +27,8 @@ from reefscore.sources.workspace import materialize
 
 SPAN = 50
 CORE = 20
+#: Bytes of text around one hash that a single task sorts.
+GROUP_BYTES = 1 << 18
 
 
 def suffix_array(text: bytes) -> list[int]:
@@ -100,15 +103,17 @@ def _filed(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct hashes of a chunk with the smallest and largest doc_id that has them."""
+    """Distinct hashes of a chunk with the smallest and largest doc_id that has them and the bytes around them."""
     for rows, data, bounds in chunks(batches):
-        task, _, _, row = _filed(data, bounds)
+        task, start, stop, row = _filed(data, bounds)
         doc = rows.column("doc_id").to_numpy()[row]
         order = np.lexsort((doc, task))
         first = runs(task[order])
         last = np.append(first[1:], len(order))[: len(first)] - 1
         yield pa.RecordBatch.from_arrays(
-            [pa.array(task[order][first]), pa.array(doc[order][first]), pa.array(doc[order][last])], names=["task", "low", "high"]
+            [pa.array(task[order][first]), pa.array(doc[order][first]), pa.array(doc[order][last]),
+             pa.array(np.add.reduceat((stop - start + SPAN)[order], first) if len(first) else first)],
+            names=["task", "low", "high", "size"],
         )
 
 
@@ -163,6 +168,22 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "end"])
 
 
+def _covered_one_by_one(pieces: DataFrame) -> DataFrame:
+    """The same ranges as ``_covered``, without a task that holds all pieces of a hash.
+
+    Equal pieces, then equal strings, are merged to their smallest doc_id before they are moved.  Both
+    joins have one row a key on their right, so a frequent key is streamed and can be split.
+    """
+    merged = materialize(pieces.groupBy("piece").agg(F.min("doc_id").alias("owner")), "frequent-pieces")
+    strings = merged.select("piece", "owner", F.explode(F.sequence(F.lit(0), F.length("piece") - SPAN)).alias("at")).withColumn(
+        "string", F.expr(f"substring(piece, at + 1, {SPAN})")
+    )
+    owners = strings.groupBy("string").agg(F.min("owner").alias("least"))
+    known = strings.drop("owner").join(owners, "string").groupBy("piece").agg(F.collect_list(F.struct("at", "least")).alias("known"))
+    found = pieces.join(known, "piece").select("doc_id", "start", F.explode("known").alias("k")).where("k.least < doc_id")
+    return found.selectExpr("doc_id", "start + k.at AS start", f"start + k.at + {SPAN} AS end")
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, data, bounds in chunks(batches):
         out = []
@@ -191,10 +212,14 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = docs.where("doc_id IS NOT NULL")
-    hashes = named.mapInArrow(_hashes, "task long, low long, high long")
-    shared = hashes.groupBy("task").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select("task")
-    pieces = named.mapInArrow(_pieces, "task long, doc_id long, start long, piece binary").join(materialize(shared, "shared-hashes"), "task")
-    ranges = pieces.repartition("task").sortWithinPartitions("task").mapInArrow(_covered, "doc_id long, start long, end long")
+    hashes = named.mapInArrow(_hashes, "task long, low long, high long, size long")
+    shared = hashes.groupBy("task").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("size").alias("size"))
+    shared = materialize(shared.where("low < high").select("task", "size"), "shared-hashes")
+    pieces = named.mapInArrow(_pieces, "task long, doc_id long, start long, piece binary")
+    small, large = (shared.where(bound).select("task") for bound in (F.col("size") <= GROUP_BYTES, F.col("size") > GROUP_BYTES))
+    ranges = pieces.join(small, "task").repartition("task").sortWithinPartitions("task").mapInArrow(_covered, "doc_id long, start long, end long")
+    if not large.isEmpty():
+        ranges = ranges.union(_covered_one_by_one(materialize(pieces.join(large, "task").drop("task"), "frequent-text")))
     gathered = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
     return docs.join(gathered, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(_cut, schema)

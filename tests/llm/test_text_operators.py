@@ -9,7 +9,7 @@ import re
 import numpy as np
 import pytest
 
-from reefscore.llm import language_model
+from reefscore.llm import language_model, repeats
 from reefscore.llm.benchmarks import common_subsequence, find_leaks
 from reefscore.llm.components import components
 from reefscore.llm.language import fit, identify
@@ -57,7 +57,9 @@ def test_suffix_array_sorts_suffixes():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_repeats_against_brute_force(docs, none):
+@pytest.mark.parametrize("group_bytes", [0, 200, repeats.GROUP_BYTES])
+def test_repeats_against_brute_force(docs, none, monkeypatch, group_bytes):
+    monkeypatch.setattr(repeats, "GROUP_BYTES", group_bytes)
     seen: dict[bytes, int] = {}
     raw = {i: (t or "").encode() for i, t in TEXTS.items()}
     for i, t in sorted(raw.items()):
