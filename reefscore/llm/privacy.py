@@ -3,8 +3,8 @@
 Patterns find e-mail and IP addresses, payment cards and phone numbers.  Each such value is a
 protected entity.  Across all lines of the corpus, the pointwise mutual information between a word
 and an entity, as a share of all there is to learn about that entity, says how much the word alone
-discloses.  Words above the threshold are reported beside the personal data, to be replaced by
-their kind or taken out.  Everything runs on built-in Spark expressions.
+discloses.  Words above the threshold are reported beside the personal data, and the sanitised text
+has the kind of each in its place.  Everything runs on built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -69,10 +69,10 @@ def _placed(rows: DataFrame, keys: list[str], parts: Column, name: str) -> DataF
 def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Word spans that disclose an entity of their line: (row, spans).
 
-    ``found`` holds row, spans, n_lines and, for rows with personal data, the text.  A word discloses
+    ``found`` holds row, spans, n_lines and text.  A word discloses
     entity e by PMI(word, e) / IC(e), with probabilities over all lines of ``docs``.
     """
-    lines = _placed(found.where("text IS NOT NULL").select("row", "spans", "text"), ["row"], F.split("text", "\n", -1), "line").select(
+    lines = _placed(found.where(F.size("spans") > 0).select("row", "spans", "text"), ["row"], F.split("text", "\n", -1), "line").select(
         "row", "line", "line_start",
         F.filter("spans", lambda s: (s["start"] >= F.col("line_start")) & (s["end"] <= F.col("line_start") + F.length("line"))).alias("spans"),
     ).where(F.size("spans") > 0)
@@ -113,17 +113,32 @@ def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
+def sanitised(text: Column, spans: Column) -> Column:
+    """``text`` with the kind of every span, such as ``[email]``, in its place; overlapping spans leave the first one's."""
+    names = F.array(*(F.lit(f"[{kind}]") for kind in KINDS))
+
+    def step(done: Column, s: Column) -> Column:
+        between = F.array(F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.get(names, s["kind"]))
+        parts = F.when(s["start"] >= done["at"], F.concat(done["parts"], between)).otherwise(done["parts"])
+        return F.struct(parts.alias("parts"), F.greatest(done["at"], s["end"]).alias("at"))
+
+    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("at"))
+    replaced = F.aggregate(F.sort_array(spans), start, step, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, replaced).otherwise(text)
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Personal data and disclosing words of every row of ``docs`` (doc_id, text).
 
     Returns counts per kind, a digest of the pattern spans and ``spans``, all of them with the
-    disclosing words as kind ``term``.  A null text has none; repeated rows are reported each.
+    disclosing words as kind ``term``; ``text`` has them all replaced by their kind.  A null text has
+    none and stays null; repeated rows are reported each.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select("doc_id", "text")
+    whole = F.coalesce("text", F.lit(""))
     found = materialize(
-        docs.select("doc_id", "text", personal_spans(F.col("text")).alias("spans")).select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", "spans",
-            F.size(F.split("text", "\n", -1)).alias("n_lines"), F.expr("CASE WHEN size(spans) > 0 THEN text END").alias("text"),
+        docs.select("doc_id", "text", personal_spans(whole).alias("spans")).select(
+            F.monotonically_increasing_id().alias("row"), "doc_id", "spans", F.size(F.split(whole, "\n", -1)).alias("n_lines"), "text",
         ),
         "personal-data",
     )
@@ -133,9 +148,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return every.select(
         "doc_id", *counts, F.sha2(span_text(F.col("spans"), KINDS), 256).alias("base_sha256"),
         span_text(F.concat("spans", "terms"), KINDS).alias("spans"), F.size("terms").cast("long").alias("n_term"),
+        sanitised(F.col("text"), F.concat("spans", "terms")).alias("text"),
     )
 
 
 def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data in every document."""
-    return find_personal_data(spark.read.parquet(f"{tables}/documents.parquet"))
+    return find_personal_data(spark.read.parquet(f"{tables}/documents.parquet")).drop("text")

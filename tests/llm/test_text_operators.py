@@ -230,6 +230,8 @@ def test_personal_data_and_secrets(spark, none):
     found = {r.doc_id: r for r in find_personal_data(table).collect()}
     assert (found[1].n_email, found[1].n_ip, found[1].n_card, found[1].n_phone) == (1, 1, 1, 1)
     assert found[1].spans.startswith("email:11:31,phone:35:") and found[2].spans == found[3].spans == ""
+    assert found[1].text == "é write to [email] or [phone]\n[card] from [ip] and 300.1.1.1\npassword = hunter22"
+    assert found[2].text is None and found[3].text == "9" * 5000
     secret = {r.doc_id: r for r in find_secrets(table).collect()}
     assert secret[1].spans == f"assign:{text.index('password')}:{len(text)}" and secret[2].n_assign == 0
     assert find_personal_data(none).count() == 0 and find_secrets(none).count() == 0
