@@ -67,7 +67,7 @@ def _placed(rows: DataFrame, keys: list[str], parts: Column, name: str) -> DataF
 
 
 def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Word spans that disclose an entity of their line: (row, spans).
+    """Word spans that disclose an entity of their text, on whatever line: (row, terms).
 
     ``found`` holds row, spans, n_lines and text.  A word discloses
     entity e by PMI(word, e) / IC(e), with probabilities over all lines of ``docs``.
@@ -97,19 +97,16 @@ def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
         pairs.join(terms, "term").join(entities, "entity")
         .where(disclosure >= MAX_DISCLOSURE).select("entity", "term")
     )
-    spoken = _placed(
-        lines.withColumn("line_id", F.monotonically_increasing_id()), ["line_id"], F.split(F.lower("line"), "[\\x20\\x09-\\x0D]", -1), "term"
-    ).where("term != ''")
-    start = F.col("line_start") + F.col("term_start")
-    outside = ~F.exists("spans", lambda s: (s["start"] < F.col("start") + F.length("term")) & (F.col("start") < s["end"]))
+    held = found.where(F.size("spans") > 0).select("row", entity.alias("entity"))
+    wanted = materialize(held.join(known, "entity").select("row", "term").distinct(), "disclosing-terms")
+    texts = found.join(wanted.select("row").distinct(), "row", "left_semi").select("row", "text")
+    spoken = _placed(texts, ["row"], F.split("text", "[\\x20\\x09-\\x0D]", -1), "word").select(
+        "row", F.lower("word").alias("term"), F.col("word_start").alias("start"), (F.col("word_start") + F.length("word")).alias("end")
+    )
+    outside = ~F.exists("spans", lambda s: (s["start"] < F.col("end")) & (F.col("start") < s["end"]))
     return (
-        spoken.withColumn("start", start).where(outside)
-        .select("row", "term", "start", entity.alias("entity")).join(known, ["entity", "term"])
-        .groupBy("row").agg(
-            F.collect_set(F.struct(
-                "start", F.lit(4).alias("kind"), (F.col("start") + F.length("term")).alias("end"), F.col("term").alias("value")
-            )).alias("terms")
-        )
+        spoken.join(wanted, ["row", "term"]).join(found.select("row", "spans"), "row").where(outside)
+        .groupBy("row").agg(F.collect_list(F.struct("start", F.lit(4).alias("kind"), "end", F.col("term").alias("value"))).alias("terms"))
     )
 
 

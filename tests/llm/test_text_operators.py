@@ -223,6 +223,16 @@ def test_quality_learns_from_labels(spark, none):
     assert judge(none, labels).count() == 0
 
 
+def test_names_on_other_lines_than_their_address_are_found(spark):
+    # The name and address are made up for the test.
+    rows = [(i, f"{invented(200 + i, 3)} Zebedee zeb@mail.example.org", None, None, 0) for i in range(4)]
+    rows += [(9, "zeb@mail.example.org\nyours, Zebedee", None, None, 0), (10, "Zebedee alone", None, None, 0)]
+    rows += [(i, invented(i, 5) + "\n" + invented(i + 500, 5), None, None, 0) for i in range(20, 60)]
+    found = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[9].text == "[email]\nyours, [term]" and found[9].spans == "email:0:20,term:28:35"
+    assert found[10].text == "Zebedee alone" and all(found[i].text.endswith(" [term] [email]") for i in range(4))
+
+
 def test_personal_data_and_secrets(spark, none):
     # The address, numbers and key below are made up for the test.
     text = "é write to ann@mail.example.org or +44 20 7946 0958\n4111 1111 1111 1111 from 10.0.0.1 and 300.1.1.1\npassword = hunter22"
