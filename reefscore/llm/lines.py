@@ -22,8 +22,9 @@ from reefscore.llm.similarity import BLOCK, BUCKET, SIMILARITY, in_blocks, likel
 from reefscore.sources.workspace import materialize
 
 CHARS = 7
-#: Bands and rows: lines of similarity 0.8 meet in a band with 98.5 %, of 0.85 with 99.7 %, of 0.9 nearly always.
-BANDS, ROWS = 8, 4
+#: Bands and rows: lines of similarity 0.8 meet in a band with 99.98 %.  Sketches have 64 values, for which the
+#: limit of ``likely_links`` is set.
+BANDS, ROWS = 16, 4
 _ODD = np.random.default_rng(11).integers(0, 1 << 31, (2, BANDS * ROWS), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _PLACES = np.random.default_rng(13).integers(0, 1 << 31, CHARS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reefscore.llm import language_model, repeats
@@ -14,13 +15,13 @@ from reefscore.llm.benchmarks import common_subsequence, find_leaks
 from reefscore.llm.components import components
 from reefscore.llm.language import fit, identify
 from reefscore.llm.language_model import mixture, score_texts
-from reefscore.llm.lines import connected_sets, drop_repeated_lines, like_the_next, shingles
+from reefscore.llm.lines import _signatures, connected_sets, drop_repeated_lines, like_the_next, shingles
 from reefscore.llm.packing import fill_windows, pack
 from reefscore.llm.privacy import find_personal_data
 from reefscore.llm.quality import judge
 from reefscore.llm.repeats import SPAN, drop_repeats, suffix_array
 from reefscore.llm.secrets import find_secrets
-from reefscore.llm.similarity import join_similar
+from reefscore.llm.similarity import LIKELY, join_similar
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -125,6 +126,18 @@ def test_shingles_and_neighbours_against_brute_force():
             assert len(a & b) < 0.8 * len(a | b) or roots[i] == roots[j]
 
 
+def test_lines_at_the_limit_become_candidates():
+    rng = np.random.default_rng(8)
+    letters = rng.integers(97, 123, (10000, 106), dtype=np.uint8)
+    # Of 100 shingles in both lines, 80 are common.
+    pairs = [bytes(row[part]).decode() for row in letters for part in (np.r_[:96], np.r_[:86, 96:106])]
+    found = next(_signatures(iter([pa.record_batch({"text": ["\n".join(pairs)]})])))
+    bands = np.array(found["bands"].to_pylist())
+    sketch = np.array([[*x] for x in found["sketch"].to_pylist()])
+    met = (bands[::2] == bands[1::2]).any(axis=1) & ((sketch[::2] == sketch[1::2]).mean(axis=1) >= LIKELY)
+    assert met.mean() >= 0.999
+
+
 def test_packing_round_trip(docs, none):
     from tokenizers import Tokenizer
     import os
