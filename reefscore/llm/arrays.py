@@ -79,14 +79,14 @@ def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix((sums[ends] - sums[starts]) * _powers_to(len(sums))[1][starts])
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word spans (runs of bytes other than blanks) and the first word of each row.
+def words(data: np.ndarray, bounds: np.ndarray, blanks: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word spans (runs of bytes other than ``blanks``) and the first word of each row.
 
     Returns starts, ends and an array with one entry more than rows: words of row i are
     ``rows[i]`` to ``rows[i + 1]``.
     """
     inside = np.zeros(len(data) + 1, dtype=bool)
-    inside[:-1] = ~SPACES[data]
+    inside[:-1] = ~blanks[data]
     edge = inside.copy()
     edge[1:] &= ~inside[:-1]
     begins = bounds[:-1][bounds[:-1] < len(data)]
