@@ -25,9 +25,9 @@ from reefscore.sources.workspace import materialize
 LONGEST = 4
 CHUNK = 4 << 20
 #: First bits of a permuted phrase.  The rows of one quotient are merged by one task.
-QUOTIENT = 15
-#: Phrases that a task gathers before it sorts them, and counters that it holds before it writes them out.
-GATHERED, HELD = 3 << 20, 1 << 20
+QUOTIENT = 14
+#: Counters that a task holds before it writes them out.
+HELD = 3 << 19
 #: Words are numbered within this many groups, so that no task numbers them all.
 GROUPS = 1024
 
@@ -70,16 +70,18 @@ def _binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, ends.buffers()[1], pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def _lowest_bytes(values: np.ndarray, width: int) -> np.ndarray:
-    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
+def _remainders(left: np.ndarray, right: np.ndarray, bits: int) -> np.ndarray:
+    """What the quotient leaves of each phrase, right half first, in as few bytes as hold it."""
+    rest = left & np.uint64((1 << bits - QUOTIENT) - 1)
+    parts = np.stack((right | (rest << np.uint64(bits)), rest >> np.uint64(64 - bits)), axis=1)
+    return parts.astype("<u8").view(np.uint8)[:, : -(-(2 * bits - QUOTIENT) // 8)]
 
 
 def write_filter(left: np.ndarray, right: np.ndarray, counts: np.ndarray, bits: int) -> pa.RecordBatch:
     """Sorted counters as rows of (quotient, remainders, counts, large): counts from 255 on stand in ``large``."""
-    shift = np.uint64(bits - QUOTIENT)
-    quotient = left >> shift
+    quotient = left >> np.uint64(bits - QUOTIENT)
     first = np.append(runs(quotient), len(quotient))
-    rest = np.hstack((_lowest_bytes(left & ((np.uint64(1) << shift) - np.uint64(1)), -(-(bits - QUOTIENT) // 8)), _lowest_bytes(right, -(-bits // 8))))
+    rest = _remainders(left, right, bits)
     large = counts >= 255
     return pa.RecordBatch.from_arrays(
         [pa.array(quotient[first[:-1]].astype(np.int32)), _binary(rest, first * rest.shape[1]), _binary(np.minimum(counts, 255).astype(np.uint8), first),
@@ -93,19 +95,29 @@ def read_filter(rows: pa.RecordBatch, bits: int) -> tuple[np.ndarray, np.ndarray
     joined = {c: np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint8) for c in ("remainders", "counts", "large")}
     counts = joined["counts"].astype(np.int64)
     counts[counts == 255] = joined["large"].view("<u8")
-    high, low = -(-(bits - QUOTIENT) // 8), -(-bits // 8)
+    width = -(-(2 * bits - QUOTIENT) // 8)
     rest = np.zeros((len(counts), 16), dtype=np.uint8)
-    stored = joined["remainders"].reshape(-1, high + low)
-    rest[:, :high], rest[:, 8 : 8 + low] = stored[:, :high], stored[:, high:]
-    left, right = rest.view("<u8").T
+    rest[:, :width] = joined["remainders"].reshape(-1, width)
+    low, high = rest.view("<u8").T
+    left, right = (low >> np.uint64(bits)) | (high << np.uint64(64 - bits)), low & np.uint64((1 << bits) - 1)
     quotient = np.repeat(rows.column("quotient").to_numpy().astype(np.uint64), pc.binary_length(rows.column("counts")).to_numpy())
-    return (quotient << np.uint64(bits - QUOTIENT)) | left, right.copy(), counts
+    return (quotient << np.uint64(bits - QUOTIENT)) | left, right, counts
+
+
+def _write_places(place: np.ndarray, opens: np.ndarray) -> bytes:
+    """Places and whether a piece of text begins there; all lowest bytes come first, then all second ones, which compresses well."""
+    return np.ascontiguousarray((2 * place + opens).astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _read_places(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    both = np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view("<u4")[:, 0]
+    return both >> 1, (both & 1) == 1
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each chunk and language its distinct words with their counts, and its text as places among them.
 
-    A place is negative where the word starts a new piece of text.
+    Frequent words come first, so most places are small numbers.
     """
     number = TaskContext.get().partitionId() << 32
     for rows, data, bounds in chunks(batches, size=CHUNK):
@@ -123,21 +135,24 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for i, j in zip(cuts, cuts[1:]):
             coded = found.slice(i, j - i).dictionary_encode()
-            place = coded.indices.to_numpy() + 1
-            out.append((number, langs.dictionary[int(lang[order[i]])].as_py(), coded.dictionary.cast(pa.string()).to_pylist(),
-                        np.bincount(place)[1:], np.where(opens[order[i:j]], -place, place).astype("<i4").tobytes()))
+            counts = np.bincount(coded.indices)
+            ranked = np.argsort(-counts, kind="stable")
+            place = np.argsort(ranked)[coded.indices]
+            out.append((number, langs.dictionary[int(lang[order[i]])].as_py(), coded.dictionary.cast(pa.string()).take(pa.array(ranked)),
+                        counts[ranked], _write_places(place, opens[order[i:j]])))
             number += 1
-        kinds = (pa.int64(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=["chunk", "lang", "words", "counts", "places"])
+        chunk, lang, distinct, counts, places = zip(*out)
+        cuts = pa.array(np.cumsum([0, *map(len, counts)]), pa.int32())
+        lists = (pa.ListArray.from_arrays(cuts, x) for x in (pa.concat_arrays(distinct), pa.array(np.concatenate(counts))))
+        yield pa.RecordBatch.from_arrays([pa.array(chunk), pa.array(lang, pa.string()), *lists, pa.array(places)], names=["chunk", "lang", "words", "counts", "places"])
 
 
-def _phrases(place: np.ndarray, ids: np.ndarray, bits: int) -> Phrases:
-    """All phrases of two words to LONGEST, as two numbers of ``bits`` bits that hold two ids each."""
-    word = ids[np.abs(place)]
+def _phrases(word: np.ndarray, opens: np.ndarray, bits: int) -> Phrases:
+    """All phrases of two words to LONGEST without a zero, as two numbers of ``bits`` bits that hold two words each."""
     half = np.uint64(bits // 2)
-    follows = np.append((place[1:] > 0) & (word[1:] > 0) & (word[:-1] > 0), np.zeros(LONGEST, dtype=bool))
+    follows = np.append(~opens[1:] & (word[1:] > 0) & (word[:-1] > 0), np.zeros(LONGEST, dtype=bool))
     word = np.append(word, np.zeros(LONGEST, dtype=np.uint64))
-    at, found = np.arange(len(place)), []
+    at, found = np.arange(len(opens)), []
     for size in range(2, LONGEST + 1):
         at = at[follows[at + size - 2]]
         third, fourth = (word[at + k] if size > k else np.uint64(0) for k in (2, 3))
@@ -150,19 +165,18 @@ def _filters(bits: int):
     """Count the phrases of every chunk in which ``known`` gives the ids of frequent words."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64))]
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for batch in batches:
             for i in range(len(batch)):
-                place = np.frombuffer(batch["places"][i].as_py(), "<i4")
+                place, opens = _read_places(batch["places"][i].as_py())
                 known = batch["known"][i].values
-                ids = np.zeros(int(np.abs(place).max()) + 1, dtype=np.uint64)
-                ids[known.field("place").to_numpy() + 1] = known.field("id").to_numpy()
-                left, right = permute(_phrases(place, ids, bits), bits)
-                held.append((left, right, np.ones(len(left), dtype=np.int64)))
-                if sum(len(h[0]) for h in held) > GATHERED:
-                    held = [tally(*map(np.concatenate, zip(*held)))]
-                    if len(held[0][0]) > HELD:
-                        yield write_filter(*held.pop(), bits)
+                ids = np.zeros(int(place.max()) + 1, dtype=np.uint64)
+                ids[known.field("place").to_numpy()] = known.field("id").to_numpy()
+                left, right = permute(_phrases(ids[place], opens, bits), bits)
+                held.append(tally(left, right, np.ones(len(left), dtype=np.int32)))
+                if sum(len(left) for left, _, _ in held) > HELD:
+                    yield write_filter(*tally(*map(np.concatenate, zip(*held))), bits)
+                    held = []
         if held:
             yield write_filter(*tally(*map(np.concatenate, zip(*held))), bits)
 

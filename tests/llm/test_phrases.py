@@ -48,7 +48,7 @@ def test_filter_loses_nothing():
 @pytest.mark.parametrize("small", [False, True])
 def test_collocations(spark, monkeypatch, small):
     if small:
-        for name, size in (("CHUNK", 500), ("GATHERED", 300), ("HELD", 100)):
+        for name, size in (("CHUNK", 500), ("HELD", 100)):
             monkeypatch.setattr(phrases, name, size)
     rng = random.Random(7)
     words = ["New", "york", "city", "é", "the", "of", "a\x00b", "x"]
