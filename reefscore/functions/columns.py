@@ -19,6 +19,12 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)(?s:(?!.))"
 # A whole number code such as a taxon code: digits only.
 DIGITS_PATTERN = r"^[0-9]+(?s:(?!.))"
 
+# A deployment time as the metadata standard writes it: date, 'T', time, then 'Z' or an offset.
+DATE_TIME_PATTERN = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+    r"(Z|[+-](0[0-9]|1[0-4]):[0-5][0-9])(?s:(?!.))"
+)
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -69,11 +75,15 @@ def parse_decimal(c: Column | str) -> Column:
     return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
 
 
+def code_sql(c: str) -> str:
+    trimmed = f"trim(CAST({_sql(c)} AS STRING))"
+    return f"CASE WHEN {trimmed} RLIKE '{DIGITS_PATTERN}' THEN try_cast({trimmed} AS INT) END"
+
+
 def parse_code(c: Column | str) -> Column:
     """Text to int when it is all digits after trimming spaces, else null.  Never raises."""
     if isinstance(c, str):
-        trimmed = f"trim(CAST({_sql(c)} AS STRING))"
-        return F.expr(f"CASE WHEN {trimmed} RLIKE '{DIGITS_PATTERN}' THEN try_cast({trimmed} AS INT) END")
+        return F.expr(code_sql(c))
     trimmed = F.trim(c.cast("string"))
     return F.when(trimmed.rlike(DIGITS_PATTERN), trimmed.try_cast("int"))
 

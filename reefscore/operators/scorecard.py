@@ -30,12 +30,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from reefscore.functions.columns import percent_sql
+from reefscore.functions.columns import code_sql, percent_sql
 from reefscore.operators.survey import carnivore_sql, metadata_failed_sql
 from reefscore.sources.schemas import SCORE_COLUMNS
 from reefscore.sources.workspace import materialize as materialize_table
 
-CODE_SQL = "CASE WHEN trim(caab_code) RLIKE '^[0-9]+$' THEN try_cast(trim(caab_code) AS INT) END"
+CODE_SQL = code_sql("caab_code")
 
 TAXON_EQ = "{a}.family <=> {b}.family AND {a}.genus <=> {b}.genus AND {a}.species <=> {b}.species"
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefscore.functions import is_text, null_if, parse_decimal
-from reefscore.functions.columns import null_if_sql
+from reefscore.functions.columns import DATE_TIME_PATTERN, null_if_sql
 from reefscore.operators import reconcile, survey
 from reefscore.operators.relational import natural_join
 from reefscore.operators.survey import TAXON
@@ -18,12 +18,6 @@ from reefscore.sources import latest_uploads, load_inputs, read_table
 
 DEFAULT_SYNTHESIS = "21"
 
-# A deployment time as the metadata standard writes it: date, 'T', time, then 'Z' or an offset.
-DATE_TIME_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-    r"(Z|[+-](0[0-9]|1[0-4]):[0-5][0-9])(?s:(?!.))"
-)
-
 
 def _metadata(spark: SparkSession, root: str, synth: str | None) -> DataFrame:
     return latest_uploads(read_table(spark, root, "sample_metadata", synth))

@@ -59,6 +59,17 @@ LENGTH_RECORDS = T.StructType(
     ]
 )
 
+SAMPLE_COVARIATES = T.StructType(
+    [
+        T.StructField("sample_url", _S),
+        T.StructField("habitat", _S),
+        T.StructField("relief", T.DoubleType()),
+        T.StructField("visibility_m", T.DoubleType()),
+        T.StructField("distance_to_coast_km", T.DoubleType()),
+        T.StructField("uploaded_at", T.TimestampType()),
+    ]
+)
+
 LIFE_HISTORY = T.StructType(
     [
         T.StructField("family", _S),
@@ -78,6 +89,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "count_records": COUNT_RECORDS,
     "length_records": LENGTH_RECORDS,
     "life_history": LIFE_HISTORY,
+    "sample_covariates": SAMPLE_COVARIATES,
 }
 
 # Tables that carry one synthesis per partition once staged.

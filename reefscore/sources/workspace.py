@@ -9,11 +9,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
+#: The folders that this session's intermediate results are stored in.
+_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _configured_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get(_CONF_KEY, None)
@@ -60,11 +64,21 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     This computes ``df`` once and cuts its lineage: later stages read the stored files, a lost
     executor costs a re-read instead of a recomputation from the raw tables, and every consumer
     of the result shares one copy.  Each call writes a fresh folder, which Hadoop deletes when
-    the session's JVM ends: results are read lazily, so it cannot go earlier.
+    the session's JVM ends: results are read lazily, so it cannot go earlier by itself.  Call
+    ``discard`` once nothing will read it any more.
     """
     spark = df.sparkSession
     path = job_dir(spark, "work", f"{name}-{uuid.uuid4().hex}")
     df.write.mode("errorifexists").parquet(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    _STORED[stored] = path
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Delete what ``materialize`` stored for these very DataFrames; what is derived from them can't be read any more."""
+    for df in stored:
+        folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(_STORED.pop(df))
+        folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)

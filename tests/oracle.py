@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "reefscore" / "plans" / "sql"
-TABLES = ("sample_metadata", "count_records", "length_records", "life_history")
+TABLES = ("sample_metadata", "count_records", "length_records", "life_history", "sample_covariates")
 
 
 def reference_sql(name: str) -> str:

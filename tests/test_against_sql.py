@@ -12,6 +12,8 @@ MODULES = [
     "reefscore.plans.scoring",
     "reefscore.plans.checking",
     "reefscore.plans.exploring",
+    "reefscore.plans.curating",
+    "reefscore.plans.modelling",
     "reefscore.plans.staging",
     "reefscore.streaming.ingest",
     "reefscore.streaming.species_totals",

@@ -119,29 +119,6 @@ def test_length_outliers_against_their_medians(spark):
     assert flagged == want and want
 
 
-def test_covariates_per_sample(spark, tmp_path):
-    root = data_dir("odd")
-    # A made-up habitat table for three samples, keyed like the archive.
-    urls = [r[0] for r in read_table(spark, root, "sample_metadata", "21").select("sample_url").distinct().limit(3).collect()]
-    habitat = spark.createDataFrame([(u, "reef", 12.5) for u in urls], "sample_url string, habitat string, relief double")
-    habitat.write.parquet(str(tmp_path / "habitat.parquet"))
-    out = exploring.attach_covariates(spark, root, covariates=str(tmp_path / "habitat.parquet")).collect()
-    metadata = {r["sample_url"]: r for r in latest_uploads(read_table(spark, root, "sample_metadata", "21")).collect()}
-    assert len(out) == len(metadata)
-    for r in out:
-        m = metadata[r["sample_url"]]
-        assert r["habitat"] == ("reef" if r["sample_url"] in urls else None)
-        text = m["date_time"]
-        if r["year"] is not None:
-            assert (r["year"], r["month"], r["local_hour"]) == (int(text[:4]), int(text[5:7]), int(text[11:13]))
-        depth = m["depth_m"]
-        try:
-            want = float(depth.strip()) if depth is not None and depth.strip().replace(".", "", 1).lstrip("+-").isdigit() else None
-        except ValueError:
-            want = None
-        assert r["depth_m"] == (None if want == 0 else want)
-
-
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 def test_rejected_counts_by_annotator_add_up_to_score_5(spark, scale):
     root = data_dir(scale)
