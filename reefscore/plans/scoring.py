@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reefscore.operators import reconcile, survey
 from reefscore.operators.relational import natural_join
 from reefscore.operators.scorecard import ScoreInputs, campaign_scores, score_inputs, scorecard
+from reefscore.operators.trend import monthly_scores
 from reefscore.sources import SCORE_COLUMNS, job_dir, latest_uploads, load_inputs, read_table, write_table
 
 DEFAULT_SYNTHESIS = "21"
@@ -148,6 +149,15 @@ def synthesis_score_summary(spark: SparkSession, root: str) -> DataFrame:
     return card.groupBy("synthesis_id").agg(F.count(F.lit(1)).alias("campaigns"), *means)
 
 
+def score_trend_by_upload_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per synthesis and month with an upload, the score summary over the uploads received by the end of that month.
+
+    Shows whether data quality improves as corrections arrive.  Later uploads never change an earlier month.
+    """
+    tables = (read_table(spark, root, name) for name in ("sample_metadata", "count_records", "length_records", "life_history"))
+    return monthly_scores(*tables)
+
+
 # Direction of each score: True when a low value is bad.
 LOW_IS_WORSE = {
     "metadata_format": True,
@@ -228,6 +238,7 @@ JOB_NAMES = (
     "quality_scorecard_rowwise",
     "scorecard_all_syntheses",
     "synthesis_score_summary",
+    "score_trend_by_upload_month",
     "worst_campaigns_by_score",
     "carnivore_maxn_by_sample",
 )
