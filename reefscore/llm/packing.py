@@ -28,6 +28,8 @@ BLOCK_PIECES = 1024
 PIECE_TOKENS = 512
 #: The vocabulary's split into units that merges never cross.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: The vocabulary's own mark for the end of a text.  A text that holds it means this token.
+MARK = {"<|endoftext|>": 50256}
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -81,14 +83,14 @@ def byte_pair_encoder(folder: str) -> Callable[[str], bytes]:
 
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: np.array(encoding.encode_ordinary(text), dtype="<u4").tobytes()
+    encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=MARK)
+    return lambda text: np.array(encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
 
 
 def pack(
     docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 2048, end_id: int = 1, with_ids: bool = False
 ) -> DataFrame:
-    """Pack ``docs`` (doc_id, text) into sequences of at most ``capacity`` tokens.
+    """Pack ``docs`` (doc_id: integer, text) into sequences of at most ``capacity`` tokens.
 
     Returns one row per piece: its place in the document (``start``, ``length``) and in its
     sequence (``sequence_id``, ``offset``), the checksum of its ids and the document's token

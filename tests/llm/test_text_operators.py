@@ -156,6 +156,13 @@ def test_packing_round_trip(docs, none):
     assert pack(none).count() == 0
 
 
+def test_packing_knows_the_end_mark(spark):
+    import zlib
+
+    row = pack(spark.createDataFrame([(5, "a<|endoftext|>b")], "doc_id long, text string"), with_ids=True).collect()[0]
+    assert row.ids == [64, 50256, 65, 1] and row.ids_crc32 == zlib.crc32(np.array(row.ids, "<u4").tobytes())
+
+
 def test_windows_are_nearly_equal():
     sizes = np.random.default_rng(0).integers(1, 512, 1000)
     window, _ = fill_windows(sizes, 2048)
