@@ -25,9 +25,9 @@ from reefscore.sources.workspace import materialize
 LONGEST = 4
 CHUNK = 4 << 20
 #: First bits of a permuted phrase.  The rows of one quotient are merged by one task.
-QUOTIENT = 14
+QUOTIENT = 13
 #: Counters that a task holds before it writes them out.
-HELD = 3 << 19
+HELD = 3 << 20
 #: Words are numbered within this many groups, so that no task numbers them all.
 GROUPS = 1024
 
