@@ -135,16 +135,17 @@ def _buckets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     level = level.select("id", "x.run", F.explode("x.picked").alias("gram")).select("id", "run", F.xxhash64("run", "gram").alias("bucket"))
     found = edges = None
     for depth in range(1, LEVELS + 1):
-        level = materialize(level.join(_different(level), "bucket"), "buckets")
+        different = _different(level).alias("d").join(sets.alias("s"), F.expr(f"d.pivot = s.id AND d.members > {BUCKET}"), "left")
+        different = different.select("d.*", F.col("s.sketch").alias("pivot_sketch"))
+        level = materialize(level.join(different, "bucket"), "buckets")
         large = level.where(f"members > {BUCKET}")
         done = (level if depth == LEVELS else level.where(f"members <= {BUCKET}")).select("bucket", "id", "members")
         found = found.union(done) if found else done
         if depth == LEVELS or large.isEmpty():
             break
-        pivots = large.select("bucket", "pivot").distinct().join(sets.select(F.col("id").alias("pivot"), F.col("sketch").alias("pivot_sketch")), "pivot").select("bucket", "pivot_sketch")
         next_picks = F.array(*[picks[r * LEVELS + depth] for r in range(RUNS)]).alias("next_picks")
         compared = materialize(
-            large.join(pivots, "bucket").join(sets.select("id", "sketch", next_picks), "id")
+            large.join(sets.select("id", "sketch", next_picks), "id")
             .select("id", "run", "bucket", "pivot", F.get("next_picks", F.col("run")).alias("picked"), "sketch", "pivot_sketch")
             .mapInArrow(_to_pivot, "id long, run int, bucket long, pivot long, picked array<long>, near double"),
             "near-pivots",
@@ -266,6 +267,7 @@ def join_similar(docs: DataFrame) -> DataFrame:
     named = rows.where("id IS NOT NULL AND size > 0")
     copies = materialize(named.groupBy("size", "key1", "key2").agg(F.min("id").alias("id")), "copies")
     sets = named.join(copies, ["size", "key1", "key2", "id"], "left_semi").dropDuplicates(["id", "key1", "key2"])
+    sets = materialize(sets.drop("size", "key1", "key2"), "distinct-sets")
     buckets, near = _buckets(sets)
     buckets = in_blocks(buckets, "bucket", "members", BUCKET).select("task", "id")
     candidates = buckets.join(sets.select("id", "sketch"), "id").repartition("task").sortWithinPartitions("task")

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reefscore.llm import language_model, repeats
+from reefscore.llm import language_model, repeats, similarity
 from reefscore.llm.benchmarks import common_subsequence, find_leaks
 from reefscore.llm.components import components
 from reefscore.llm.language import fit, identify
@@ -90,6 +90,22 @@ def test_similar_documents_against_brute_force(docs, none):
     assert join_similar(none).count() == 0
 
 
+def test_links_are_whole_when_buckets_are_split(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BUCKET", 8)
+    rng = random.Random(31)
+    common, texts = invented(32, 12), []
+    for i in range(40):
+        own = invented(300 + i, 80).split()
+        for _ in range(rng.randint(1, 8)):
+            texts.append(" ".join([*own, common]))
+            own[rng.randrange(len(own))] = f"new{rng.randrange(1000)}"
+    sets = [frozenset(zip(*(t.split()[k:] for k in range(5)))) for t in texts]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    for r in join_similar(table).collect():
+        own = sets[r.doc_id]
+        assert r.n_links == len({s for s in sets if s != own and len(s & own) >= 0.8 * len(s | own)})
+
+
 def test_components(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3), (9, 8), (5, 5), (3, 1), (None, 4), (10, 3)], "a long, b long")
     assert {tuple(r) for r in components(edges).collect()} == {(1, 1), (2, 1), (3, 1), (10, 1), (8, 8), (9, 8)}
