@@ -57,6 +57,18 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Recor
         yield int.from_bytes(blake2b(name, digest_size=8).digest(), "little", signed=True), rows, data, bounds
 
 
+def _write_numbers(numbers: np.ndarray) -> bytes:
+    """All highest bytes first, then all second ones, and so on.
+
+    Of sorted keys and of counts the higher ones hardly change from number to number, so this compresses well.
+    """
+    return np.ascontiguousarray(numbers.astype(">u8").view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _read_numbers(raw: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(">u8")[:, 0].astype(np.uint64)
+
+
 def _asker(slices: int):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, rows, data, bounds in _numbered(batches):
@@ -68,7 +80,7 @@ def _asker(slices: int):
             cuts = np.searchsorted(piece, np.arange(slices + 1))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(slices, chunk)), pa.array(np.arange(slices), pa.int32()),
-                 pa.array([keys[i:j].tobytes() for i, j in zip(cuts, cuts[1:])]), pa.array([counts[i:j].tobytes() for i, j in zip(cuts, cuts[1:])])],
+                 pa.array([_write_numbers(keys[i:j]) for i, j in zip(cuts, cuts[1:])]), pa.array([_write_numbers(counts[i:j]) for i, j in zip(cuts, cuts[1:])])],
                 names=["chunk", "slice", "keys", "counts"],
             )
 
@@ -81,15 +93,15 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = rows["slice"].to_numpy()
         for s in np.unique(slices):
             part = rows.filter(pa.array(slices == s))
-            keys = [np.frombuffer(x, np.uint64) for x in part["keys"].to_pylist()]
+            keys = [_read_numbers(x) for x in part["keys"].to_pylist()]
             known, place = np.unique(np.concatenate(keys), return_inverse=True)
-            own = np.concatenate([np.frombuffer(x, np.int32) for x in part["counts"].to_pylist()])
+            own = np.concatenate([_read_numbers(x) for x in part["counts"].to_pylist()])
             total = np.bincount(place, weights=own, minlength=len(known))
             single = (known & np.uint64(1)) == 1
-            answers = np.split(total[place].astype(np.float32), np.cumsum([len(k) for k in keys])[:-1])
+            answers = np.split(total[place], np.cumsum([len(k) for k in keys])[:-1])
             once = np.arange(len(keys)) == 0
             yield pa.RecordBatch.from_arrays(
-                [part["chunk"].combine_chunks(), part["slice"].combine_chunks(), pa.array([a.tobytes() for a in answers]),
+                [part["chunk"].combine_chunks(), part["slice"].combine_chunks(), pa.array([_write_numbers(a) for a in answers]),
                  pa.array(once * int((single & (total > 0)).sum())), pa.array(once * int(total[single].sum()))],
                 names=["chunk", "slice", "counts", "n_words", "n_tokens"],
             )
@@ -117,7 +129,7 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             bounds = np.concatenate(([0], np.cumsum(np.where(train, lengths, -1 - lengths))))
             found, first = tokens(np.frombuffer(part["counts"][0].as_py(), np.uint8), bounds)
             keys, place = _keys(found)
-            counts = np.concatenate([np.frombuffer(x, np.float32) for x in part["counts"][1:].to_pylist()] or [[]]).astype(np.float64)
+            counts = np.concatenate([_read_numbers(x) for x in part["counts"][1:].to_pylist()] or [[]]).astype(np.float64)
             if len(counts) != len(keys):
                 raise RuntimeError("the documents were not read in the same chunks twice; their files changed meanwhile")
             word, pair = counts[place[: len(found)]], counts[place[len(found) :]]
