@@ -30,7 +30,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SPLIT = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 TEXT_BYTES = 1 << 20
 #: Words encoded by one query, tokens decoded by one, and words whose ids a Python worker remembers.
-WORDS, TOKENS, REMEMBERED = 1 << 15, 1 << 18, 1 << 20
+WORDS, TOKENS, REMEMBERED = 1 << 14, 1 << 17, 1 << 19
 
 MERGES = """
 CREATE TABLE merges AS
