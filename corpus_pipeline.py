@@ -17,15 +17,27 @@ from reefscore.llm.similarity import join_similar
 from reefscore.sources.workspace import materialize
 
 
+def _packed_columns(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but doc_id and text in one, so that none can clash with what an operator adds."""
+    others = [F.col(c).alias(f"c{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(True).alias("c"), *others).alias("others"))
+
+
+def _unpacked_columns(packed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return packed.select(*[c if c in ("doc_id", "text") else F.col(f"others.c{i}").alias(c) for i, c in enumerate(docs.columns)])
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep documents whose language is recognised; unknown and ambiguous ones go."""
-    found = identify(docs, fit(docs), tuple(docs.columns))
-    return found.where("lang_pred != 'und' AND NOT ambiguous").select(*docs.columns)
+    found = identify(_packed_columns(docs), fit(docs), ("doc_id", "text", "others"))
+    return _unpacked_columns(found.where("lang_pred != 'und' AND NOT ambiguous"), docs)
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Take out lines that an earlier document or line already has; documents left without a word go."""
-    cut = drop_repeated_lines(docs).where(F.col("doc_id").isNull() | F.col("text").rlike("[^\\x20\\x09-\\x0D]"))
+    cut = drop_repeated_lines(_packed_columns(docs)).where(F.col("doc_id").isNull() | F.col("text").rlike("[^\\x20\\x09-\\x0D]"))
+    cut = _unpacked_columns(cut, docs)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(*docs.columns)
