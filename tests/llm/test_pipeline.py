@@ -15,6 +15,6 @@ def test_columns_that_operators_also_use_come_through(spark):
     rows.append((40, "123 456", "left", 40, "r40", None))
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score int, removed string, n_lines string")
     for _, stage in STAGES[:2]:
-        kept = stage(spark, docs, "")
-        assert kept.columns == docs.columns
-        assert sorted(tuple(r) for r in kept.collect()) == rows[:40]
+        columns, docs = docs.columns, stage(spark, docs, "")
+        assert docs.columns == columns
+        assert sorted(tuple(r) for r in docs.collect()) == rows[:40]
