@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
+#: Makes Spark delete a query's shuffle files as soon as the query has ended.
+_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: The folders that this session's intermediate results are stored in.
 _STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -63,13 +66,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
     This computes ``df`` once and cuts its lineage: later stages read the stored files, a lost
     executor costs a re-read instead of a recomputation from the raw tables, and every consumer
-    of the result shares one copy.  Each call writes a fresh folder, which Hadoop deletes when
+    of the result shares one copy.  What was shuffled on the way is deleted at once, since nothing
+    reads it again.  Each call writes a fresh folder, which Hadoop deletes when
     the session's JVM ends: results are read lazily, so it cannot go earlier by itself.  Call
     ``discard`` once nothing will read it any more.
     """
     spark = df.sparkSession
     path = job_dir(spark, "work", f"{name}-{uuid.uuid4().hex}")
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(_CLEANUP_KEY, "false")
+    spark.conf.set(_CLEANUP_KEY, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP_KEY, before)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     stored = spark.read.parquet(path)
