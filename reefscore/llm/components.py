@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reefscore.sources.workspace import materialize
+from reefscore.sources.workspace import discard, materialize
 
 
 def _star(edges: DataFrame, large: bool) -> DataFrame:
@@ -42,7 +42,8 @@ def components(edges: DataFrame) -> DataFrame:
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges = materialize(edges, "edges")
     while _unsettled(edges):
-        edges = materialize(_star(_star(edges, True), False), "edges")
+        before, edges = edges, materialize(_star(_star(edges, True), False), "edges")
+        discard(before)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
     )

@@ -19,7 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from reefscore.llm.arrays import SPACES, chunks, mix, running_hash, runs, span_hash, whole_runs
 from reefscore.llm.components import components
 from reefscore.llm.similarity import BLOCK, BUCKET, SIMILARITY, in_blocks, likely_links
-from reefscore.sources.workspace import materialize
+from reefscore.sources.workspace import discard, materialize
 
 CHARS = 7
 #: Bands and rows: lines of similarity 0.8 meet in a band with 99.98 %.  Sketches have 64 values, for which the
@@ -218,26 +218,32 @@ def likely_groups(docs: DataFrame) -> DataFrame:
     """(node, root) for lines, by their hash, that share a band and whose sketches agree."""
     lines = materialize(docs.select("text").mapInArrow(_signatures, "line long, sketch binary, bands array<long>"), "line-signatures")
     bands = lines.select(F.col("line").alias("id"), F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("band")
-    shared = materialize(bands.join(shared, "band").distinct(), "shared-bands")
+    repeated = bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("band")
+    repeated = materialize(repeated, "repeated-bands")
+    shared = materialize(bands.join(repeated, "band").distinct(), "shared-bands")
     sizes = shared.groupBy("band").agg(F.count("*").alias("members"))
     tasks = in_blocks(shared.join(sizes, "band"), "band", "members", BUCKET).select("task", "id")
     sketches = lines.select(F.col("line").alias("id"), "sketch").join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
     dealt = tasks.join(sketches, "id").repartition("task").sortWithinPartitions("task")
-    return components(dealt.mapInArrow(likely_links, "a long, b long"))
+    groups = components(dealt.mapInArrow(likely_links, "a long, b long"))
+    discard(lines, repeated, shared)
+    return groups
 
 
 def similar_lines(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
     """(node, root) for every line, by its hash, that is nearly equal to another one."""
-    groups = materialize(likely_groups(docs), "likely-lines")
-    groups = groups.join(groups.groupBy("root").agg(F.count("*").alias("members")), "root")
+    likely = materialize(likely_groups(docs), "likely-lines")
+    groups = likely.join(likely.groupBy("root").agg(F.count("*").alias("members")), "root")
     where = occurrences.join(groups, F.col("line") == F.col("node")).groupBy("node", "root", "members").agg(F.min(F.struct("doc_id", "number")).alias("at"))
-    tasks = in_blocks(materialize(where, "line-groups").withColumnRenamed("node", "id"), "root", "members", BLOCK)
+    where = materialize(where, "line-groups")
+    tasks = in_blocks(where.withColumnRenamed("node", "id"), "root", "members", BLOCK)
     wanted = tasks.select("at.*", F.struct("at.number", "task", "id", "block", "across").alias("w")).groupBy("doc_id").agg(F.collect_list("w").alias("wanted"))
     lines = docs.select("doc_id", "text").join(wanted, "doc_id").select("text", "wanted").mapInArrow(
         _wanted_lines, "task long, id long, block int, across boolean, line binary"
     )
-    return components(lines.repartition("task").sortWithinPartitions("task", "id").mapInArrow(_joined, "a long, b long"))
+    groups = components(lines.repartition("task").sortWithinPartitions("task", "id").mapInArrow(_joined, "a long, b long"))
+    discard(likely, where)
+    return groups
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -255,6 +261,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     same = similar_lines(named, occurrences)
     grouped = occurrences.join(same, F.col("line") == F.col("node"), "left").select("doc_id", "number", F.coalesce("root", "line").alias("line"))
     grouped = materialize(grouped, "grouped-lines")
+    discard(occurrences)
     kept = grouped.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("kept"), F.count("*").alias("n")).where("n > 1")
     removed = (
         grouped.join(kept, "line").where("struct(doc_id, number) != kept").groupBy("doc_id").agg(F.collect_list("number").alias("removed"))
