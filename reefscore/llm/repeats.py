@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reefscore.llm.arrays import chunks, running_hash, runs, span_hash, whole_runs
-from reefscore.sources.workspace import materialize
+from reefscore.sources.workspace import discard, materialize
 
 SPAN = 50
 CORE = 20
@@ -117,13 +117,32 @@ def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct hashes of every document."""
+    for rows, data, bounds in chunks(batches):
+        task, _, _, row = _filed(data, bounds)
+        order = np.lexsort((task, row))
+        task, row = task[order], row[order]
+        first = np.flatnonzero(np.concatenate(([True], (task[1:] != task[:-1]) | (row[1:] != row[:-1]))))[: len(task)]
+        yield pa.RecordBatch.from_arrays([pa.array(task[first]), rows.column("doc_id").take(pa.array(row[first]))], names=["task", "doc_id"])
+
+
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text around those hashes of a document that are in its ``small`` or ``large`` ones."""
     for rows, data, bounds in chunks(batches):
         task, first, last, row = _filed(data, bounds)
+        cuts = np.searchsorted(row, np.arange(len(rows) + 1))
+        size = np.zeros(len(task), dtype=np.int8)
+        for kind, name in enumerate(("small", "large"), 1):
+            lists = rows.column(name)
+            for k in range(len(rows)):
+                own = slice(cuts[k], cuts[k + 1])
+                size[own][np.isin(task[own], lists[k].values.to_numpy())] = kind
+        held = np.flatnonzero(size)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(task), rows.column("doc_id").take(pa.array(row)), pa.array(first - bounds[row]),
-             pa.array([data[i : j + SPAN].tobytes() for i, j in zip(first, last)], pa.binary())],
-            names=["task", "doc_id", "start", "piece"],
+            [pa.array(task[held]), pa.array(size[held] == 2), rows.column("doc_id").take(pa.array(row[held])), pa.array((first - bounds[row])[held]),
+             pa.array([data[i : j + SPAN].tobytes() for i, j in zip(first[held], last[held])], pa.binary())],
+            names=["task", "large", "doc_id", "start", "piece"],
         )
 
 
@@ -147,6 +166,17 @@ def repeated_starts(pieces: dict[bytes, int]) -> dict[bytes, list[tuple[int, int
     return found
 
 
+def _merged(starts: list[int]) -> list[tuple[int, int]]:
+    """Ranges covered by the strings that begin at ascending ``starts``; those of neighbours are one."""
+    ranges: list[tuple[int, int]] = []
+    for at in starts:
+        if ranges and at <= ranges[-1][1]:
+            ranges[-1] = (ranges[-1][0], at + SPAN)
+        else:
+            ranges.append((at, at + SPAN))
+    return ranges
+
+
 def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Byte ranges (start, end) of documents whose strings a smaller doc_id has."""
     for rows in whole_runs(batches, "task"):
@@ -163,7 +193,8 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     if owners[piece[k]] < doc[k]:
                         out.append((doc[k], start[k], start[k] + len(piece[k])))
                 else:
-                    out += [(doc[k], start[k] + at, start[k] + at + SPAN) for at, owner in known[piece[k]] if owner < doc[k]]
+                    starts = sorted(at for at, owner in known[piece[k]] if owner < doc[k])
+                    out += [(doc[k], start[k] + i, start[k] + j) for i, j in _merged(starts)]
         columns = list(zip(*out)) or [(), (), ()]
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "end"])
 
@@ -180,8 +211,14 @@ def _covered_one_by_one(pieces: DataFrame) -> DataFrame:
     )
     owners = strings.groupBy("string").agg(F.min("owner").alias("least"))
     known = strings.drop("owner").join(owners, "string").groupBy("piece").agg(F.collect_list(F.struct("at", "least")).alias("known"))
-    found = pieces.join(known, "piece").select("doc_id", "start", F.explode("known").alias("k")).where("k.least < doc_id")
-    return found.selectExpr("doc_id", "start + k.at AS start", f"start + k.at + {SPAN} AS end")
+    found = pieces.join(known, "piece").selectExpr("doc_id", "start", "array_sort(transform(filter(known, k -> k.least < doc_id), k -> k.at)) AS at")
+    # Strings that start next to each other are one range.
+    ends = found.selectExpr(
+        "doc_id", "start",
+        "filter(at, (a, i) -> i = 0 OR get(at, i - 1) < a - 1) AS first",
+        "filter(at, (a, i) -> i = size(at) - 1 OR get(at, i + 1) > a + 1) AS last",
+    )
+    return ends.selectExpr("doc_id", "start", "explode(arrays_zip(first, last)) AS r").selectExpr("doc_id", "start + r.first AS start", f"start + r.last + {SPAN} AS end")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,14 +252,21 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     hashes = named.mapInArrow(_hashes, "task long, low long, high long, size long")
     shared = hashes.groupBy("task").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("size").alias("size"))
     shared = materialize(shared.where("low < high").select("task", "size"), "shared-hashes")
-    pieces = named.mapInArrow(_pieces, "task long, doc_id long, start long, piece binary")
-    small, large = (shared.where(bound).select("task") for bound in (F.col("size") <= GROUP_BYTES, F.col("size") > GROUP_BYTES))
-    ranges = pieces.join(small, "task").repartition("task").sortWithinPartitions("task").mapInArrow(_covered, "doc_id long, start long, end long")
-    if not large.isEmpty():
-        ranges = ranges.union(_covered_one_by_one(materialize(pieces.join(large, "task").drop("task"), "frequent-text")))
-    gathered = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    # Only text around shared hashes is moved, so each document is told which of its own are shared.
+    held = named.mapInArrow(_holders, "task long, doc_id long").join(shared, "task")
+    held = held.groupBy("doc_id").agg(
+        *(F.collect_set(F.when(bound, F.col("task"))).alias(name) for name, bound in (("small", F.col("size") <= GROUP_BYTES), ("large", F.col("size") > GROUP_BYTES)))
+    )
+    held = materialize(held, "shared-by-document")
+    pieces = named.join(held, "doc_id").mapInArrow(_pieces, "task long, large boolean, doc_id long, start long, piece binary")
+    pieces = materialize(pieces, "shared-text")
+    discard(shared, held)
+    ranges = pieces.where("NOT large").repartition("task").sortWithinPartitions("task").mapInArrow(_covered, "doc_id long, start long, end long")
+    ranges = ranges.union(_covered_one_by_one(pieces.where("large")))
+    ranges = materialize(ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")), "repeated-ranges")
+    discard(pieces)
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    return docs.join(gathered, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(_cut, schema)
+    return docs.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(_cut, schema)
 
 
 def unrepeated_documents(spark: SparkSession, tables: str) -> DataFrame:
