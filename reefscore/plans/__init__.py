@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from reefscore.plans import checking, curating, exploring, modelling, scoring, staging
+from reefscore.plans import checking, community, curating, exploring, modelling, scoring, staging
 
 
 def all_jobs() -> dict:
@@ -13,7 +13,7 @@ def all_jobs() -> dict:
     from reefscore.streaming import ingest, metadata_stream, scorecard_stream, species_totals
 
     jobs = {}
-    for module in (scoring, checking, curating, exploring, modelling, staging, ingest, species_totals, metadata_stream, scorecard_stream):
+    for module in (scoring, checking, community, curating, exploring, modelling, staging, ingest, species_totals, metadata_stream, scorecard_stream):
         for name in getattr(module, "JOB_NAMES", ()):
             jobs[name] = getattr(module, name)
     return jobs

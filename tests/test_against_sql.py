@@ -12,6 +12,7 @@ MODULES = [
     "reefscore.plans.scoring",
     "reefscore.plans.checking",
     "reefscore.plans.exploring",
+    "reefscore.plans.community",
     "reefscore.plans.curating",
     "reefscore.plans.modelling",
     "reefscore.plans.staging",
