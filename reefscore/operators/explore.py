@@ -148,21 +148,24 @@ def fill_zeros(
     distinct taxa of ``fact``.  Existing rows pass through untouched (orphans and repeats
     included), so sums are unchanged and a second fill adds nothing.
 
-    The grid of samples by taxa is the output itself and is large by nature, so it is built as
-    an equi-join spread over ``buckets`` hash buckets of the taxa (each sample is replicated
-    once per bucket) instead of a single cartesian product, and the present pairs are removed
-    with a null-safe anti join against distinct (sample, taxon) pairs.
+    The grid of samples by taxa is the output itself and is large by nature, so it is neither
+    shuffled nor sent anywhere: a sample travels as one row with the taxa it has, meets the taxa
+    in ``buckets`` lists, and what it lacks of a list is written out where it is found.  The left
+    join keeps Spark from broadcasting the samples, which it takes for as few as before they were
+    spread over the buckets.
     """
     zero_columns = zero_columns or {}
-    taxa = fact.select(*TAXON).distinct().withColumn(
-        "__bucket", F.pmod(F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000")) for c in TAXON]), F.lit(buckets))
+    taxon = F.struct(*TAXON)
+    bucket = F.pmod(F.xxhash64(*[F.coalesce(F.col(c), F.lit("\u0000")) for c in TAXON]), F.lit(buckets)).cast("int")
+    taxa = fact.select(*TAXON).distinct().groupBy(bucket.alias("__bucket")).agg(F.collect_list(taxon).alias("__taxa"))
+    seen = fact.select("sample_url", F.struct(bucket.alias("bucket"), taxon.alias("taxon")).alias("__seen"))
+    listed = samples.select("sample_url", F.lit(True).alias("__listed"))
+    each = listed.unionByName(seen, allowMissingColumns=True).groupBy("sample_url").agg(
+        F.bool_or("__listed").alias("__listed"), F.collect_set("__seen").alias("__seen")
     )
-    spread = samples.select("sample_url").distinct().withColumn(
-        "__bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
-    )
-    grid = spread.join(taxa, "__bucket").drop("__bucket")
-    present = fact.select("sample_url", *TAXON).distinct()
-    missing = natural_join(grid, present, "left_anti", ["sample_url", *TAXON])
+    spread = each.where("__listed").select("sample_url", "__seen", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("__bucket"))
+    spread = spread.withColumn("__seen", F.expr("transform(filter(__seen, s -> s.bucket = __bucket), s -> s.taxon)"))
+    missing = spread.join(taxa, "__bucket", "left").select("sample_url", F.inline(F.array_except("__taxa", "__seen")))
     types = dict(fact.dtypes)
     fills = []
     for c in fact.columns:

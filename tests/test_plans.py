@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from conftest import data_dir
 
 from reefscore.plans import checking, exploring, scoring
@@ -43,3 +45,25 @@ def test_no_python_in_exploring_jobs(spark):
     ):
         plan = plan_of(df)
         assert "EvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def shuffles_of(spark, make, column: str) -> int:
+    """How many shuffles of the planned query move ``column``; shared ones count once."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = make()._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    return len(re.findall(rf"\n\(\d+\) Exchange\s*\nInput \[\d+\]: \[[^\n]*\b{column}#", text))
+
+
+def test_zero_filling_broadcasts_no_samples(spark):
+    df = exploring.zero_filled_counts(spark, data_dir("sf0.001"))
+    text = df._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    sent = re.findall(r"BroadcastExchange\s*\nInput \[\d+\]: \[([^\n]*)\]", text)
+    assert sent and not [columns for columns in sent if "sample_url" in columns]
+
+
+def test_scorecard_tallies_counts_beside_lengths_once(spark):
+    assert shuffles_of(spark, lambda: scoring.build_scorecard(spark, data_dir("sf0.001")), "number_length") == 1
