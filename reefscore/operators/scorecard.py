@@ -134,8 +134,14 @@ def score_inputs(
 
 
 def scores_sql(by: Sequence[str], rowwise: bool, final: str) -> str:
-    """The score CTEs over ``meta``, ``ck``, ``lk`` and ``lh``, then ``final``."""
+    """The score CTEs over ``meta``, ``ck``, ``lk`` and ``lh``, then ``final``.
+
+    Counts meet their length totals on one struct, in which null equals null, so the totals are joined
+    where they were summed.  ``j`` tallies the outcome; all that read it keep its rows whole (``sl`` is
+    tested in sums, not in WHERE), which lets Spark compute it once.
+    """
     b = _by(by)
+    key = f"struct({b}campaignid, sample, family, genus, species)"
     pct = percent_sql
     errors = "t.rowwise_errors" if rowwise else "e.errors"
     carn_rows = "t.carn_rows > 0"
@@ -176,49 +182,52 @@ mask AS (
   FROM {{meta}} GROUP BY {b}campaignid
 ),
 rollup AS (
-  SELECT {b}campaignid, sample, family, genus, species,
+  SELECT k,
     CASE WHEN sum(n_rows) = sum(n_numbered) THEN sum(fish) END AS stereo_maxn,
     sum(n_measured) > 0 AS measured,
     CASE WHEN sum(n_measured_unnumbered) = 0 THEN sum(measured_fish) END AS number_length
-  FROM {{lk}} GROUP BY {b}campaignid, sample, family, genus, species
+  FROM (SELECT *, {key} AS k FROM {{lk}}) GROUP BY k
 ),
-j AS (
+beside AS (
   SELECT {_by(by, 'c')}c.campaignid, c.`count`, c.sl, c.sc, c.carn, r.stereo_maxn,
     coalesce(r.measured, false) AS measured, r.number_length
-  FROM {{ck}} c
-  LEFT JOIN rollup r ON {_by_eq(by, 'c', 'r')}c.campaignid <=> r.campaignid AND c.sample <=> r.sample
-    AND {_taxon_eq('c', 'r')}
-  WHERE c.sl
+  FROM (SELECT *, {key} AS k FROM {{ck}} WHERE sl) c LEFT JOIN rollup r ON c.k = r.k
   UNION ALL
   SELECT {_by(by)}campaignid, `count`, sl, sc, carn, CAST(NULL AS BIGINT) AS stereo_maxn,
     false AS measured, CAST(NULL AS BIGINT) AS number_length
   FROM {{ck}} WHERE NOT sl
 ),
+j AS (
+  SELECT {b}campaignid, `count`, sl, sc, carn, stereo_maxn, measured, number_length, count(1) AS n
+  FROM beside GROUP BY {b}campaignid, `count`, sl, sc, carn, stereo_maxn, measured, number_length
+),
 totals AS (
   SELECT {b}campaignid,
-    count(1) AS n_rows,
-    CASE WHEN count(`count`) = count(1) THEN sum(`count`) END AS total_count,
-    count_if(carn) AS carn_rows,
-    CASE WHEN count_if(carn AND `count` IS NULL) = 0 THEN sum(CASE WHEN carn THEN `count` END) END AS carn_total,
-    sum(CASE WHEN sc AND sl AND measured AND number_length > `count` THEN number_length - `count` END)
+    sum(n) AS n_rows,
+    CASE WHEN count_if(`count` IS NULL) = 0 THEN sum(n * `count`) END AS total_count,
+    sum(IF(carn, n, 0)) AS carn_rows,
+    CASE WHEN count_if(carn AND `count` IS NULL) = 0 THEN sum(CASE WHEN carn THEN n * `count` END) END AS carn_total,
+    sum(CASE WHEN sc AND sl AND measured AND number_length > `count` THEN n * (number_length - `count`) END)
       AS extra_lengths,
-    sum(CASE WHEN sc AND sl AND measured AND number_length < `count` THEN `count` - number_length END)
+    sum(CASE WHEN sc AND sl AND measured AND number_length < `count` THEN n * (`count` - number_length) END)
       AS extra_count,
-    sum(CASE WHEN carn AND sc AND sl AND measured AND number_length > `count` THEN number_length - `count` END)
+    sum(CASE WHEN carn AND sc AND sl AND measured AND number_length > `count` THEN n * (number_length - `count`) END)
       AS carn_extra_lengths,
-    sum(CASE WHEN carn AND sc AND sl AND measured AND number_length < `count` THEN `count` - number_length END)
+    sum(CASE WHEN carn AND sc AND sl AND measured AND number_length < `count` THEN n * (`count` - number_length) END)
       AS carn_extra_count,
-    count_if(sl AND NOT (`count` <=> stereo_maxn)) AS rowwise_errors
+    sum(IF(sl AND NOT (`count` <=> stereo_maxn), n, 0)) AS rowwise_errors
   FROM j GROUP BY {b}campaignid
 ),
-tallies AS (SELECT {b}campaignid, `count`, count(1) AS n FROM j WHERE sl GROUP BY {b}campaignid, `count`),
+tallies AS (
+  SELECT {b}campaignid, `count`, sum(IF(sl, n, 0)) AS n FROM j GROUP BY {b}campaignid, `count` HAVING sum(IF(sl, n, 0)) > 0
+),
 uncounted AS (
   SELECT {_by(by, 'm')}CAST(NULL AS BIGINT) AS v FROM {{meta}} m
   LEFT ANTI JOIN (SELECT DISTINCT {b}sample_url FROM {{ck}}) x ON {_by_eq(by, 'm', 'x')}m.sample_url = x.sample_url
   WHERE coalesce(m.successful_length = 'TRUE', false)
 ),
 vset AS (
-  SELECT {b}stereo_maxn AS v FROM j WHERE sl
+  SELECT {b}stereo_maxn AS v FROM j GROUP BY {b}stereo_maxn HAVING sum(IF(sl, n, 0)) > 0
   UNION
   SELECT {b}v FROM uncounted
 ),
