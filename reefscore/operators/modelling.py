@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from reefscore.functions import is_text, null_if, parse_decimal
 from reefscore.functions.columns import DATE_TIME_PATTERN
@@ -17,6 +19,8 @@ from reefscore.sources.tables import latest_uploads
 
 #: Newton steps until a maximum must have been reached, and the longest step, in standard deviations, that counts as none.
 STEPS, REACHED = 60, 1e-9
+#: Values of a curve's table that are worked out at a time.
+CELLS = 1 << 18
 
 
 def describe_samples(metadata: DataFrame, covariates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -144,28 +148,39 @@ def fit_poisson(rows: DataFrame, response: str, terms: Sequence[str]) -> DataFra
     return report((back @ beta).tolist(), error)
 
 
+def _curves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The expected taxa for 1 to ``size`` samples of each row, in stretches that fit in memory."""
+    for rows in batches:
+        keys = rows.schema.names[:-2]
+        for i, (size, seen) in enumerate(zip(rows.column("size").to_pylist(), rows.column("seen").to_pylist())):
+            found_in = np.array([s["found_in"] for s in seen or ()], dtype=float)[:, None]
+            taxa = np.array([s["taxa"] for s in seen or ()], dtype=float)
+            missed, highest = np.zeros((len(taxa), 1)), 0.0
+            step = max(1, CELLS // max(len(taxa), 16))
+            for first in range(1, size + 1, step):
+                drawn = np.arange(first, min(first + step, size + 1))
+                with np.errstate(divide="ignore"):
+                    missed = missed[:, -1:] + np.cumsum(np.log(np.maximum(size - found_in - drawn + 1, 0) / (size - drawn + 1)), axis=1)
+                # Rounding must not make the curve fall.
+                expected = np.maximum.accumulate(np.maximum(taxa @ (1 - np.exp(missed)), highest))
+                highest = expected[-1]
+                own = rows.select(keys).take(pa.array(np.full(len(drawn), i)))
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(drawn), pa.array(expected)], names=[*keys, "samples", "expected_taxa"])
+
+
 def expected_taxa(samples: DataFrame, present: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group ``keys``, the taxa expected among any number of its samples: (*keys, samples, expected_taxa).
 
     ``samples`` has a row per sample, ``present`` one per sample and taxon seen in it.  Taxa found in equally many
     samples are expected alike, so each such frequency is worked out once.  The chance that k samples miss a taxon
-    is a product over samples drawn one by one, summed as logarithms because its factors may be many.
+    is a product over samples drawn one by one, summed as logarithms because its factors may be many.  A group is
+    one row, its size and frequencies, until its curve is written out.
     """
     sizes = samples.groupBy(*keys).agg(F.count(F.lit(1)).alias("size"))
-    seen = present.groupBy(*keys, *TAXON).agg(F.count(F.lit(1)).alias("found_in"))
-    frequencies = seen.groupBy(*keys, "found_in").agg(F.count(F.lit(1)).alias("taxa"))
+    found = present.groupBy(*keys, *TAXON).agg(F.count(F.lit(1)).alias("found_in"))
+    frequencies = found.groupBy(*keys, "found_in").agg(F.count(F.lit(1)).alias("taxa"))
+    seen = frequencies.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("found_in", "taxa"))).alias("seen"))
     # A group without taxa still has a curve, of zeros.
-    both = natural_join(sizes, frequencies, "left", keys).fillna({"found_in": 0, "taxa": 0})
-    drawn = both.withColumn("samples", F.explode(F.sequence(F.lit(1).cast("long"), "size")))
-    names = ", ".join(f"`{c}`" for c in keys)
-    missed = drawn.selectExpr(
-        *keys, "samples", "taxa", "found_in", "size",
-        f"""CASE WHEN samples <= size - found_in THEN exp(sum(CASE WHEN samples <= size - found_in
-          THEN ln((size - found_in - samples + 1) / (size - samples + 1)) END)
-          OVER (PARTITION BY {names}, found_in ORDER BY samples ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) ELSE 0D END AS missed""",
-    )
-    curve = missed.groupBy(*keys, "samples").agg(F.sum(F.col("taxa") * (1 - F.col("missed"))).alias("expected"))
-    # Rounding must not make the curve fall.
-    return curve.selectExpr(
-        *keys, "samples", f"max(expected) OVER (PARTITION BY {names} ORDER BY samples ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS expected_taxa"
-    )
+    both = natural_join(sizes, seen, "left", keys).select(*keys, "size", "seen")
+    schema = StructType([*both.select(*keys).schema, StructField("samples", LongType()), StructField("expected_taxa", DoubleType())])
+    return both.mapInArrow(_curves, schema)

@@ -54,7 +54,9 @@ def species_accumulation_by_campaign(spark: SparkSession, root: str) -> DataFram
     by = ["synthesis_id"]
     metadata = latest_uploads(read_table(spark, root, "sample_metadata"), by)
     samples = metadata.where(is_text("successful_count", "TRUE")).select(*by, "campaignid", "sample_url")
-    seen = read_table(spark, root, "count_records").where("`count` > 0").select(*by, "sample_url", *TAXON).distinct()
+    # Hardly any rows repeat, so they are dealt out before they are compared: a task then holds its share, not a whole file's rows.
+    counted = read_table(spark, root, "count_records").where("`count` > 0").select(*by, "sample_url", *TAXON)
+    seen = counted.repartition(*by, "sample_url").distinct()
     return modelling.expected_taxa(samples, natural_join(seen, samples, "inner", [*by, "sample_url"]), [*by, "campaignid"])
 
 

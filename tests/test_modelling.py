@@ -107,3 +107,10 @@ def test_published_tables_hold_every_row_once(spark, tmp_path):
             both = kept.unionByName(aside.drop("verdict"))
             assert both.exceptAll(source).isEmpty() and source.exceptAll(both).isEmpty()
             assert {r.verdict: r.rows for r in report if r.table_name == name} == {"kept": kept.count(), **{r[0]: r[1] for r in aside.groupBy("verdict").count().collect()}}
+
+
+def test_accumulation_curve_is_written_out_last(spark):
+    samples = spark.createDataFrame([("A", f"u{i}") for i in range(4)], "campaignid string, sample_url string")
+    present = spark.createDataFrame([("A", "u0", "F", "G", "s")], "campaignid string, sample_url string, family string, genus string, species string")
+    plan = expected_taxa(samples, present, ["campaignid"])._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "Window" not in plan, "no shuffle or sort holds a row per sample and frequency"
