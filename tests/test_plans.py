@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from conftest import data_dir
 
 from reefscore.plans import checking, exploring, scoring
@@ -58,8 +59,9 @@ def shuffles_of(spark, make, column: str) -> int:
     return len(re.findall(rf"\n\(\d+\) Exchange\s*\nInput \[\d+\]: \[[^\n]*\b{column}#", text))
 
 
-def test_zero_filling_broadcasts_no_samples(spark):
-    df = exploring.zero_filled_counts(spark, data_dir("sf0.001"))
+@pytest.mark.parametrize("job", [exploring.zero_filled_counts, exploring.zero_filled_lengths])
+def test_zero_filling_broadcasts_no_samples(spark, job):
+    df = job(spark, data_dir("sf0.001"))
     text = df._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     sent = re.findall(r"BroadcastExchange\s*\nInput \[\d+\]: \[([^\n]*)\]", text)
     assert sent and not [columns for columns in sent if "sample_url" in columns]
