@@ -3,7 +3,7 @@
 Large-star and small-star steps alternate: each node's neighbours are handed to its smallest
 neighbour until every component is a star around its smallest node.  A node's minimum is
 aggregated before it is shuffled, and the joins that hand it on are splittable, so a hub does not
-end up in one task.
+end up in one task.  They are merge joins, as nodes are too many to be broadcast.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     if large:
         edges = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = edges.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-    near = edges.join(least, "a")
+    near = edges.join(least.hint("merge"), "a")
     if large:
         moved = near.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     else:

@@ -8,6 +8,9 @@ similar pair below the target.  Candidates are then verified on their whole sets
 
 Identical sets are merged first, so copies cost one comparison.  Groups larger than a block are
 compared block by block, each pair of blocks in a task of its own.
+
+Everything that is joined here grows with the documents, so all joins are merge joins: a broadcast
+would pass ids by the million through Spark's driver.
 """
 
 from __future__ import annotations
@@ -135,9 +138,9 @@ def _buckets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     level = level.select("id", "x.run", F.explode("x.picked").alias("gram")).select("id", "run", F.xxhash64("run", "gram").alias("bucket"))
     found = edges = None
     for depth in range(1, LEVELS + 1):
-        different = _different(level).alias("d").join(sets.alias("s"), F.expr(f"d.pivot = s.id AND d.members > {BUCKET}"), "left")
+        different = _different(level).alias("d").join(sets.alias("s").hint("merge"), F.expr(f"d.pivot = s.id AND d.members > {BUCKET}"), "left")
         different = different.select("d.*", F.col("s.sketch").alias("pivot_sketch"))
-        level = materialize(level.join(different, "bucket"), "buckets")
+        level = materialize(level.join(different.hint("merge"), "bucket"), "buckets")
         large = level.where(f"members > {BUCKET}")
         done = (level if depth == LEVELS else level.where(f"members <= {BUCKET}")).select("bucket", "id", "members")
         found = found.union(done) if found else done
@@ -145,13 +148,13 @@ def _buckets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
             break
         next_picks = F.array(*[picks[r * LEVELS + depth] for r in range(RUNS)]).alias("next_picks")
         compared = materialize(
-            large.join(sets.select("id", "sketch", next_picks), "id")
+            large.join(sets.select("id", "sketch", next_picks).hint("merge"), "id")
             .select("id", "run", "bucket", "pivot", F.get("next_picks", F.col("run")).alias("picked"), "sketch", "pivot_sketch")
             .mapInArrow(_to_pivot, "id long, run int, bucket long, pivot long, picked array<long>, near double"),
             "near-pivots",
         )
         copied = compared.groupBy("bucket").agg((2 * F.count_if(F.col("near") >= CLOSE) > F.count("*")).alias("copied"))
-        compared = compared.join(copied, "bucket")
+        compared = compared.join(copied.hint("merge"), "bucket")
         joined = compared.where(f"copied AND near >= {NEAR} AND id != pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
         edges = edges.union(joined) if edges else joined
         left = compared.where(f"NOT copied OR near < {CLOSE}").select("id", "run", "bucket", "picked").repartition("id")
@@ -266,23 +269,23 @@ def join_similar(docs: DataFrame) -> DataFrame:
     )
     named = rows.where("id IS NOT NULL AND size > 0")
     copies = materialize(named.groupBy("size", "key1", "key2").agg(F.min("id").alias("id")), "copies")
-    sets = named.join(copies, ["size", "key1", "key2", "id"], "left_semi").dropDuplicates(["id", "key1", "key2"])
+    sets = named.join(copies.hint("merge"), ["size", "key1", "key2", "id"], "left_semi").dropDuplicates(["id", "key1", "key2"])
     sets = materialize(sets.drop("size", "key1", "key2"), "distinct-sets")
     buckets, near = _buckets(sets)
     buckets = in_blocks(buckets, "bucket", "members", BUCKET).select("task", "id")
-    candidates = buckets.join(sets.select("id", "sketch"), "id").repartition("task").sortWithinPartitions("task")
+    candidates = buckets.join(sets.select("id", "sketch").hint("merge"), "id").repartition("task").sortWithinPartitions("task")
     groups = components(near.union(candidates.mapInArrow(likely_links, "a long, b long")))
-    groups = materialize(groups.join(groups.groupBy("root").agg(F.count("*").alias("members")), "root"), "groups")
+    groups = materialize(groups.join(groups.groupBy("root").agg(F.count("*").alias("members")).hint("merge"), "root"), "groups")
     tasks = in_blocks(groups.withColumnRenamed("node", "id"), "root", "members", BLOCK).select("task", "id", "block", "across")
-    texts = docs.join(tasks.select("id").distinct(), F.col("doc_id") == F.col("id")).select("id", "text")
-    whole = texts.join(tasks, "id").mapInArrow(_gram_rows, "task long, id long, block int, across boolean, grams array<long>")
+    texts = docs.join(tasks.select("id").distinct().hint("merge"), F.col("doc_id") == F.col("id")).select("id", "text")
+    whole = texts.join(tasks.hint("merge"), "id").mapInArrow(_gram_rows, "task long, id long, block int, across boolean, grams array<long>")
     links = verified_links(whole)
     classes = components(links)
     counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("n_links"))
-    known = copies.join(counts, "id", "left").join(classes.withColumnRenamed("node", "id"), "id", "left").select(
+    known = copies.join(counts.hint("merge"), "id", "left").join(classes.withColumnRenamed("node", "id").hint("merge"), "id", "left").select(
         "size", "key1", "key2", F.col("id").alias("copy_id"), F.coalesce("root", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
-    return rows.select("id", "size", "key1", "key2").join(known, ["size", "key1", "key2"], "left").select(
+    return rows.select("id", "size", "key1", "key2").join(known.hint("merge"), ["size", "key1", "key2"], "left").select(
         F.col("id").alias("doc_id"),
         F.expr("CASE WHEN id IS NOT NULL THEN coalesce(class_id, id) END").alias("class_id"),
         F.expr("CASE WHEN id IS NOT NULL THEN coalesce(copy_id, id) END").alias("copy_id"),

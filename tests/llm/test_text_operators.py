@@ -281,3 +281,8 @@ def test_personal_data_and_secrets(spark, none):
     secret = {r.doc_id: r for r in find_secrets(table).collect()}
     assert secret[1].spans == f"assign:{text.index('password')}:{len(text)}" and secret[2].n_assign == 0
     assert find_personal_data(none).count() == 0 and find_secrets(none).count() == 0
+
+
+def test_similarity_join_broadcasts_nothing(spark):
+    docs = spark.createDataFrame([(i, invented(i % 3, 30)) for i in range(9)], "doc_id long, text string")
+    assert "Broadcast" not in join_similar(docs)._jdf.queryExecution().executedPlan().toString()
