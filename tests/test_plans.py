@@ -68,4 +68,5 @@ def test_zero_filling_broadcasts_no_samples(spark, job):
 
 
 def test_scorecard_tallies_counts_beside_lengths_once(spark):
-    assert shuffles_of(spark, lambda: scoring.build_scorecard(spark, data_dir("sf0.001")), "number_length") == 1
+    for job in (scoring.build_scorecard, scoring.synthesis_score_summary):
+        assert shuffles_of(spark, lambda: job(spark, data_dir("sf0.001")), "number_length") == 1
