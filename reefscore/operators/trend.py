@@ -29,26 +29,34 @@ CAMPAIGN = [*SYNTHESIS, "campaignid"]
 SAMPLE = [*CAMPAIGN, "sample"]
 
 
-def accumulate(timed: DataFrame, keys: Sequence[str], values: Sequence[str], from_start: bool = False) -> DataFrame:
+def accumulate(timed: DataFrame, keys: Sequence[str], values: Sequence[str], from_start: bool = False, rare: bool = False) -> DataFrame:
     """Totals of ``values`` per ``keys`` over time, from rows that count in the months [start, stop).
 
     Returns (*keys, start, stop, *values), one row for each stretch of months without a change.  With
-    ``from_start`` the first stretch begins at month 0, with totals of zero.
+    ``from_start`` the first stretch begins at month 0, with totals of zero.  With ``rare`` keys, which few
+    rows share, rows are dealt out by key once instead of being summed by month before that.
     """
     changes = timed.select(*keys, F.col("start").alias("month"), *values)
     changes = changes.union(timed.where(F.col("stop") < NEVER).select(*keys, "stop", *[-F.col(v) for v in values]))
-    if from_start:
-        changes = changes.union(timed.select(*keys, F.lit(0), *[F.lit(0).cast("long") for _ in values]).distinct())
+    if rare:
+        changes = changes.repartition(*keys)
     monthly = changes.groupBy(*keys, "month").agg(*[F.sum(v).alias(v) for v in values])
     ordered = f"(PARTITION BY {', '.join(keys)} ORDER BY month"
-    return monthly.selectExpr(
-        *keys, "month AS start", f"lead(month, 1, {NEVER}) OVER {ordered}) AS stop", *[f"sum({v}) OVER {ordered} ROWS UNBOUNDED PRECEDING) AS {v}" for v in values]
+    totals = monthly.selectExpr(
+        *keys, "month AS start", f"lead(month, 1, {NEVER}) OVER {ordered}) AS stop", *[f"sum({v}) OVER {ordered} ROWS UNBOUNDED PRECEDING) AS {v}" for v in values],
+        f"row_number() OVER {ordered}) = 1 AS first",
     )
+    if not from_start:
+        return totals.drop("first")
+    own = f"struct(start, stop, {', '.join(values)})"
+    before = f"struct(0 AS start, start AS stop, {', '.join(f'0L AS {v}' for v in values)})"
+    return totals.selectExpr(*keys, f"inline(IF(first AND start > 0, array({before}, {own}), array({own})))")
 
 
 def overlapping(a: DataFrame, b: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows of equal ``keys`` (null matching null) over the months in which both count."""
-    same = " AND ".join([*(f"a.`{k}` <=> b.`{k}`" for k in keys), "a.start < b.stop", "b.start < a.stop"])
+    equal = {k: "<=>" if a.schema[k].nullable or b.schema[k].nullable else "=" for k in keys}
+    same = " AND ".join([*(f"a.`{k}` {sign} b.`{k}`" for k, sign in equal.items()), "a.start < b.stop", "b.start < a.stop"])
     joined = a.alias("a").join(b.alias("b"), F.expr(same), how)
     return joined.selectExpr(
         *[f"a.`{c}`" for c in a.columns if c not in ("start", "stop")], *[f"b.`{c}`" for c in b.columns if c not in (*keys, *a.columns)],
@@ -74,10 +82,13 @@ def keyed_over_time(facts: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def timed_counts(count: DataFrame, life_history: DataFrame, versions: DataFrame) -> DataFrame:
-    """Count rows, equal ones merged to ``n``."""
+    """Count rows, equal ones merged to ``n``.
+
+    They are dealt out by sample, so that what is later summed per sample is mostly summed before it is shuffled.
+    """
     carnivores = life_history.where(carnivore_sql()).select(*TAXON, F.lit(True).alias("carnivore")).distinct()
     listed = life_history.select(*TAXON, F.lit(True).alias("listed")).distinct()
-    merged = count.groupBy("synthesis_id", "sample_url", *TAXON, F.col("count").alias("maxn"), F.expr(MONTH).alias("start")).agg(F.count(F.lit(1)).alias("n"))
+    merged = count.repartition("synthesis_id", "sample_url").groupBy("synthesis_id", "sample_url", *TAXON, F.col("count").alias("maxn"), F.expr(MONTH).alias("start")).agg(F.count(F.lit(1)).alias("n"))
     flagged = natural_join(natural_join(merged, carnivores, "left", TAXON), listed, "left", TAXON).fillna(False, ["carnivore", "listed"])
     return keyed_over_time(flagged, versions)
 
@@ -95,12 +106,12 @@ LENGTHS = {
 
 
 def timed_lengths(length: DataFrame, life_history: DataFrame, versions: DataFrame) -> DataFrame:
-    """Length rows summed per sample, taxon and month of upload."""
+    """Length rows summed per sample, taxon and month of upload, dealt out by sample as counts are."""
     maxima = life_history.groupBy(*TAXON, F.expr(code_sql("caab_code")).alias("caab_code")).agg(F.collect_list("length_max_cm").alias("maxima"))
     rows = natural_join(length, maxima, "left", [*TAXON, "caab_code"]).withColumn(
         "over", F.expr("CASE WHEN maxima IS NULL THEN 0 ELSE size(filter(maxima, x -> length_mm > x * 10)) END")
     )
-    merged = rows.groupBy("synthesis_id", "sample_url", *TAXON, F.expr(MONTH).alias("start")).agg(*[F.expr(f"{sql} AS {name}") for name, sql in LENGTHS.items()])
+    merged = rows.repartition("synthesis_id", "sample_url").groupBy("synthesis_id", "sample_url", *TAXON, F.expr(MONTH).alias("start")).agg(*[F.expr(f"{sql} AS {name}") for name, sql in LENGTHS.items()])
     return keyed_over_time(merged, versions)
 
 
@@ -128,8 +139,11 @@ def campaign_changes(versions: DataFrame, counts: DataFrame, lengths: DataFrame)
     parts.append(lengths.select(*CAMPAIGN, "start", "stop", "length_rows", "numbered", "fish", "over_unnumbered", "over_fish"))
     # Scores 5 to 9: counts beside the lengths of the same sample and taxon, where lengths were uploaded.
     measures = ["length_rows", "numbered", "fish", "measured", "measured_unnumbered", "measured_fish"]
-    totals = accumulate(lengths, [*SAMPLE, *TAXON], measures, from_start=True)
-    beside = materialize(overlapping(counts.where("lengths_ok"), totals, [*SAMPLE, *TAXON], "left").selectExpr(
+    # As one struct, in which null equals null, the keys are joined where they were summed.
+    key = F.struct(*SAMPLE, *TAXON).alias("key")
+    totals = accumulate(lengths.select(key, "start", "stop", *measures), ["key"], measures, from_start=True, rare=True)
+    measured = counts.where("lengths_ok").select(key, *CAMPAIGN, "maxn", "n", "carnivore", "counts_ok", "start", "stop")
+    beside = materialize(overlapping(measured, totals, ["key"], "left").selectExpr(
         *CAMPAIGN, "maxn", "n", "carnivore", "start", "stop",
         "CASE WHEN length_rows > 0 AND length_rows = numbered THEN fish END AS stereo_maxn",
         "CASE WHEN counts_ok AND measured > 0 AND measured_unnumbered = 0 THEN measured_fish - maxn END AS beyond",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reefscore.functions import is_finite
 from reefscore.operators.scorecard import scorecard
-from reefscore.operators.trend import monthly_scores
+from reefscore.operators.trend import NEVER, accumulate, monthly_scores
 from reefscore.plans.scoring import score_trend_by_upload_month
 from reefscore.sources import SCORE_COLUMNS, latest_uploads, read_table
 
@@ -48,3 +48,12 @@ def test_later_uploads_change_no_earlier_month(spark):
     every = {(r[0], r[1]): r for r in monthly_scores(metadata, count, length, life).collect()}
     assert early and all(same(tuple(every[r[0], r[1]])[2:], tuple(r)[2:]) for r in early)
     assert monthly_scores(metadata.where("false"), count.where("false"), length.where("false"), life).count() == 0
+
+
+def test_totals_of_rare_keys_are_shuffled_once(spark):
+    timed = spark.createDataFrame([("a", 5, 9, 2), ("a", 7, NEVER, 1), (None, 3, NEVER, 4)], "k string, start int, stop int, v long")
+    totals = accumulate(timed, ["k"], ["v"], from_start=True, rare=True)
+    assert totals._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {tuple(r) for r in totals.collect()} == {
+        ("a", 0, 5, 0), ("a", 5, 7, 2), ("a", 7, 9, 3), ("a", 9, NEVER, 1), (None, 0, 3, 0), (None, 3, NEVER, 4)
+    }
