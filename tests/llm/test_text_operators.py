@@ -77,6 +77,30 @@ def test_repeats_against_brute_force(docs, none, monkeypatch, group_bytes):
     assert drop_repeats(none).count() == 0
 
 
+def test_repeats_with_a_shared_doc_id(spark):
+    quote = invented(20, 15)
+    rows = [(1, "before " + quote), (2, invented(21, 40) + quote), (2, quote + invented(22, 40)), (2, "short"), (3, quote), (3, quote)]
+    found = drop_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    left = sorted((r.doc_id, bytes(r.kept).decode()) for r in found.collect())
+    assert left == sorted([(1, "before " + quote), (2, invented(21, 40)), (2, invented(22, 40)), (2, "short"), (3, ""), (3, "")])
+
+
+def test_repeats_move_little_text(spark, monkeypatch):
+    """Copies are told by the hashes of their pieces; only text that differs from its likes is moved."""
+    moved = spark.sparkContext.accumulator(0)
+    texts = repeats._texts
+
+    def counted(batches):
+        for batch in texts(batches):
+            moved.add(sum(map(len, batch.column("text").to_pylist())))
+            yield batch
+
+    monkeypatch.setattr(repeats, "_texts", counted)
+    kept = drop_repeats(spark.createDataFrame([(i, LONG) for i in range(20)], "doc_id long, text string"))
+    assert sorted(r.n_removed for r in kept.collect()) == [0] + [len(LONG)] * 19
+    assert moved.value < len(LONG)
+
+
 def test_similar_documents_against_brute_force(docs, none):
     sets = {}
     for i, t in TEXTS.items():
