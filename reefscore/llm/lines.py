@@ -25,6 +25,10 @@ CHARS = 7
 #: Bands and rows: lines of similarity 0.8 meet in a band with 99.98 %.  Sketches have 64 values, for which the
 #: limit of ``likely_links`` is set.
 BANDS, ROWS = 16, 4
+#: Bands are dealt out in lists, one for each of this many remainders, as a row for every band costs far more.
+DEALS = 4096
+#: Lines are hashed in chunks whose arrays stay in a processor's cache.
+HASH_BYTES = 1 << 17
 _ODD = np.random.default_rng(11).integers(0, 1 << 31, (2, BANDS * ROWS), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _PLACES = np.random.default_rng(13).integers(0, 1 << 31, CHARS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -70,7 +74,7 @@ def shingles(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, data, bounds in chunks(batches):
+    for rows, data, bounds in chunks(batches, size=HASH_BYTES):
         starts, ends, row, number = line_spans(data, bounds)
         hashed = span_hash(running_hash(data), starts, ends).view(np.int64)
         yield pa.RecordBatch.from_arrays(
@@ -80,7 +84,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The min-hash sketch and the band keys of every distinct line of a chunk."""
-    for _, data, bounds in chunks(batches, size=1 << 17):
+    for _, data, bounds in chunks(batches, size=HASH_BYTES):
         starts, ends, _, _ = line_spans(data, bounds)
         if not len(starts):
             continue
@@ -104,10 +108,45 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _dealt_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bands of many lines as lists of (band, line), by the band's remainder."""
+    for rows in batches:
+        bands = rows.column("bands").flatten().to_numpy()
+        pairs = np.stack((bands, np.repeat(rows.column("line").to_numpy(), BANDS)), axis=1)
+        deal = (bands % DEALS).astype(np.uint16)
+        pairs = pairs[np.argsort(deal, kind="stable")]
+        deals, count = np.unique(deal, return_counts=True)
+        cuts = np.concatenate(([0], np.cumsum(count))) * pairs.itemsize * 2
+        lists = pa.Array.from_buffers(pa.binary(), len(deals), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(pairs)])
+        yield pa.RecordBatch.from_arrays([pa.array(deals.astype(np.int32)), lists], names=["deal", "pairs"])
+
+
+def _shared_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each line once for every band that it shares with other lines, and how many lines have that band."""
+    for rows in whole_runs(batches, "deal"):
+        pairs = np.frombuffer(b"".join(rows["pairs"].to_pylist()), dtype=np.int64).reshape(-1, 2)
+        order = np.argsort(pairs[:, 0])
+        band = pairs[order, 0]
+        again = np.zeros(len(band), dtype=bool)
+        again[1:] = band[1:] == band[:-1]
+        again[:-1] |= again[1:]
+        # Most bands occur once, so only the rest is sorted by line too.
+        band, line = pairs[order[again]].T
+        order = np.lexsort((line, band))
+        band, line = band[order], line[order]
+        own = np.flatnonzero(np.concatenate(([True], (band[1:] != band[:-1]) | (line[1:] != line[:-1])))[: len(band)])
+        band, line = band[own], line[own]
+        first = runs(band)
+        members = np.diff(np.append(first, len(band)))
+        members = np.repeat(members, members)
+        met = members > 1
+        yield pa.RecordBatch.from_arrays([pa.array(band[met]), pa.array(line[met]), pa.array(members[met])], names=["band", "id", "members"])
+
+
 def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The lines asked for, each with its place among the tasks; one that has changed since is left out."""
     names = [("task", pa.int64()), ("id", pa.int64()), ("block", pa.int32()), ("across", pa.bool_())]
-    for rows, data, bounds in chunks(batches):
+    for rows, data, bounds in chunks(batches, size=HASH_BYTES):
         starts, ends, row, number = line_spans(data, bounds)
         hashed = span_hash(running_hash(data), starts, ends).view(np.int64).tolist()
         place = {(r, n, h): i for i, (r, n, h) in enumerate(zip(row.tolist(), number.tolist(), hashed))}
@@ -122,7 +161,7 @@ def _wanted_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _line_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each line by the set of its shingles."""
-    for rows, data, bounds in chunks(batches, column="line"):
+    for rows, data, bounds in chunks(batches, column="line", size=HASH_BYTES):
         grams, first, last = shingles(data, bounds[:-1], bounds[1:])
         count = last - first
         owner = np.repeat(np.arange(len(count)), count)
@@ -206,9 +245,10 @@ def _without(text: str, removed: list[int]) -> str:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, _, _ in chunks(batches):
-        text = [t if not gone or t is None else _without(t, gone) for t, gone in zip(rows.column("text").to_pylist(), rows.column("removed").to_pylist())]
-        n_lines = [0 if t is None else t.count("\n") + 1 for t in rows.column("text").to_pylist()]
-        n_removed = [len(set(gone or ())) for gone in rows.column("removed").to_pylist()]
+        whole, removed = rows.column("text").to_pylist(), rows.column("removed").to_pylist()
+        text = [t if not gone or t is None else _without(t, gone) for t, gone in zip(whole, removed)]
+        n_lines = [0 if t is None else t.count("\n") + 1 for t in whole]
+        n_removed = [len(set(gone or ())) for gone in removed]
         kept = {"text": pa.array(text, pa.string()), "n_lines": pa.array(n_lines, pa.int64()), "n_removed": pa.array(n_removed, pa.int64())}
         names = [n for n in rows.schema.names if n != "removed"]
         yield pa.RecordBatch.from_arrays([kept[n] if n in kept else rows.column(n) for n in [*names, "n_lines", "n_removed"]], names=[*names, "n_lines", "n_removed"])
@@ -217,16 +257,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def likely_groups(docs: DataFrame) -> DataFrame:
     """(node, root) for lines, by their hash, that share a band and whose sketches agree."""
     lines = materialize(docs.select("text").mapInArrow(_signatures, "line long, sketch binary, bands array<long>"), "line-signatures")
-    bands = lines.select(F.col("line").alias("id"), F.explode("bands").alias("band"))
-    repeated = bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("band")
-    repeated = materialize(repeated, "repeated-bands")
-    shared = materialize(bands.join(repeated, "band").distinct(), "shared-bands")
-    sizes = shared.groupBy("band").agg(F.count("*").alias("members"))
-    tasks = in_blocks(shared.join(sizes, "band"), "band", "members", BUCKET).select("task", "id")
+    dealt = lines.select("line", "bands").mapInArrow(_dealt_bands, "deal int, pairs binary").repartition("deal").sortWithinPartitions("deal")
+    shared = materialize(dealt.mapInArrow(_shared_bands, "band long, id long, members long"), "shared-bands")
+    tasks = in_blocks(shared, "band", "members", BUCKET).select("task", "id")
     sketches = lines.select(F.col("line").alias("id"), "sketch").join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
     dealt = tasks.join(sketches, "id").repartition("task").sortWithinPartitions("task")
     groups = components(dealt.mapInArrow(likely_links, "a long, b long"))
-    discard(lines, repeated, shared)
+    discard(lines, shared)
     return groups
 
 

@@ -15,7 +15,7 @@ from reefscore.llm.benchmarks import common_subsequence, find_leaks
 from reefscore.llm.components import components
 from reefscore.llm.language import fit, identify
 from reefscore.llm.language_model import mixture, score_texts
-from reefscore.llm.lines import _signatures, connected_sets, drop_repeated_lines, like_the_next, shingles
+from reefscore.llm.lines import BANDS, _dealt_bands, _shared_bands, _signatures, connected_sets, drop_repeated_lines, like_the_next, shingles
 from reefscore.llm.packing import fill_windows, pack
 from reefscore.llm.privacy import find_personal_data
 from reefscore.llm.quality import judge
@@ -135,6 +135,22 @@ def test_components(spark):
     assert {tuple(r) for r in components(edges).collect()} == {(1, 1), (2, 1), (3, 1), (10, 1), (8, 8), (9, 8)}
 
 
+def test_bands_are_dealt_out_in_lists():
+    rng = random.Random(7)
+    bands = {line: [rng.randint(-400, 400) * 1024 + k for k in range(BANDS)] for line in range(-50, 250)}
+    lines = [*bands, *range(40)]  # some lines come again, as from another file
+    parts = [lines[:90], lines[90:]]
+    batches = [pa.RecordBatch.from_pydict({"line": pa.array(part), "bands": pa.array([bands[i] for i in part])}) for part in parts]
+    dealt = pa.Table.from_batches(_dealt_bands(batches)).sort_by("deal")
+    assert len(dealt) < len(lines) * BANDS
+    have: dict[int, set[int]] = {}
+    for line, own in bands.items():
+        for band in own:
+            have.setdefault(band, set()).add(line)
+    found = pa.Table.from_batches(_shared_bands(dealt.to_batches(max_chunksize=100))).to_pylist()
+    assert sorted((r["band"], r["id"], r["members"]) for r in found) == sorted((b, i, len(own)) for b, own in have.items() if len(own) > 1 for i in own)
+
+
 def test_repeated_lines(docs, none):
     kept = {r.doc_id: r for r in drop_repeated_lines(docs).collect()}
     assert kept[1].text == "" and kept[2].text == "" and kept[0].text == TEXTS[0]
