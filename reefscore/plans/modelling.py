@@ -53,11 +53,14 @@ def species_accumulation_by_campaign(spark: SparkSession, root: str) -> DataFram
     """Per campaign, the taxa expected from any number of its samples: a curve that levels off once few are left to find."""
     by = ["synthesis_id"]
     metadata = latest_uploads(read_table(spark, root, "sample_metadata"), by)
-    samples = metadata.where(is_text("successful_count", "TRUE")).select(*by, "campaignid", "sample_url")
-    # Hardly any rows repeat, so they are dealt out before they are compared: a task then holds its share, not a whole file's rows.
-    counted = read_table(spark, root, "count_records").where("`count` > 0").select(*by, "sample_url", *TAXON)
-    seen = counted.repartition(*by, "sample_url").distinct()
-    return modelling.expected_taxa(samples, natural_join(seen, samples, "inner", [*by, "sample_url"]), [*by, "campaignid"])
+    key = F.struct(*by, "sample_url").alias("key")
+    samples = metadata.where(is_text("successful_count", "TRUE")).select(key, *by, "campaignid")
+    # Hardly any rows repeat, so they are dealt out before they are compared, once, by the key that they meet their sample on
+    # (a struct, in which null equals null).  With a fixed number of parts Spark does not merge them into larger ones again.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counted = read_table(spark, root, "count_records").where("`count` > 0").select(key, *TAXON)
+    seen = counted.repartition(parts, "key").distinct()
+    return modelling.expected_taxa(samples, seen.join(samples, "key"), [*by, "campaignid"])
 
 
 # Jobs of this module that can be run by name.

@@ -7,7 +7,7 @@ import re
 import pytest
 from conftest import data_dir
 
-from reefscore.plans import checking, exploring, scoring
+from reefscore.plans import checking, exploring, modelling, scoring
 from reefscore.sources import read_table
 
 
@@ -70,3 +70,18 @@ def test_zero_filling_broadcasts_no_samples(spark, job):
 def test_scorecard_tallies_counts_beside_lengths_once(spark):
     for job in (scoring.build_scorecard, scoring.synthesis_score_summary):
         assert shuffles_of(spark, lambda: job(spark, data_dir("sf0.001")), "number_length") == 1
+
+
+@pytest.fixture
+def merge_joins(spark):
+    """Tables too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_counted_taxa_are_shuffled_by_sample_and_by_campaign_only(spark, merge_joins):
+    job, root = modelling.species_accumulation_by_campaign, data_dir("sf0.001")
+    assert shuffles_of(spark, lambda: job(spark, root), "genus") == 2
+    assert "REPARTITION_BY_NUM" in plan_of(job(spark, root)), "merged parts would take a task much more memory"
