@@ -79,34 +79,43 @@ LEFT JOIN carn k ON {_taxon_eq('c', 'k')}
 """
 
 
-def keyed_lengths_sql(by: Sequence[str]) -> str:
+def keyed_lengths_sql(by: Sequence[str], parts: int) -> str:
+    """Length rows summed per sample and taxon, keyed to their sample.
+
+    Rows are dealt out by sample once, under a struct in which null equals null: both the sums and the
+    join with the metadata then find them in place.  As ``parts`` is given, Spark does not merge the parts
+    into larger ones, which would take a task much more memory.
+    """
+    sample = f"struct({_by(by)}sample_url)"
     return f"""
 WITH maxima AS (
   SELECT family, genus, species, {CODE_SQL} AS caab_code, collect_list(length_max_cm) AS maxima
   FROM {{lh}} GROUP BY family, genus, species, {CODE_SQL}
 ),
 rows AS (
-  SELECT {_by(by, 'l')}l.sample_url, l.family, l.genus, l.species, l.number, l.length_mm,
+  SELECT /*+ REPARTITION({parts}, k) */ struct({_by(by, 'l')}l.sample_url) AS k, l.family, l.genus, l.species, l.number,
+    l.length_mm IS NOT NULL AS measured,
     CASE WHEN h.maxima IS NULL THEN 0 ELSE size(filter(h.maxima, x -> l.length_mm > x * 10)) END AS over
   FROM {{len}} l
   LEFT JOIN maxima h ON {_taxon_eq('l', 'h')} AND l.caab_code <=> h.caab_code
 ),
 per_sample AS (
-  SELECT {_by(by)}sample_url, family, genus, species,
+  SELECT k, family, genus, species,
     count(1) AS n_rows,
     count(number) AS n_numbered,
     sum(number) AS fish,
-    count(length_mm) AS n_measured,
-    count_if(length_mm IS NOT NULL AND number IS NULL) AS n_measured_unnumbered,
-    sum(CASE WHEN length_mm IS NOT NULL THEN number END) AS measured_fish,
+    count_if(measured) AS n_measured,
+    count_if(measured AND number IS NULL) AS n_measured_unnumbered,
+    sum(CASE WHEN measured THEN number END) AS measured_fish,
     count_if(over > 0 AND number IS NULL) AS n_over_unnumbered,
     sum(CASE WHEN over > 0 THEN number * over END) AS over_fish
-  FROM rows GROUP BY {_by(by)}sample_url, family, genus, species
+  FROM rows GROUP BY k, family, genus, species
 )
-SELECT {_by(by, 'p')}p.sample_url, p.family, p.genus, p.species, p.n_rows, p.n_numbered, p.fish,
+SELECT {_by(by, 'p.k')}p.k.sample_url, p.family, p.genus, p.species, p.n_rows, p.n_numbered, p.fish,
   p.n_measured, p.n_measured_unnumbered, p.measured_fish, p.n_over_unnumbered, p.over_fish,
   m.campaignid, m.sample
-FROM per_sample p LEFT JOIN {{meta}} m ON {_by_eq(by, 'p', 'm')}p.sample_url = m.sample_url
+FROM per_sample p
+LEFT JOIN (SELECT {sample} AS k, campaignid, sample FROM {{meta}} WHERE sample_url IS NOT NULL) m ON p.k = m.k
 """
 
 
@@ -127,7 +136,7 @@ def score_inputs(
     meta = materialize_table(metadata, "meta") if materialize else metadata
     frames = {"meta": meta, "cnt": count, "len": length, "lh": life_history}
     ck = spark.sql(keyed_counts_sql(by), **frames)
-    lk = spark.sql(keyed_lengths_sql(by), **frames)
+    lk = spark.sql(keyed_lengths_sql(by, int(spark.conf.get("spark.sql.shuffle.partitions"))), **frames)
     if materialize:
         ck, lk = materialize_table(ck, "ck"), materialize_table(lk, "lk")
     return ScoreInputs(meta, ck, lk, life_history, tuple(by))
@@ -189,9 +198,9 @@ rollup AS (
   FROM (SELECT *, {key} AS k FROM {{lk}}) GROUP BY k
 ),
 beside AS (
-  SELECT {_by(by, 'c')}c.campaignid, c.`count`, c.sl, c.sc, c.carn, r.stereo_maxn,
+  SELECT {_by(by, 'c.k')}c.k.campaignid, c.`count`, true AS sl, c.sc, c.carn, r.stereo_maxn,
     coalesce(r.measured, false) AS measured, r.number_length
-  FROM (SELECT *, {key} AS k FROM {{ck}} WHERE sl) c LEFT JOIN rollup r ON c.k = r.k
+  FROM (SELECT `count`, sc, carn, {key} AS k FROM {{ck}} WHERE sl) c LEFT JOIN rollup r ON c.k = r.k
   UNION ALL
   SELECT {_by(by)}campaignid, `count`, sl, sc, carn, CAST(NULL AS BIGINT) AS stereo_maxn,
     false AS measured, CAST(NULL AS BIGINT) AS number_length

@@ -81,6 +81,12 @@ def merge_joins(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_lengths_meet_their_sample_where_they_are_summed(spark, merge_joins):
+    job, root = scoring.length_greater_maximum_size, data_dir("sf0.001")
+    assert shuffles_of(spark, lambda: job(spark, root), "n_numbered") == 0
+    assert "REPARTITION_BY_NUM" in plan_of(job(spark, root)), "merged parts would take a task much more memory"
+
+
 def test_counted_taxa_are_shuffled_by_sample_and_by_campaign_only(spark, merge_joins):
     job, root = modelling.species_accumulation_by_campaign, data_dir("sf0.001")
     assert shuffles_of(spark, lambda: job(spark, root), "genus") == 2
