@@ -165,7 +165,9 @@ def fill_zeros(
     )
     spread = each.where("__listed").select("sample_url", "__seen", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("__bucket"))
     spread = spread.withColumn("__seen", F.expr("transform(filter(__seen, s -> s.bucket = __bucket), s -> s.taxon)"))
-    missing = spread.join(taxa, "__bucket", "left").select("sample_url", F.inline(F.array_except("__taxa", "__seen")))
+    # Row by row, as array_except would compare all taxa of a list with each other for every sample.
+    grid = spread.join(taxa, "__bucket", "left").select("sample_url", "__seen", F.inline("__taxa"))
+    missing = grid.where((F.size("__seen") == 0) | ~F.array_contains("__seen", taxon))
     types = dict(fact.dtypes)
     fills = []
     for c in fact.columns:

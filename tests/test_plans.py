@@ -67,6 +67,11 @@ def test_zero_filling_broadcasts_no_samples(spark, job):
     assert sent and not [columns for columns in sent if "sample_url" in columns]
 
 
+def test_zero_filling_does_not_compare_all_taxa_with_each_other(spark):
+    plan = plan_of(exploring.zero_filled_lengths(spark, data_dir("sf0.001")))
+    assert "array_except" not in plan, "its work for each row grows with the taxa"
+
+
 def test_scorecard_tallies_counts_beside_lengths_once(spark):
     for job in (scoring.build_scorecard, scoring.synthesis_score_summary):
         assert shuffles_of(spark, lambda: job(spark, data_dir("sf0.001")), "number_length") == 1
